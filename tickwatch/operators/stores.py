@@ -31,6 +31,11 @@ def record_order(with_pos: bool = False) -> Column:
     return F.struct(*parts)
 
 
+def arrival_key_column() -> Column:
+    """The arrival key of a tick row (``code`` and ``ingest_ts``)."""
+    return arrival_key(F.col("code"), F.col("ingest_ts"))
+
+
 def arrival_keyed(ticks: DataFrame) -> DataFrame:
     """Each tick's identity, code and arrival key ``rowkey``."""
     return ticks.select(*RECORD_ID, "code", arrival_key(F.col("code"), F.col("ingest_ts")).alias("rowkey"))
