@@ -40,8 +40,9 @@ from tickwatch.operators.alerts import MATCH_COLUMNS, alert_reason, with_trade_k
 from tickwatch.operators.rules import edit_changes, merge_rules, write_order, base_order, edit_order
 from tickwatch.schemas import ARMED, FIRED, RULE_COLUMNS, THRESHOLDS
 
-# Batch number standing for "before any batch" (base rows) and "no firing yet".
+# Batch number standing for "before any batch" (base rows), and a lower one for "no firing yet".
 BEFORE_ALL = -(2 ** 62)
+NO_FIRING = BEFORE_ALL - 1
 _MICROS = BATCH_SECONDS * 1_000_000
 
 
@@ -139,12 +140,12 @@ def resolve_firings(candidates: DataFrame, matches: DataFrame, prior_fires: Data
     The per-code walk is defined here, as a closure, so that Python workers
     need only pandas to run it.
     """
-    before_all = BEFORE_ALL
+    no_firing = NO_FIRING
 
     def resolve_code(pdf: pd.DataFrame) -> pd.DataFrame:
         """Walk one code's epochs in order, tracking its last firing batch."""
         last_fire = pdf["prior_fire"].iloc[0]
-        last_fire = before_all if pd.isna(last_fire) else int(last_fire)
+        last_fire = no_firing if pd.isna(last_fire) else int(last_fire)
         code = pdf["code"].iloc[0]
         out = []
         for e_start, epoch in pdf.sort_values("e_start").groupby("e_start", sort=True):
