@@ -53,7 +53,7 @@ def message_payload(messages: DataFrame) -> DataFrame:
 def message_split(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per space-separated token of each payload: ``topic, partition, offset, pos, token``."""
     if distinct:
-        messages = messages.dropDuplicates(RECORD_ID)
+        messages = distinct_records(messages)
     text = messages.select(*RECORD_ID, split_spaces(payload_text(F.col("value"))).alias("tokens"))
     return text.select(*RECORD_ID, F.posexplode("tokens").alias("pos", "token")).select(
         *RECORD_ID, F.col("pos").cast("int").alias("pos"), "token")
@@ -74,8 +74,11 @@ def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "ti
     record timestamp becomes ``ingest_ts``.
     """
     text = F.col(text_col)
+    # The parse sits in a one-element generator: filters on the decoded
+    # columns cannot be pushed below it, so each payload is parsed exactly
+    # once, after any shuffle above the scan, rather than again inside a filter.
     parsed = df.select(*keep, F.col(ts_col).alias("ingest_ts"), text.alias("_text"),
-                       F.from_json(text, TEXT_SCHEMA, JSON_OPTIONS).alias("_j"))
+                       F.explode(F.array(F.from_json(text, TEXT_SCHEMA, JSON_OPTIONS))).alias("_j"))
     j = F.col("_j")
     raw = {name: j.getField(name) for name in WIRE_TO_COLUMN}
     malformed = (F.col("_text").isNull() | (F.length(F.trim(F.col("_text"))) == 0)
@@ -114,6 +117,18 @@ def classify_records(messages: DataFrame) -> DataFrame:
     return parse_ticks(df, "_payload", RECORD_ID)
 
 
+def distinct_records(messages: DataFrame) -> DataFrame:
+    """One row per record: copies of a record are equal in every column, so a
+    plain ``distinct`` over the columns decoding needs drops them.
+
+    The grouping is a hash aggregation with a map-side phase; its shuffle
+    spreads records evenly by identity, so the JSON parsing that follows runs
+    in parallel however the input files are laid out, and each record is
+    parsed once.
+    """
+    return messages.select(*RECORD_ID, "timestamp", "value").distinct()
+
+
 def tick_decode(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Decoded ticks, one per record: ``topic, partition, offset, ingest_ts, code, time, close,
     pct_change, turnover_rate, lots``.
@@ -121,15 +136,16 @@ def tick_decode(messages: DataFrame, distinct: bool = True) -> DataFrame:
     With ``distinct=False`` records repeated whole stay repeated, which is
     harmless for keyed merges and saves a shuffle.
     """
-    ticks = classify_records(messages).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
-    return ticks.dropDuplicates(RECORD_ID) if distinct else ticks
+    if distinct:
+        messages = distinct_records(messages)
+    return classify_records(messages).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
 
 
 def tick_rejects(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Records that do not decode: ``topic, partition, offset, value, reason``."""
-    rejects = classify_records(messages).where(F.col("reason").isNotNull()).select(
-        *RECORD_ID, "value", "reason")
-    return rejects.dropDuplicates(RECORD_ID) if distinct else rejects
+    if distinct:
+        messages = distinct_records(messages)
+    return classify_records(messages).where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason")
 
 
 def classify_tokens(messages: DataFrame) -> DataFrame:

@@ -59,10 +59,11 @@ def rule_index(armed: DataFrame) -> DataFrame:
 def edit_changes(edits: DataFrame) -> DataFrame:
     """Rule edits as change rows ``RULE_COLUMNS + [edit_ts, edit_id]``.
 
-    A retried edit (same ``edit_id``) counts once. A null row key targets the
+    A retried edit (same ``edit_id``) counts once: its copies are equal in
+    every column, so a hash ``distinct`` drops them. A null row key targets the
     row keyed by the code; an edit with neither is ignored.
     """
-    once = edits.dropDuplicates(["edit_id"])
+    once = edits.select("edit_id", "edit_ts", *RULE_COLUMNS).distinct()
     return (once.withColumn("rowkey", F.coalesce(F.col("rowkey"), F.col("code")))
             .where(F.col("rowkey").isNotNull())
             .select(*RULE_COLUMNS, "edit_ts", "edit_id"))

@@ -119,14 +119,28 @@ def timed_ticks(ticks: DataFrame) -> DataFrame:
     return with_trade_key(ticks.where(F.col("time").isNotNull()))
 
 
-def first_matches(ticks: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per (code, epoch, rule row): the first batch of the epoch with a tick passing a test."""
-    t = ticks.select("code", "batch_id", "close", "pct_change", "turnover_rate").alias("t")
+def match_pairs(ticks: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every (tick, armed rule version) pair of a code epoch where the tick passes a test.
+
+    Columns: the tick's ``MATCH_COLUMNS`` (``reason`` against that version)
+    plus ``e_start`` and ``rule_rowkey``. The candidate side is one row per
+    code, epoch and armed row, so each tick meets only its own code's rows.
+    """
     c = candidates.select(F.col("code").alias("c_code"), "e_start", "e_end",
                           F.col("rowkey").alias("rule_rowkey"), *THRESHOLDS)
-    joined = t.join(c, (F.col("code") == F.col("c_code")) & _in_epoch(F.col("batch_id"), F.col("e_start"), F.col("e_end")))
-    return (joined.where(alert_reason().isNotNull())
-            .groupBy("code", "e_start", "rule_rowkey").agg(F.min("batch_id").alias("first_match")))
+    joined = ticks.join(c, (F.col("code") == F.col("c_code"))
+                        & _in_epoch(F.col("batch_id"), F.col("e_start"), F.col("e_end")))
+    return (joined.withColumn("reason", alert_reason()).where(F.col("reason").isNotNull())
+            .select(*MATCH_COLUMNS, "e_start", "rule_rowkey"))
+
+
+def first_matches(pairs: DataFrame) -> DataFrame:
+    """Per (code, epoch, rule row): the first batch of the epoch with a passing tick.
+
+    A grouped minimum with a map-side phase, so a hot code's pairs are reduced
+    where they are produced.
+    """
+    return pairs.groupBy("code", "e_start", "rule_rowkey").agg(F.min("batch_id").alias("first_match"))
 
 
 FIRING_SCHEMA = "code string, fire_batch bigint, e_start bigint, rule_rowkey string, disarmed string"
@@ -137,32 +151,41 @@ def resolve_firings(candidates: DataFrame, matches: DataFrame, prior_fires: Data
 
     ``prior_fires`` (``code, fire_batch``) carries firings already made, e.g. by
     earlier micro-batches of a stream; rows armed before them stay disarmed.
-    The per-code walk is defined here, as a closure, so that Python workers
-    need only pandas to run it.
+    Only codes with at least one match can fire, so only their candidate rows
+    reach the per-code walk. The walk is defined here, as a closure, so that
+    Python workers need only pandas to run it.
     """
     no_firing = NO_FIRING
 
     def resolve_code(pdf: pd.DataFrame) -> pd.DataFrame:
         """Walk one code's epochs in order, tracking its last firing batch."""
-        last_fire = pdf["prior_fire"].iloc[0]
-        last_fire = no_firing if pd.isna(last_fire) else int(last_fire)
+        pdf = pdf.sort_values(["e_start", "rowkey"], kind="stable")
+        prior = pdf["prior_fire"].iloc[0]
+        last_fire = no_firing if pd.isna(prior) else int(prior)
         code = pdf["code"].iloc[0]
+        starts = pdf["e_start"].to_numpy()
+        keys = pdf["rowkey"].to_numpy()
+        since = pdf["armed_since"].to_numpy()
+        first = pdf["first_match"].to_numpy(dtype="float64")
         out = []
-        for e_start, epoch in pdf.sort_values("e_start").groupby("e_start", sort=True):
-            alive = epoch[epoch["armed_since"] > last_fire]
-            if alive.empty:
-                continue
-            index_row = alive.sort_values("rowkey").iloc[-1]
-            if pd.isna(index_row["first_match"]):
-                continue
-            fire = int(index_row["first_match"])
-            for rk in alive["rowkey"]:
-                out.append((code, fire, int(e_start), index_row["rowkey"], rk))
-            last_fire = fire
+        i, n = 0, len(pdf)
+        while i < n:
+            j = i
+            while j < n and starts[j] == starts[i]:
+                j += 1
+            alive = [k for k in range(i, j) if since[k] > last_fire]
+            if alive:
+                index_row = alive[-1]
+                if first[index_row] == first[index_row]:
+                    fire = int(first[index_row])
+                    out.extend((code, fire, int(starts[i]), keys[index_row], keys[k]) for k in alive)
+                    last_fire = fire
+            i = j
         return pd.DataFrame(out, columns=["code", "fire_batch", "e_start", "rule_rowkey", "disarmed"])
 
-    table = candidates.select("code", "e_start", "rowkey", "armed_since").join(
-        matches.withColumnRenamed("rule_rowkey", "rowkey"), ["code", "e_start", "rowkey"], "left")
+    hit_codes = matches.select("code").distinct()
+    table = (candidates.select("code", "e_start", "rowkey", "armed_since").join(hit_codes, "code", "left_semi")
+             .join(matches.withColumnRenamed("rule_rowkey", "rowkey"), ["code", "e_start", "rowkey"], "left"))
     if prior_fires is not None:
         prior = prior_fires.groupBy("code").agg(F.max("fire_batch").alias("prior_fire"))
         table = table.join(prior, "code", "left")
@@ -171,15 +194,10 @@ def resolve_firings(candidates: DataFrame, matches: DataFrame, prior_fires: Data
     return table.groupBy("code").applyInPandas(resolve_code, FIRING_SCHEMA)
 
 
-def fired_alerts(ticks: DataFrame, candidates: DataFrame, firings: DataFrame) -> DataFrame:
-    """The ticks that fire: every match in a firing batch against that batch's indexed rule."""
-    fires = firings.select(F.col("code").alias("f_code"), "fire_batch", "e_start", "rule_rowkey").distinct()
-    rules = candidates.select(F.col("code").alias("r_code"), F.col("e_start").alias("r_start"),
-                              F.col("rowkey").alias("r_rowkey"), *THRESHOLDS)
-    t = ticks.join(fires, (F.col("code") == F.col("f_code")) & (F.col("batch_id") == F.col("fire_batch")))
-    t = t.join(rules, (F.col("f_code") == F.col("r_code")) & (F.col("e_start") == F.col("r_start"))
-               & (F.col("rule_rowkey") == F.col("r_rowkey")))
-    return t.withColumn("reason", alert_reason()).where(F.col("reason").isNotNull()).select(*MATCH_COLUMNS)
+def fired_alerts(pairs: DataFrame, firings: DataFrame) -> DataFrame:
+    """The ticks that fire: the match pairs of each firing batch against that batch's indexed rule."""
+    fires = firings.select("code", "e_start", "rule_rowkey", F.col("fire_batch").alias("batch_id")).distinct()
+    return pairs.join(fires, ["code", "e_start", "rule_rowkey", "batch_id"], "left_semi").select(*MATCH_COLUMNS)
 
 
 def disarm_order(fire_batch):
@@ -200,7 +218,10 @@ def rules_with_disarms(rules: DataFrame, edits: DataFrame, firings: DataFrame) -
 class Replay:
     """One replay of the alert loop over decoded ticks, rules and edits.
 
-    Attributes are lazy DataFrames: ``candidates``, ``firings`` and ``fired``.
+    Attributes are lazy DataFrames: ``candidates``, ``pairs``, ``firings`` and
+    ``fired``. The rule-side tables (row versions and armed candidates) are
+    small and feed several branches of the plan, so they are persisted for the
+    life of the replay; ``release`` drops them.
     """
 
     def __init__(self, ticks: DataFrame, rules: DataFrame, edits: DataFrame,
@@ -208,15 +229,19 @@ class Replay:
         self.ticks = timed_ticks(ticks)
         self.rules = rules
         self.edits = edits
-        self.versions = rule_versions(rules, edits)
-        self.candidates = armed_candidates(self.versions)
-        self.matches = first_matches(self.ticks, self.candidates)
-        self.firings = resolve_firings(self.candidates, self.matches, prior_fires)
-        self.fired = fired_alerts(self.ticks, self.candidates, self.firings)
+        self.versions = rule_versions(rules, edits).persist()
+        self.candidates = armed_candidates(self.versions).persist()
+        self.pairs = match_pairs(self.ticks, self.candidates)
+        self.firings = resolve_firings(self.candidates, first_matches(self.pairs), prior_fires)
+        self.fired = fired_alerts(self.pairs, self.firings)
 
     def rules_after(self) -> DataFrame:
         return rules_with_disarms(self.rules, self.edits, self.firings)
 
+    def release(self) -> None:
+        self.candidates.unpersist()
+        self.versions.unpersist()
+
 
 def rule_refresh(ticks: DataFrame, rules: DataFrame, edits: DataFrame) -> DataFrame:
     """The indexed rule each batch uses when rules and edits are re-read at its start.

@@ -185,7 +185,7 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
             replay = Replay(ticks, rules, edits, prior.select("code", "fire_batch"))
             write_epoch(replay.firings, table(root, "firings"), epoch)
             firings = spark.read.parquet(os.path.join(table(root, "firings"), f"{EPOCH}={epoch}"))
-            fired = fired_alerts(replay.ticks, replay.candidates, firings)
+            fired = fired_alerts(replay.pairs, firings)
             write_epoch(fired, table(root, "fired"), epoch)
             fired = spark.read.parquet(os.path.join(table(root, "fired"), f"{EPOCH}={epoch}"))
             write_epoch(alert_results(fired), table(root, "alerts"), epoch)
@@ -195,6 +195,7 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
                         table(root, "rule_changes"), epoch)
             if store_trades:
                 _trade_outputs(records, root, epoch)
+            replay.release()
         finally:
             records.unpersist()
     return handle
