@@ -263,3 +263,32 @@ def split_spaces(s):
     if s == "":
         return [""]
     return parts
+
+
+def rule_refresh(ticks: pd.DataFrame, rules: pd.DataFrame, edits: pd.DataFrame):
+    """For each batch with ticks: the indexed rule of each ticking code, edits applied, no disarms."""
+    table = {r["rowkey"]: dict(r) for r in records(rules)}
+    ed = []
+    for e in records(edits.drop_duplicates(["edit_id"]).sort_values(["edit_ts", "edit_id"])):
+        rk = e["rowkey"] if e["rowkey"] is not None else e["code"]
+        if rk is not None:
+            ed.append({**e, "rowkey": rk, "us": int(utc(e["edit_ts"]).value // 1000)})
+    codes_by_batch = {}
+    for t in records(ticks):
+        if t["time"] is not None:
+            codes_by_batch.setdefault(batch_of(t["ingest_ts"]), set()).add(t["code"])
+    out, i = [], 0
+    for n in sorted(codes_by_batch):
+        while i < len(ed) and ed[i]["us"] < n * 3 * 1_000_000:
+            row = table.setdefault(ed[i]["rowkey"], {"rowkey": ed[i]["rowkey"], **{f: None for f in RULE_FIELDS}})
+            for f in RULE_FIELDS:
+                if ed[i][f] is not None:
+                    row[f] = ed[i][f]
+            i += 1
+        index = rule_index(table.values())
+        for code in codes_by_batch[n]:
+            if code in index:
+                r = index[code]
+                out.append({"batch_id": n, "code": code, "rule_rowkey": r["rowkey"],
+                            **{k: r[k] for k in ("price_high", "price_low", "rise_limit", "fall_limit", "turnover_limit")}})
+    return pd.DataFrame(out)

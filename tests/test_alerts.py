@@ -150,3 +150,12 @@ def test_rule_lifecycle(spark):
     assert fired == [12.0, 13.0, 15.0]
     final = replay.rules_after().collect()[0]
     assert final["status"] == "1" and final["price_high"] == "15"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rule_refresh_matches_batch_by_batch_snapshots(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    ticks, rules, edits = tables(data)
+    want = brute.rule_refresh(ticks, rules, edits)
+    cols = ["batch_id", "code", "rule_rowkey", "price_high", "price_low", "rise_limit", "fall_limit", "turnover_limit"]
+    assert_same(C.stream_rule_refresh(spark, data), want, cols)

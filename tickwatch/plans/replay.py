@@ -220,8 +220,10 @@ class Replay:
 
     Attributes are lazy DataFrames: ``candidates``, ``pairs``, ``firings`` and
     ``fired``. The rule-side tables (row versions and armed candidates) are
-    small and feed several branches of the plan, so they are persisted for the
-    life of the replay; ``release`` drops them.
+    small and feed several branches of the plan, and the match pairs (bounded
+    by the matching ticks, not all ticks) feed both the firing search and the
+    fired rows, so all three are persisted for the life of the replay and the
+    ticks are decoded once; ``release`` drops them.
     """
 
     def __init__(self, ticks: DataFrame, rules: DataFrame, edits: DataFrame,
@@ -231,7 +233,7 @@ class Replay:
         self.edits = edits
         self.versions = rule_versions(rules, edits).persist()
         self.candidates = armed_candidates(self.versions).persist()
-        self.pairs = match_pairs(self.ticks, self.candidates)
+        self.pairs = match_pairs(self.ticks, self.candidates).persist()
         self.firings = resolve_firings(self.candidates, first_matches(self.pairs), prior_fires)
         self.fired = fired_alerts(self.pairs, self.firings)
 
@@ -239,6 +241,7 @@ class Replay:
         return rules_with_disarms(self.rules, self.edits, self.firings)
 
     def release(self) -> None:
+        self.pairs.unpersist()
         self.candidates.unpersist()
         self.versions.unpersist()
 
