@@ -54,13 +54,13 @@ def run_alerts(spark, data, feed, root, fail_at=None):
             handler(batch, epoch)
 
     ck = os.path.join(root, "_checkpoint")
-    stream = tick_stream(spark, feed, max_files_per_trigger=1)
+    stream = J.classified(tick_stream(spark, feed, max_files_per_trigger=1))
     try:
         J.run(J.start(stream, flaky, ck, J.AVAILABLE_NOW))
     except Exception:
         if not state["failed"]:
             raise
-        stream = tick_stream(spark, feed, max_files_per_trigger=1)
+        stream = J.classified(tick_stream(spark, feed, max_files_per_trigger=1))
         J.run(J.start(stream, handler, ck, J.AVAILABLE_NOW))
     return root
 
@@ -88,10 +88,12 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, odd, tmp_dir):
         os.rename(os.path.join(feed, name), os.path.join(later, name))
     root = os.path.join(tmp_dir, "out")
     ck = os.path.join(root, "_checkpoint")
-    J.run(J.start(tick_stream(spark, feed, max_files_per_trigger=1), J.trade_store_handler(root), ck, J.AVAILABLE_NOW))
+    J.run(J.start(J.classified(tick_stream(spark, feed, max_files_per_trigger=1)), J.trade_store_handler(root), ck,
+                  J.AVAILABLE_NOW))
     for name in names[2:]:
         os.rename(os.path.join(later, name), os.path.join(feed, name))
-    J.run(J.start(tick_stream(spark, feed, max_files_per_trigger=1), J.trade_store_handler(root), ck, J.AVAILABLE_NOW))
+    J.run(J.start(J.classified(tick_stream(spark, feed, max_files_per_trigger=1)), J.trade_store_handler(root), ck,
+                  J.AVAILABLE_NOW))
     assert_same(J.read_trades(spark, root), S.traded_tick_upsert(C.ticks(spark, odd)).toPandas(), STORE)
     rejects = J.read_rejects(spark, root)
     want = D.tick_rejects(C.messages(spark, odd))

@@ -227,12 +227,15 @@ class Replay:
     """
 
     def __init__(self, ticks: DataFrame, rules: DataFrame, edits: DataFrame,
-                 prior_fires: DataFrame | None = None):
+                 prior_fires: DataFrame | None = None, candidates: DataFrame | None = None):
         self.ticks = timed_ticks(ticks)
         self.rules = rules
         self.edits = edits
-        self.versions = rule_versions(rules, edits).persist()
-        self.candidates = armed_candidates(self.versions).persist()
+        self._own_candidates = candidates is None
+        if candidates is None:
+            self.versions = rule_versions(rules, edits).persist()
+            candidates = armed_candidates(self.versions).persist()
+        self.candidates = candidates
         self.pairs = match_pairs(self.ticks, self.candidates).persist()
         self.firings = resolve_firings(self.candidates, first_matches(self.pairs), prior_fires)
         self.fired = fired_alerts(self.pairs, self.firings)
@@ -242,8 +245,39 @@ class Replay:
 
     def release(self) -> None:
         self.pairs.unpersist()
-        self.candidates.unpersist()
-        self.versions.unpersist()
+        if self._own_candidates:
+            self.candidates.unpersist()
+            self.versions.unpersist()
+
+
+class RuleTimeline:
+    """Armed rule candidates over time, re-read from the rule and edit tables on demand.
+
+    A long-running job calls ``candidates()`` at the start of every batch.
+    The tables are listed each time, and the timeline is rebuilt (and kept in
+    memory) only when their files changed, so idle rule tables cost a file
+    listing per batch instead of a rebuild.
+    """
+
+    def __init__(self, spark, rules_path: str, edits_path: str):
+        self.spark = spark
+        self.rules_path = rules_path
+        self.edits_path = edits_path
+        self._key = None
+        self._candidates = None
+        self.rules = None
+        self.edits = None
+
+    def candidates(self) -> DataFrame:
+        rules = self.spark.read.parquet(self.rules_path)
+        edits = self.spark.read.parquet(self.edits_path)
+        key = (tuple(sorted(rules.inputFiles())), tuple(sorted(edits.inputFiles())))
+        if key != self._key:
+            if self._candidates is not None:
+                self._candidates.unpersist()
+            self._candidates = armed_candidates(rule_versions(rules, edits)).persist()
+            self._key, self.rules, self.edits = key, rules, edits
+        return self._candidates
 
 
 def rule_refresh(ticks: DataFrame, rules: DataFrame, edits: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ def _messages_path(data_dir: str) -> str:
 
 
 def _run(spark: SparkSession, name: str, handler_factory, stream: DataFrame | None = None, data_dir: str = "",
-         max_files_per_trigger: int | None = None) -> str:
+         max_files_per_trigger: int | None = None, prepare=J.classified) -> str:
     root = new_work_dir(spark, name)
     if stream is None:
-        stream = tick_stream(spark, _messages_path(data_dir), max_files_per_trigger=max_files_per_trigger)
+        stream = prepare(tick_stream(spark, _messages_path(data_dir), max_files_per_trigger=max_files_per_trigger))
     J.run(J.start(stream, handler_factory(root), os.path.join(root, "_checkpoint"), J.AVAILABLE_NOW, None))
     return root
 
@@ -62,12 +62,13 @@ def trade_store_ingest(spark, data_dir):
 
 
 def arrival_log_ingest(spark, data_dir):
-    root = _run(spark, "arrival_log", J.arrival_handler, data_dir=data_dir)
+    root = _run(spark, "arrival_log", J.arrival_handler, data_dir=data_dir, prepare=J.classified_tokens)
     return J.read_arrivals(spark, root)
 
 
 def arrival_marker_ingest(spark, data_dir):
-    root = _run(spark, "arrival_markers", lambda r: J.arrival_handler(r, markers_only=True), data_dir=data_dir)
+    root = _run(spark, "arrival_markers", lambda r: J.arrival_handler(r, markers_only=True), data_dir=data_dir,
+                prepare=J.classified_tokens)
     return J.read_markers(spark, root)
 
 
@@ -77,7 +78,7 @@ def run_alert_loop(spark: SparkSession, data_dir: str, store_trades: bool = True
     root = new_work_dir(spark, name)
     J.init_alert_tables(spark, root)
     handler = J.alert_handler(spark, root, table_path(data_dir, RULES), table_path(data_dir, EDITS), store_trades)
-    stream = tick_stream(spark, _messages_path(data_dir), max_files_per_trigger=max_files_per_trigger)
+    stream = J.classified(tick_stream(spark, _messages_path(data_dir), max_files_per_trigger=max_files_per_trigger))
     J.run(J.start(stream, handler, os.path.join(root, "_checkpoint"), J.AVAILABLE_NOW))
     return root
 
@@ -100,6 +101,6 @@ def stream_fanout(spark, data_dir):
 
     lines = counts("alert_lines", lambda p: spark.read.option("lineSep", "\n").text(p))
     out = counts("fired")
-    for part in [counts("alerts"), counts("rule_changes"), lines, counts("trade_changes"), counts("rejects")]:
+    for part in [counts("alerts"), counts("firings"), lines, counts("trade_changes"), counts("rejects")]:
         out = out.join(part, J.EPOCH, "full_outer")
     return out.where(F.col(J.EPOCH) >= 0).fillna(0)

@@ -19,6 +19,7 @@ micro-batch, together with the firings of earlier micro-batches only
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tickwatch.operators import decode as D
 from tickwatch.operators import stores as S
 from tickwatch.operators.alerts import alert_lines, alert_results
 from tickwatch.operators.merge import keyed_merge
-from tickwatch.plans.replay import FIRING_SCHEMA, Replay, fired_alerts, rules_with_disarms
+from tickwatch.plans.replay import FIRING_SCHEMA, Replay, RuleTimeline, fired_alerts, rules_with_disarms
 from tickwatch.schemas import RECORD_ID, TICK_COLUMNS, TICK_VALUES
 
 AVAILABLE_NOW = "available_now"
@@ -81,9 +82,9 @@ def capture_records(stream: DataFrame, out_path: str, checkpoint: str, trigger:
 # Tick ingest ---------------------------------------------------------------
 
 def ingest_handler(root: str):
-    """Decode each micro-batch once; write ticks and rejects."""
+    """Write each micro-batch of classified records (see ``classified``) as ticks and rejects."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        records = D.classify_records(batch).persist()
+        records = batch.persist()
         try:
             write_epoch(records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID),
                         table(root, "ticks"), epoch)
@@ -116,9 +117,9 @@ def _trade_outputs(records: DataFrame, root: str, epoch: int) -> None:
 
 
 def trade_store_handler(root: str):
-    """Decode each micro-batch once; write trade change rows and rejects (with missing_time)."""
+    """Write trade change rows and rejects (with missing_time) for each micro-batch of classified records."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        records = D.classify_records(batch).persist()
+        records = batch.persist()
         try:
             _trade_outputs(records, root, epoch)
         finally:
@@ -135,9 +136,10 @@ def read_trades(spark: SparkSession, root: str) -> DataFrame:
 # Arrival log and markers (payloads split on spaces) ----------------------
 
 def arrival_handler(root: str, markers_only: bool = False):
-    """Split payloads, decode each token; write arrival change rows (or markers) and token rejects."""
+    """Write arrival change rows (or markers) and token rejects for each micro-batch of
+    classified tokens (see ``classified_tokens``)."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        tokens = D.classify_tokens(batch).persist()
+        tokens = batch.persist()
         try:
             good = tokens.where(F.col("reason").isNull())
             key = S.arrival_key_column()
@@ -154,6 +156,11 @@ def arrival_handler(root: str, markers_only: bool = False):
     return handle
 
 
+def classified_tokens(stream: DataFrame) -> DataFrame:
+    """Split payloads on spaces and decode each token, inside the streaming plan."""
+    return D.classify_tokens(stream)
+
+
 def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
     writes = spark.read.parquet(table(root, "arrival_changes"))
     return keyed_merge(writes, ["rowkey"], TICK_VALUES, F.col("write_order")).select(*S.STORE_COLUMNS)
@@ -166,41 +173,56 @@ def read_markers(spark: SparkSession, root: str) -> DataFrame:
 # Alert loop ----------------------------------------------------------------
 
 def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: str, store_trades: bool = True):
-    """The alert loop for one micro-batch.
+    """The alert loop for one micro-batch of classified records (see ``classified``).
 
-    1. Decode the batch once and keep it while its outputs are written.
-    2. Re-read rules and edits, and the firings of earlier micro-batches.
-    3. Resolve this batch's firings and write them (they carry the disarms).
+    1. Keep the decoded batch while its outputs are written.
+    2. Re-read rules and edits (the timeline is rebuilt only when their files
+       changed), and the firings of earlier micro-batches.
+    3. Resolve this batch's firings and write them: they are the disarm change
+       rows of the rule table (``disarmed`` row key, status '1' at ``fire_batch``).
     4. From the firings just written, write the fired ticks, the alert rows
-       (``rowkey, code``), the alert lines and the rule change rows.
+       (``rowkey, code``) and the alert lines.
     5. Write trade change rows and rejects.
     """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        records = D.classify_records(batch).persist()
+    timeline = RuleTimeline(spark, rules_path, edits_path)
+
+    def alerts(records: DataFrame, epoch: int) -> None:
+        ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID)
+        candidates = timeline.candidates()
+        prior = spark.read.parquet(table(root, "firings")).where(F.col(EPOCH) < epoch)
+        replay = Replay(ticks, timeline.rules, timeline.edits, prior.select("code", "fire_batch"), candidates)
         try:
-            ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID)
-            rules = spark.read.parquet(rules_path)
-            edits = spark.read.parquet(edits_path)
-            prior = spark.read.parquet(table(root, "firings")).where(F.col(EPOCH) < epoch)
-            replay = Replay(ticks, rules, edits, prior.select("code", "fire_batch"))
             write_epoch(replay.firings, table(root, "firings"), epoch)
             firings = spark.read.parquet(os.path.join(table(root, "firings"), f"{EPOCH}={epoch}"))
-            fired = fired_alerts(replay.pairs, firings)
-            write_epoch(fired, table(root, "fired"), epoch)
+            write_epoch(fired_alerts(replay.pairs, firings), table(root, "fired"), epoch)
             fired = spark.read.parquet(os.path.join(table(root, "fired"), f"{EPOCH}={epoch}"))
             write_epoch(alert_results(fired), table(root, "alerts"), epoch)
             alert_lines(fired).select("line").write.mode("overwrite").option("lineSep", "\n").text(
                 os.path.join(table(root, "alert_lines"), f"{EPOCH}={epoch}"))
-            write_epoch(firings.select(F.col("disarmed").alias("rowkey"), F.lit("1").alias("status"), "fire_batch"),
-                        table(root, "rule_changes"), epoch)
-            if store_trades:
-                _trade_outputs(records, root, epoch)
+        finally:
             replay.release()
+
+    def handle(records: DataFrame, epoch: int) -> None:
+        records = records.persist()
+        try:
+            # The trade store does not depend on the alert chain: its writes
+            # run as concurrent jobs, and the batch ends when both are done.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                pending = [pool.submit(alerts, records, epoch)]
+                if store_trades:
+                    pending.append(pool.submit(_trade_outputs, records, root, epoch))
+                for future in pending:
+                    future.result()
         finally:
             records.unpersist()
     return handle
 
 
+def classified(stream: DataFrame) -> DataFrame:
+    """Decode a record stream inside the streaming plan: built once, run per micro-batch."""
+    return D.classify_records(stream)
+
+
 def init_alert_tables(spark: SparkSession, root: str) -> None:
     init_table(spark, table(root, "firings"), FIRING_SCHEMA)
 
@@ -221,6 +243,10 @@ def read_alert_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rules_now(spark: SparkSession, root: str, rules_path: str, edits_path: str) -> DataFrame:
-    """The rule table as the loop leaves it: base rows, all edits and every disarm written."""
+    """The rule table as the loop leaves it: base rows, all edits and every disarm written.
+
+    The firings table holds the disarm change rows; they are merged with the
+    base rows and edits, each in its place in time.
+    """
     firings = spark.read.parquet(table(root, "firings"))
     return rules_with_disarms(spark.read.parquet(rules_path), spark.read.parquet(edits_path), firings)
