@@ -179,12 +179,22 @@ def rule_disarm(spark, data_dir):
 
 # Replay with edits --------------------------------------------------------
 
+def _replayed(spark, data_dir, name, result):
+    """Run a replay, write ``result(replay)`` to a job folder, release the replay's cache, read back."""
+    replay = Replay(ticks(spark, data_dir), rules(spark, data_dir), edits(spark, data_dir))
+    try:
+        path = jobs.write_table(result(replay), new_work_dir(spark, name))
+    finally:
+        replay.release()
+    return spark.read.parquet(path)
+
+
 def alert_replay(spark, data_dir):
-    return Replay(ticks(spark, data_dir), rules(spark, data_dir), edits(spark, data_dir)).fired
+    return _replayed(spark, data_dir, "alert_replay", lambda r: r.fired)
 
 
 def rules_after_replay(spark, data_dir):
-    return Replay(ticks(spark, data_dir), rules(spark, data_dir), edits(spark, data_dir)).rules_after()
+    return _replayed(spark, data_dir, "rules_after_replay", lambda r: r.rules_after())
 
 
 def stream_rule_refresh(spark, data_dir):
