@@ -49,7 +49,10 @@ def remerge(merged: DataFrame, writes: DataFrame, keys: Sequence[str], fields: S
                                             for g in fields], F.col(f + order_suffix).alias("_order"))
                      .where(F.col(f).isNotNull()))
     new = writes.select(*keys, *fields, order.alias("_order"))
-    union = new
+    # A key whose fields are all null keeps its row through a key-only change row.
+    order_type = new.schema["_order"].dataType
+    union = new.unionByName(merged.select(*keys, *[F.lit(None).cast(merged.schema[g].dataType).alias(g) for g in fields],
+                                          F.lit(None).cast(order_type).alias("_order")))
     for part in parts:
         union = union.unionByName(part)
     return keyed_merge(union, keys, fields, F.col("_order"), keep_order=True, order_suffix=order_suffix)
