@@ -12,8 +12,8 @@ Keyed tables are kept as change rows and read through the keyed merge
 change files into one table partitioned by trade date.
 
 The alert loop re-reads the rule table and the edits at the start of every
-micro-batch, together with the firings of earlier micro-batches only
-(``epoch < id``): a retried batch must not see its own disarms.
+micro-batch, together with the last-firing state left by the previous
+micro-batch only: a retried batch must not see its own disarms.
 """
 
 from __future__ import annotations
@@ -189,11 +189,14 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
     def alerts(records: DataFrame, epoch: int) -> None:
         ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID)
         candidates = timeline.candidates()
-        prior = spark.read.parquet(table(root, "firings")).where(F.col(EPOCH) < epoch)
-        replay = Replay(ticks, timeline.rules, timeline.edits, prior.select("code", "fire_batch"), candidates)
+        prior = read_fire_state(spark, root, epoch - 1)
+        replay = Replay(ticks, timeline.rules, timeline.edits, prior, candidates)
         try:
             write_epoch(replay.firings, table(root, "firings"), epoch)
             firings = spark.read.parquet(os.path.join(table(root, "firings"), f"{EPOCH}={epoch}"))
+            state = (prior.unionByName(firings.select("code", "fire_batch"))
+                     .groupBy("code").agg(F.max("fire_batch").alias("fire_batch")))
+            write_epoch(state, table(root, "fire_state"), epoch)
             write_epoch(fired_alerts(replay.pairs, firings), table(root, "fired"), epoch)
             fired = spark.read.parquet(os.path.join(table(root, "fired"), f"{EPOCH}={epoch}"))
             write_epoch(alert_results(fired), table(root, "alerts"), epoch)
@@ -223,8 +226,26 @@ def classified(stream: DataFrame) -> DataFrame:
     return D.classify_records(stream)
 
 
+FIRE_STATE_SCHEMA = "code string, fire_batch bigint"
+
+
 def init_alert_tables(spark: SparkSession, root: str) -> None:
     init_table(spark, table(root, "firings"), FIRING_SCHEMA)
+    init_table(spark, table(root, "fire_state"), FIRE_STATE_SCHEMA)
+
+
+def read_fire_state(spark: SparkSession, root: str, epoch: int) -> DataFrame:
+    """Last firing batch per code after micro-batch ``epoch``.
+
+    Each micro-batch writes this small table from the previous one and its
+    own firings, so a batch reads one table sized by the codes that ever fired
+    rather than the whole firing history. Micro-batch ids are consecutive, and
+    a query whose checkpoint starts over begins again from the empty state.
+    """
+    path = os.path.join(table(root, "fire_state"), f"{EPOCH}={epoch}")
+    if epoch < 0:
+        path = os.path.join(table(root, "fire_state"), f"{EPOCH}=-1")
+    return spark.read.parquet(path).select("code", "fire_batch")
 
 
 def read_fired(spark: SparkSession, root: str) -> DataFrame:
