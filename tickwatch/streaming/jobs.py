@@ -186,7 +186,7 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
     """
     timeline = RuleTimeline(spark, rules_path, edits_path)
 
-    def alerts(records: DataFrame, epoch: int) -> None:
+    def alerts(records: DataFrame, epoch: int, pool: ThreadPoolExecutor) -> None:
         ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID)
         candidates = timeline.candidates()
         prior = read_fire_state(spark, root, epoch - 1)
@@ -196,22 +196,24 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
             firings = spark.read.parquet(os.path.join(table(root, "firings"), f"{EPOCH}={epoch}"))
             state = (prior.unionByName(firings.select("code", "fire_batch"))
                      .groupBy("code").agg(F.max("fire_batch").alias("fire_batch")))
-            write_epoch(state, table(root, "fire_state"), epoch)
+            pending = [pool.submit(write_epoch, state, table(root, "fire_state"), epoch)]
             write_epoch(fired_alerts(replay.pairs, firings), table(root, "fired"), epoch)
             fired = spark.read.parquet(os.path.join(table(root, "fired"), f"{EPOCH}={epoch}"))
-            write_epoch(alert_results(fired), table(root, "alerts"), epoch)
+            pending.append(pool.submit(write_epoch, alert_results(fired), table(root, "alerts"), epoch))
             alert_lines(fired).select("line").write.mode("overwrite").option("lineSep", "\n").text(
                 os.path.join(table(root, "alert_lines"), f"{EPOCH}={epoch}"))
+            for future in pending:
+                future.result()
         finally:
             replay.release()
 
     def handle(records: DataFrame, epoch: int) -> None:
         records = records.persist()
         try:
-            # The trade store does not depend on the alert chain: its writes
-            # run as concurrent jobs, and the batch ends when both are done.
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                pending = [pool.submit(alerts, records, epoch)]
+            # Outputs that do not depend on each other are written as
+            # concurrent jobs; the batch ends when every write is done.
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                pending = [pool.submit(alerts, records, epoch, pool)]
                 if store_trades:
                     pending.append(pool.submit(_trade_outputs, records, root, epoch))
                 for future in pending:
