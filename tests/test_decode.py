@@ -83,3 +83,12 @@ def test_payload_keeps_every_row(spark, odd):
     out = C.message_payload(spark, odd)
     assert out.count() == len(raw)
     assert out.columns == ["topic", "partition", "offset", "value"]
+
+
+def test_declared_timestamp_fields(spark):
+    import datetime
+    df = D.classify_records(messages(spark, ['{"code":"1","datetime":"2025-06-09 09:30:03"}',
+                                             '{"code":"1","datetime":"09:30"}', '{"code":"1"}']),
+                            timestamp_fields={"datetime": D.JSON_TIMESTAMP_PATTERN})
+    got = [r["datetime"] for r in df.orderBy("offset").collect()]
+    assert got[0] == datetime.datetime(2025, 6, 9, 9, 30, 3) and got[1] is None and got[2] is None

@@ -85,3 +85,5 @@ def test_cells(spark):
     assert cells == {("rowkey", "k"), ("code", "000723"), ("time", "09:30:03"), ("close", "10.50000000"),
                      ("zhangdiefudu", "-1.25000000"), ("dealnowShou", "120")}
     assert {r["family"] for r in S.tick_cells(store).collect()} == {"rtf"}
+    raw = {(r["qualifier"], bytes(r["value"])) for r in S.tick_cells(store, as_bytes=True).collect()}
+    assert ("close", b"10.50000000") in raw and ("code", b"000723") in raw

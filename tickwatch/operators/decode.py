@@ -67,18 +67,28 @@ def _exact_needed(text: Column) -> Column:
     return text.isNotNull() & ((F.length(text) >= 16) | text.rlike("[eE]"))
 
 
-def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "timestamp") -> DataFrame:
+# Pattern of date-time text in tick payloads, e.g. the optional 'datetime' field.
+JSON_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
+
+
+def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "timestamp",
+                timestamp_fields: dict[str, str] | None = None) -> DataFrame:
     """Parse the JSON text in ``text_col`` into tick columns plus ``reason``.
 
     ``reason`` is null for a decoded tick. ``keep`` columns pass through; the
-    record timestamp becomes ``ingest_ts``.
+    record timestamp becomes ``ingest_ts``. ``timestamp_fields`` maps extra
+    payload fields to date-time patterns (e.g. ``{"datetime":
+    JSON_TIMESTAMP_PATTERN}``); each becomes a TIMESTAMP column of that name,
+    null when absent or not in the pattern.
     """
+    timestamp_fields = timestamp_fields or {}
     text = F.col(text_col)
     # The parse sits in a one-element generator: filters on the decoded
     # columns cannot be pushed below it, so each payload is parsed exactly
     # once, after any shuffle above the scan, rather than again inside a filter.
+    schema = TEXT_SCHEMA + "".join(f", `{name}` STRING" for name in timestamp_fields)
     parsed = df.select(*keep, F.col(ts_col).alias("ingest_ts"), text.alias("_text"),
-                       F.explode(F.array(F.from_json(text, TEXT_SCHEMA, JSON_OPTIONS))).alias("_j"))
+                       F.explode(F.array(F.from_json(text, schema, JSON_OPTIONS))).alias("_j"))
     j = F.col("_j")
     raw = {name: j.getField(name) for name in WIRE_TO_COLUMN}
     malformed = (F.col("_text").isNull() | (F.length(F.trim(F.col("_text"))) == 0)
@@ -104,17 +114,19 @@ def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "ti
     cols = [raw["code"].alias("code"), raw["time"].alias("time")]
     cols += [values[name].alias(WIRE_TO_COLUMN[name]) for name in DECIMAL_WIRE_FIELDS]
     cols.append(values["dealnowShou"].alias("lots"))
+    cols += [F.try_to_timestamp(j.getField(name), F.lit(pattern)).alias(name)
+             for name, pattern in timestamp_fields.items()]
     return parsed.select(*keep, "ingest_ts", F.col("_text").alias("value"), *cols, reason.alias("reason"))
 
 
-def classify_records(messages: DataFrame) -> DataFrame:
+def classify_records(messages: DataFrame, timestamp_fields: dict[str, str] | None = None) -> DataFrame:
     """Every record with its decoded tick columns, payload text and reject ``reason``.
 
     Records repeated whole are kept; callers that need one row per record
-    drop the copies after filtering, on the narrow columns they keep.
+    drop the copies first (``distinct_records``).
     """
     df = messages.select(*RECORD_ID, "timestamp", payload_text(F.col("value")).alias("_payload"))
-    return parse_ticks(df, "_payload", RECORD_ID)
+    return parse_ticks(df, "_payload", RECORD_ID, timestamp_fields=timestamp_fields)
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:

@@ -101,16 +101,19 @@ def compact_trades(writes: DataFrame, previous: DataFrame | None = None) -> Data
     return remerge(previous, writes, keys, TICK_VALUES, F.col("write_order"))
 
 
-def tick_cells(store: DataFrame, family: str = TICK_FAMILY) -> DataFrame:
+def tick_cells(store: DataFrame, family: str = TICK_FAMILY, as_bytes: bool = False) -> DataFrame:
     """A tick store as keyed-store cells: ``rowkey, family, qualifier, value``.
 
     One cell per row key and non-null field, qualifiers named as on the wire;
-    decimals as text with exactly eight places, lots as a plain integer.
+    decimals as text with exactly eight places, lots as a plain integer. With
+    ``as_bytes`` the values are the UTF-8 bytes of that text (BINARY), as a
+    byte-oriented store holds them.
     """
     cells = [F.struct(F.lit("rowkey").alias("q"), F.col("rowkey").alias("v"))]
     for col in TICK_VALUES:
         text = fixed_text(F.col(col)) if col in ("close", "pct_change", "turnover_rate") else F.col(col).cast("string")
         cells.append(F.struct(F.lit(COLUMN_TO_WIRE[col]).alias("q"), text.alias("v")))
     exploded = store.select("rowkey", F.explode(F.array(*cells)).alias("c"))
+    value = F.encode(F.col("c.v"), "UTF-8") if as_bytes else F.col("c.v")
     return (exploded.where(F.col("c.v").isNotNull())
-            .select("rowkey", F.lit(family).alias("family"), F.col("c.q").alias("qualifier"), F.col("c.v").alias("value")))
+            .select("rowkey", F.lit(family).alias("family"), F.col("c.q").alias("qualifier"), value.alias("value")))
