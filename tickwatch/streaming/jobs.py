@@ -86,10 +86,10 @@ def ingest_handler(root: str):
     def handle(batch: DataFrame, epoch: int) -> None:
         records = batch.persist()
         try:
-            write_epoch(records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID),
+            write_epoch(records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).distinct(),
                         table(root, "ticks"), epoch)
             write_epoch(records.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason")
-                        .dropDuplicates(RECORD_ID), table(root, "rejects"), epoch)
+                        .distinct(), table(root, "rejects"), epoch)
         finally:
             records.unpersist()
     return handle
@@ -97,12 +97,12 @@ def ingest_handler(root: str):
 
 def read_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Decoded ticks written by the ingest job, one row per record."""
-    return spark.read.parquet(table(root, "ticks")).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID)
+    return spark.read.parquet(table(root, "ticks")).select(*TICK_COLUMNS).distinct()
 
 
 def read_rejects(spark: SparkSession, root: str, with_pos: bool = False) -> DataFrame:
     cols = RECORD_ID + (["pos"] if with_pos else []) + ["value", "reason"]
-    return spark.read.parquet(table(root, "rejects")).select(*cols).dropDuplicates(RECORD_ID + (["pos"] if with_pos else []))
+    return spark.read.parquet(table(root, "rejects")).select(*cols).distinct()
 
 
 # Trade store ---------------------------------------------------------------
@@ -113,7 +113,7 @@ def _trade_outputs(records: DataFrame, root: str, epoch: int) -> None:
     rejects = records.withColumn("reason", F.when(F.col("reason").isNull() & F.col("time").isNull(),
                                                   F.lit(D.MISSING_TIME)).otherwise(F.col("reason")))
     write_epoch(rejects.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason")
-                .dropDuplicates(RECORD_ID), table(root, "rejects"), epoch)
+                .distinct(), table(root, "rejects"), epoch)
 
 
 def trade_store_handler(root: str):
@@ -150,7 +150,7 @@ def arrival_handler(root: str, markers_only: bool = False):
                 write_epoch(good.select(key.alias("rowkey"), *TICK_VALUES, S.record_order(True).alias("write_order")),
                             table(root, "arrival_changes"), epoch)
             write_epoch(tokens.where(F.col("reason").isNotNull()).select(*RECORD_ID, "pos", "value", "reason")
-                        .dropDuplicates(RECORD_ID + ["pos"]), table(root, "rejects"), epoch)
+                        .distinct(), table(root, "rejects"), epoch)
         finally:
             tokens.unpersist()
     return handle
@@ -187,7 +187,7 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
     timeline = RuleTimeline(spark, rules_path, edits_path)
 
     def alerts(records: DataFrame, epoch: int, pool: ThreadPoolExecutor) -> None:
-        ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(RECORD_ID)
+        ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).distinct()
         candidates = timeline.candidates()
         prior = read_fire_state(spark, root, epoch - 1)
         replay = Replay(ticks, timeline.rules, timeline.edits, prior, candidates)
@@ -253,7 +253,7 @@ def read_fire_state(spark: SparkSession, root: str, epoch: int) -> DataFrame:
 def read_fired(spark: SparkSession, root: str) -> DataFrame:
     """Every fired tick, one row per record."""
     from tickwatch.operators.alerts import MATCH_COLUMNS
-    return spark.read.parquet(table(root, "fired")).select(*MATCH_COLUMNS).dropDuplicates(RECORD_ID)
+    return spark.read.parquet(table(root, "fired")).select(*MATCH_COLUMNS).distinct()
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
