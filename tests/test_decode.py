@@ -1,7 +1,6 @@
 import pandas as pd
 import pytest
 from decimal import Decimal
-from pyspark.sql import functions as F
 
 import brute
 from helpers import assert_same

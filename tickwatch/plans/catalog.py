@@ -10,14 +10,12 @@ and return the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwatch.operators import alerts as A
 from tickwatch.operators import decode as D
 from tickwatch.operators import rules as R
 from tickwatch.operators import stores as S
 from tickwatch.operators.words import word_count as count_words
-from tickwatch.operators.words import word_count_lines
 from tickwatch.plans import jobs
 from tickwatch.plans.replay import Replay, rule_refresh
 from tickwatch.schemas import RECORD_ID, TICK_COLUMNS
