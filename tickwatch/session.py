@@ -39,13 +39,16 @@ def build_session(master: str | None = None, app_name: str = "tickwatch",
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``. A local session without it gets a new
-    private folder, which is then recorded in the session; a cluster session
-    without it is an error, since a machine-local folder would not survive the
-    loss of an executor.
+    Read from ``spark.checkpoint.dir``. A local session without it gets one
+    new private folder (kept for the life of its Spark context); a cluster
+    session without it is an error, since a machine-local folder would not
+    survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -54,10 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tickwatch-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tickwatch-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
