@@ -124,3 +124,20 @@ def test_split_arrival_jobs(spark, odd):
     want = S.arrival_log(good, with_pos=True)
     assert_same(SC.arrival_log_ingest(spark, odd), want.toPandas(), STORE)
     assert_same(SC.arrival_marker_ingest(spark, odd), S.arrival_marker(good).toPandas(), ["rowkey", "test"])
+
+
+def test_rule_timeline_notices_rewrites(spark, tmp_dir):
+    from tickwatch.plans.replay import RuleTimeline
+    cols = "rowkey string, code string, status string, price_high string, price_low string, rise_limit string, " \
+           "fall_limit string, turnover_limit string"
+    edits = ("edit_id bigint, edit_ts timestamp, rowkey string, code string, status string, price_high string, "
+             "price_low string, rise_limit string, fall_limit string, turnover_limit string")
+    rules_path, edits_path = os.path.join(tmp_dir, "rules"), os.path.join(tmp_dir, "edits")
+    spark.createDataFrame([("A", "A", "2", "12", None, None, None, None)], cols).write.parquet(rules_path)
+    spark.createDataFrame([], edits).write.parquet(edits_path)
+    timeline = RuleTimeline(spark, rules_path, edits_path)
+    first = timeline.candidates()
+    assert timeline.candidates() is first
+    spark.createDataFrame([("A", "A", "1", "12", None, None, None, None)], cols).write.mode("overwrite").parquet(rules_path)
+    assert timeline.candidates() is not first
+    assert timeline.candidates().count() == 0

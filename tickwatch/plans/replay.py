@@ -254,9 +254,10 @@ class RuleTimeline:
     """Armed rule candidates over time, re-read from the rule and edit tables on demand.
 
     A long-running job calls ``candidates()`` at the start of every batch.
-    The tables are listed each time, and the timeline is rebuilt (and kept in
-    memory) only when their files changed, so idle rule tables cost a file
-    listing per batch instead of a rebuild.
+    The tables' files are listed each time (names, modification times and
+    lengths: a table rewritten in place is noticed too), and the timeline is
+    rebuilt (and kept in memory) only when they changed, so idle rule tables
+    cost a file listing per batch instead of a rebuild.
     """
 
     def __init__(self, spark, rules_path: str, edits_path: str):
@@ -268,10 +269,16 @@ class RuleTimeline:
         self.rules = None
         self.edits = None
 
+    def _listing(self) -> tuple:
+        """(file, modification time, length) of every file of both tables: changes on any rewrite."""
+        files = (self.spark.read.format("binaryFile").load([self.rules_path, self.edits_path])
+                 .select("path", "modificationTime", "length").collect())
+        return tuple(sorted((r["path"], str(r["modificationTime"]), r["length"]) for r in files))
+
     def candidates(self) -> DataFrame:
+        key = self._listing()
         rules = self.spark.read.parquet(self.rules_path)
         edits = self.spark.read.parquet(self.edits_path)
-        key = (tuple(sorted(rules.inputFiles())), tuple(sorted(edits.inputFiles())))
         if key != self._key:
             if self._candidates is not None:
                 self._candidates.unpersist()
