@@ -98,8 +98,10 @@ def first_batch_fires(matches: DataFrame) -> DataFrame:
 
     The earliest batch per code comes from a partial aggregation (skew-safe for
     hot codes) and is joined back, rather than a window that would hold one
-    code's matches in one task.
+    code's matches in one task. Both branches state the join keys' non-null
+    conditions alike, so the planner reuses one scan and decode for both.
     """
+    matches = matches.where(F.col("code").isNotNull() & F.col("batch_id").isNotNull())
     first = matches.groupBy("code").agg(F.min("batch_id").alias("_first"))
     return (matches.join(first, "code").where(F.col("batch_id") == F.col("_first"))
             .select(*MATCH_COLUMNS))

@@ -19,7 +19,7 @@ from tickwatch.operators.words import word_count as count_words
 from tickwatch.plans import jobs
 from tickwatch.plans.replay import Replay, rule_refresh
 from tickwatch.schemas import RECORD_ID, TICK_COLUMNS
-from tickwatch.session import new_work_dir
+from tickwatch.session import materialize, new_work_dir
 from tickwatch.sources.tables import (EDITS, MESSAGES, RULES, TEXT_LINES, read_edits, read_messages,
                                       read_rules, read_text_lines, table_path)
 
@@ -157,7 +157,9 @@ def tick_alert_flags(spark, data_dir):
 
 
 def alerts_fired(spark, data_dir):
-    return A.first_batch_fires(alert_matches(spark, data_dir))
+    """Fire-then-disarm over unedited rules. The matches (a small share of the ticks)
+    are materialized once, since the first-batch search and the fired rows both read them."""
+    return A.first_batch_fires(materialize(alert_matches(spark, data_dir)))
 
 
 def alert_results(spark, data_dir):

@@ -67,3 +67,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    the work behind it runs once and the lineage is cut there.
+    """
+    checkpoint_root(spark_of(df))
+    return df.checkpoint(eager=True)
+
+
+def spark_of(df) -> SparkSession:
+    return df.sparkSession
