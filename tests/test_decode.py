@@ -91,3 +91,18 @@ def test_declared_timestamp_fields(spark):
                             timestamp_fields={"datetime": D.JSON_TIMESTAMP_PATTERN})
     got = [r["datetime"] for r in df.orderBy("offset").collect()]
     assert got[0] == datetime.datetime(2025, 6, 9, 9, 30, 3) and got[1] is None and got[2] is None
+
+
+def test_two_objects_split_or_not(spark):
+    payload = '{"code":"1","close":"1"} {"code":"2","close":"2"}'
+    msgs = messages(spark, [payload])
+    tokens = D.classify_tokens(msgs).orderBy("pos").collect()
+    assert [(r["pos"], r["code"], r["reason"]) for r in tokens] == [(0, "1", None), (1, "2", None)]
+    whole = D.classify_records(msgs).collect()
+    assert [(r["code"], r["reason"]) for r in whole] == [("1", None)]
+
+
+def test_spaced_payload_fails_when_split(spark):
+    # Made-up payload with a space after the colon, as some producers write.
+    tokens = D.classify_tokens(messages(spark, ['{"code": "1"}'])).orderBy("pos").collect()
+    assert [r["reason"] for r in tokens] == ["malformed", "malformed"]
