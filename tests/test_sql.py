@@ -47,7 +47,7 @@ def _rows(df, cols):
     return Counter(tuple(_value(r[c]) for c in cols) for r in df.to_dict("records"))
 
 
-NAMES = [n for n in sorted(statements()) if query_function(n) is not None and n not in ("word_count_file", "text_line_scan")]
+NAMES = [n for n in sorted(statements()) if query_function(n) is not None]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
