@@ -191,12 +191,13 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
         candidates = timeline.candidates()
         prior = read_fire_state(spark, root, epoch - 1)
         replay = Replay(ticks, timeline.rules, timeline.edits, prior, candidates)
+        pending = []
         try:
             write_epoch(replay.firings, table(root, "firings"), epoch)
             firings = spark.read.parquet(os.path.join(table(root, "firings"), f"{EPOCH}={epoch}"))
             state = (prior.unionByName(firings.select("code", "fire_batch"))
                      .groupBy("code").agg(F.max("fire_batch").alias("fire_batch")))
-            pending = [pool.submit(write_epoch, state, table(root, "fire_state"), epoch)]
+            pending.append(pool.submit(write_epoch, state, table(root, "fire_state"), epoch))
             write_epoch(fired_alerts(replay.pairs, firings), table(root, "fired"), epoch)
             fired = spark.read.parquet(os.path.join(table(root, "fired"), f"{EPOCH}={epoch}"))
             pending.append(pool.submit(write_epoch, alert_results(fired), table(root, "alerts"), epoch))
@@ -205,6 +206,8 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
             for future in pending:
                 future.result()
         finally:
+            for future in pending:
+                future.exception()
             replay.release()
 
     def handle(records: DataFrame, epoch: int) -> None:
