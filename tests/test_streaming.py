@@ -76,6 +76,8 @@ def test_stream_alert_loop_equals_batch_replay(spark, odd, tmp_dir, fail_at):
     assert_same(rules_now, replay.rules_after().toPandas(), RULE_COLS)
     assert_same(J.read_trades(spark, root), S.traded_tick_upsert(C.ticks(spark, odd)).toPandas(), STORE)
     assert J.read_alert_lines(spark, root).count() == replay.fired.count()
+    assert_same(J.read_alerts(spark, root), replay.fired.select("rowkey", "code").distinct().toPandas(),
+                ["rowkey", "code"])
 
 
 def test_ingest_restart_loses_and_repeats_nothing(spark, odd, tmp_dir):
