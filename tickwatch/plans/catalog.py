@@ -25,78 +25,96 @@ from tickwatch.sources.tables import (EDITS, MESSAGES, RULES, TEXT_LINES, read_e
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records of the folder's ``tick_messages`` table."""
     return read_messages(spark, table_path(data_dir, MESSAGES))
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rule table (text fields)."""
     return read_rules(spark, table_path(data_dir, RULES))
 
 
 def edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule change rows."""
     return read_edits(spark, table_path(data_dir, EDITS))
 
 
 def ticks(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Decoded ticks; with ``distinct=False`` records repeated whole stay repeated."""
     return D.tick_decode(messages(spark, data_dir), distinct)
 
 
 def index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One armed rule per code, thresholds as decimals."""
     return R.rule_index(R.armed_rules(rules(spark, data_dir)))
 
 
 # Decoding -----------------------------------------------------------------
 
 def tick_decode(spark, data_dir):
+    """Decoded ticks, one per distinct broker record."""
     return ticks(spark, data_dir)
 
 
 def tick_rejects(spark, data_dir):
+    """Records that do not decode, with payload text and reason, written to a quarantine table."""
     return jobs.quarantine_rejects(spark, messages(spark, data_dir), new_work_dir(spark, "rejects"))
 
 
 def message_payload(spark, data_dir):
+    """Every broker record's identity and payload text, key dropped, repeats kept."""
     return D.message_payload(messages(spark, data_dir))
 
 
 def message_split(spark, data_dir):
+    """Space-separated tokens of each distinct record's payload, with their positions."""
     return D.message_split(messages(spark, data_dir))
 
 
 def arrival_key(spark, data_dir):
+    """Each decoded tick keyed by code and arrival second."""
     return S.arrival_keyed(ticks(spark, data_dir))
 
 
 def trade_key(spark, data_dir):
+    """Each decoded tick with a time, keyed by code, delivery date and its own time."""
     return S.trade_keyed(ticks(spark, data_dir))
 
 
 def traded_filter(spark, data_dir):
+    """Decoded ticks with strictly positive lots."""
     return S.traded_filter(ticks(spark, data_dir)).select(*TICK_COLUMNS)
 
 
 # Keyed stores -------------------------------------------------------------
 
 def keyed_merge(spark, data_dir):
+    """Ticks with a time merged per trade key, latest non-null field winning, no volume filter."""
     return S.keyed_trade_merge(ticks(spark, data_dir, distinct=False))
 
 
 def arrival_log(spark, data_dir):
+    """The arrivals table (every tick by arrival key), written and read back."""
     return jobs.store_arrivals(spark, messages(spark, data_dir), new_work_dir(spark, "arrivals"))
 
 
 def traded_tick_upsert(spark, data_dir):
+    """The trades table (traded ticks by trade key), written and read back."""
     return jobs.store_trades(spark, messages(spark, data_dir), new_work_dir(spark, "trades"))
 
 
 def arrival_marker(spark, data_dir):
+    """One marker row per arrival key, written and read back."""
     return jobs.store_markers(spark, messages(spark, data_dir), new_work_dir(spark, "markers"))
 
 
 def tick_cells(spark, data_dir):
+    """The trades table as keyed-store cells with text values."""
     return S.tick_cells(S.traded_tick_upsert(ticks(spark, data_dir, distinct=False)))
 
 
 def trade_compaction(spark, data_dir):
+    """Trade writes as per-date change files, compacted into one table partitioned by trade date."""
     root = new_work_dir(spark, "compaction")
     changes = jobs.write_trade_changes(messages(spark, data_dir), root + "/changes")
     out = jobs.compact_trade_changes(spark, changes, root + "/trades")
@@ -106,22 +124,27 @@ def trade_compaction(spark, data_dir):
 # Rules --------------------------------------------------------------------
 
 def rule_scan(spark, data_dir):
+    """All rule rows with thresholds as decimals."""
     return R.rule_scan(rules(spark, data_dir))
 
 
 def armed_rules(spark, data_dir):
+    """Rule rows whose status is exactly '2'."""
     return R.armed_rules(rules(spark, data_dir))
 
 
 def rule_index(spark, data_dir):
+    """One armed rule per code: the row with the greatest row key."""
     return index(spark, data_dir)
 
 
 def armed_rule_count(spark, data_dir):
+    """Number of armed rule rows."""
     return R.armed_rule_count(rules(spark, data_dir))
 
 
 def rule_upsert(spark, data_dir):
+    """The rule table with all edits applied, written and read back."""
     return jobs.upsert_rules(spark, rules(spark, data_dir), edits(spark, data_dir),
                              new_work_dir(spark, "rules"))
 
@@ -129,6 +152,7 @@ def rule_upsert(spark, data_dir):
 # Matching -----------------------------------------------------------------
 
 def rule_lookup(spark, data_dir):
+    """Decoded ticks with the rowkey of their code's indexed rule."""
     return A.rule_lookup(ticks(spark, data_dir), index(spark, data_dir)).select(
         *RECORD_ID, "code", "close", "pct_change", "turnover_rate", "lots", "rule_rowkey")
 
@@ -149,10 +173,12 @@ alert_turnover = _single("turnover")
 
 
 def alert_matches(spark, data_dir):
+    """Ticks with a time that pass a test against their code's rule, with the first reason."""
     return A.alert_matches(ticks(spark, data_dir), index(spark, data_dir))
 
 
 def tick_alert_flags(spark, data_dir):
+    """Every decoded tick with its alert reason or null."""
     return A.tick_alert_flags(ticks(spark, data_dir), index(spark, data_dir))
 
 
@@ -163,16 +189,19 @@ def alerts_fired(spark, data_dir):
 
 
 def alert_results(spark, data_dir):
+    """One alert row per fired trade key, written and read back."""
     path = new_work_dir(spark, "alerts")
     jobs.write_table(A.alert_results(alerts_fired(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 
 def alert_lines(spark, data_dir):
+    """One ``code--price`` line per fired tick."""
     return A.alert_lines(alerts_fired(spark, data_dir))
 
 
 def rule_disarm(spark, data_dir):
+    """The rule table after disarming every armed row of each fired code (change rows written)."""
     fired = alerts_fired(spark, data_dir).select("code")
     return jobs.disarm_rules(spark, rules(spark, data_dir), fired, new_work_dir(spark, "disarms"))
 
@@ -190,24 +219,29 @@ def _replayed(spark, data_dir, name, result):
 
 
 def alert_replay(spark, data_dir):
+    """Every alert fired by the batch-by-batch loop with edits and disarms in force."""
     return _replayed(spark, data_dir, "alert_replay", lambda r: r.fired)
 
 
 def rules_after_replay(spark, data_dir):
+    """The rule table the replayed loop leaves: all edits and every disarm."""
     return _replayed(spark, data_dir, "rules_after_replay", lambda r: r.rules_after())
 
 
 def stream_rule_refresh(spark, data_dir):
+    """The indexed rule each batch uses when rules and edits are re-read at its start."""
     return rule_refresh(ticks(spark, data_dir), rules(spark, data_dir), edits(spark, data_dir))
 
 
 # Text ---------------------------------------------------------------------
 
 def word_count(spark, data_dir):
+    """Occurrences of each space-separated word over the text lines."""
     return count_words(read_text_lines(spark, table_path(data_dir, TEXT_LINES)))
 
 
 def word_count_text_sink(spark, data_dir):
+    """``(word,count)`` lines written as text files and read back."""
     path = jobs.write_word_counts(read_text_lines(spark, table_path(data_dir, TEXT_LINES)),
                                   new_work_dir(spark, "word_counts"))
     return spark.read.option("lineSep", "\n").text(path)

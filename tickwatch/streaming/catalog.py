@@ -52,21 +52,25 @@ def stream_union(spark, data_dir, topics=None):
 
 
 def stream_ingest(spark, data_dir):
+    """Decoded ticks written by the streaming ingest job (rejects quarantined), read back."""
     root = _run(spark, "ingest", J.ingest_handler, data_dir=data_dir)
     return J.read_ticks(spark, root)
 
 
 def trade_store_ingest(spark, data_dir):
+    """The trades table kept by the streaming trade-store job, read through the keyed merge."""
     root = _run(spark, "trade_store", J.trade_store_handler, data_dir=data_dir)
     return J.read_trades(spark, root)
 
 
 def arrival_log_ingest(spark, data_dir):
+    """The arrivals table kept by the streaming arrival job (payloads split on spaces)."""
     root = _run(spark, "arrival_log", J.arrival_handler, data_dir=data_dir, prepare=J.classified_tokens)
     return J.read_arrivals(spark, root)
 
 
 def arrival_marker_ingest(spark, data_dir):
+    """Arrival markers kept by the streaming marker job (payloads split on spaces)."""
     root = _run(spark, "arrival_markers", lambda r: J.arrival_handler(r, markers_only=True), data_dir=data_dir,
                 prepare=J.classified_tokens)
     return J.read_markers(spark, root)
@@ -84,10 +88,12 @@ def run_alert_loop(spark: SparkSession, data_dir: str, store_trades: bool = True
 
 
 def stream_alerts_fired(spark, data_dir):
+    """Every alert fired by the streaming alert loop."""
     return J.read_fired(spark, run_alert_loop(spark, data_dir, store_trades=False, name="stream_alerts"))
 
 
 def alert_and_store(spark, data_dir):
+    """The alerts table (rowkey, code) kept by the streaming alert-and-store job."""
     return J.read_alerts(spark, run_alert_loop(spark, data_dir, store_trades=True, name="alert_and_store"))
 
 
