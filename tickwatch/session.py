@@ -75,7 +75,10 @@ def materialize(df):
     Used where one intermediate result feeds several branches of a plan, so
     the work behind it runs once and the lineage is cut there.
     """
-    checkpoint_root(spark_of(df))
+    spark = spark_of(df)
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return df.checkpoint(eager=True)
 
 
