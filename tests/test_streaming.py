@@ -143,3 +143,22 @@ def test_rule_timeline_notices_rewrites(spark, tmp_dir):
     spark.createDataFrame([("A", "A", "1", "12", None, None, None, None)], cols).write.mode("overwrite").parquet(rules_path)
     assert timeline.candidates() is not first
     assert timeline.candidates().count() == 0
+
+
+def test_batches_without_matches_write_empty_firings(spark, odd, tmp_dir):
+    feed = land_files(spark, odd, os.path.join(tmp_dir, "feed"), parts=3)
+    quiet = os.path.join(tmp_dir, "quiet")
+    os.makedirs(quiet)
+    # Made-up rule table under which no tick matches: one armed rule for a code that never ticks.
+    cols = ("rowkey string, code string, status string, price_high string, price_low string, rise_limit string, "
+            "fall_limit string, turnover_limit string")
+    spark.createDataFrame([("NONE", "NONE", "2", "1", None, None, None, None)], cols).write.parquet(quiet + "/rules")
+    C.edits(spark, odd).limit(0).write.parquet(quiet + "/edits")
+    root = os.path.join(tmp_dir, "out")
+    J.init_alert_tables(spark, root)
+    handler = J.alert_handler(spark, root, quiet + "/rules", quiet + "/edits")
+    J.run(J.start(J.classified(tick_stream(spark, feed, max_files_per_trigger=1)), handler,
+                  os.path.join(root, "_checkpoint"), J.AVAILABLE_NOW))
+    assert J.read_fired(spark, root).count() == 0
+    assert spark.read.parquet(os.path.join(root, "firings")).count() == 0
+    assert_same(J.read_trades(spark, root), S.traded_tick_upsert(C.ticks(spark, odd)).toPandas(), STORE)
