@@ -151,9 +151,10 @@ def resolve_firings(candidates: DataFrame, matches: DataFrame, prior_fires: Data
 
     ``prior_fires`` (``code, fire_batch``) carries firings already made, e.g. by
     earlier micro-batches of a stream; rows armed before them stay disarmed.
-    Only codes with at least one match can fire, so only their candidate rows
-    reach the per-code walk. The walk is defined here, as a closure, so that
-    Python workers need only pandas to run it.
+    Only codes with at least one match can fire. A code whose matches all lie
+    in one epoch fires there or nowhere, so it is resolved with a grouped
+    maximum; only codes matching in several epochs reach the ordered per-code
+    walk, defined here as a closure so that Python workers need only pandas.
     """
     no_firing = NO_FIRING
 
@@ -183,15 +184,29 @@ def resolve_firings(candidates: DataFrame, matches: DataFrame, prior_fires: Data
             i = j
         return pd.DataFrame(out, columns=["code", "fire_batch", "e_start", "rule_rowkey", "disarmed"])
 
-    hit_codes = matches.select("code").distinct()
-    table = (candidates.select("code", "e_start", "rowkey", "armed_since").join(hit_codes, "code", "left_semi")
+    # Epochs with at least one match, per code. A code matching in one epoch only
+    # can fire only there, so its firing is resolved declaratively; the ordered
+    # walk gets only codes whose matches span several epochs.
+    spans = matches.groupBy("code").agg(F.min("e_start").alias("hit_epoch"),
+                                        F.countDistinct("e_start").alias("hit_epochs"))
+    table = (candidates.select("code", "e_start", "rowkey", "armed_since").join(spans, "code")
              .join(matches.withColumnRenamed("rule_rowkey", "rowkey"), ["code", "e_start", "rowkey"], "left"))
     if prior_fires is not None:
         prior = prior_fires.groupBy("code").agg(F.max("fire_batch").alias("prior_fire"))
         table = table.join(prior, "code", "left")
     else:
         table = table.withColumn("prior_fire", F.lit(None).cast("bigint"))
-    return table.groupBy("code").applyInPandas(resolve_code, FIRING_SCHEMA)
+
+    alive = table.where((F.col("hit_epochs") == 1) & (F.col("e_start") == F.col("hit_epoch"))
+                        & (F.col("armed_since") > F.coalesce(F.col("prior_fire"), F.lit(no_firing))))
+    index = alive.groupBy("code", "e_start").agg(F.max(F.struct("rowkey", "first_match")).alias("idx"))
+    fires = index.where(F.col("idx.first_match").isNotNull()).select(
+        "code", "e_start", F.col("idx.first_match").alias("fire_batch"), F.col("idx.rowkey").alias("rule_rowkey"))
+    single = fires.join(alive.select("code", "e_start", F.col("rowkey").alias("disarmed")), ["code", "e_start"]).select(
+        "code", "fire_batch", "e_start", "rule_rowkey", "disarmed")
+    walked = (table.where(F.col("hit_epochs") > 1).drop("hit_epoch", "hit_epochs")
+              .groupBy("code").applyInPandas(resolve_code, FIRING_SCHEMA))
+    return single.unionByName(walked)
 
 
 def fired_alerts(pairs: DataFrame, firings: DataFrame) -> DataFrame:
