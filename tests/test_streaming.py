@@ -162,3 +162,14 @@ def test_batches_without_matches_write_empty_firings(spark, odd, tmp_dir):
     assert J.read_fired(spark, root).count() == 0
     assert spark.read.parquet(os.path.join(root, "firings")).count() == 0
     assert_same(J.read_trades(spark, root), S.traded_tick_upsert(C.ticks(spark, odd)).toPandas(), STORE)
+
+
+def test_topic_list_and_single_file_glob(tmp_dir):
+    from tickwatch.sources.stream import _file_glob, topic_list
+    assert topic_list("md.level1.a, md.level1.b") == ["md.level1.a", "md.level1.b"]
+    assert topic_list(["x"]) == ["x"]
+    assert topic_list(None) == ["md.level1.a", "md.level1.b"]
+    path = os.path.join(tmp_dir, "ticks.parquet")
+    open(path, "wb").close()
+    assert _file_glob(path) == os.path.join(tmp_dir, "ticks.parque[t]")
+    assert _file_glob(tmp_dir) == tmp_dir
