@@ -133,10 +133,8 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per record: copies of a record are equal in every column, so a
     plain ``distinct`` over the columns decoding needs drops them.
 
-    The grouping is a hash aggregation with a map-side phase; its shuffle
-    spreads records evenly by identity, so the JSON parsing that follows runs
-    in parallel however the input files are laid out, and each record is
-    parsed once.
+    The grouping is a hash aggregation with a map-side phase. Used before
+    splitting payloads, where the tokens would outnumber the records.
     """
     return messages.select(*RECORD_ID, "timestamp", "value").distinct()
 
@@ -145,19 +143,23 @@ def tick_decode(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Decoded ticks, one per record: ``topic, partition, offset, ingest_ts, code, time, close,
     pct_change, turnover_rate, lots``.
 
-    With ``distinct=False`` records repeated whole stay repeated, which is
-    harmless for keyed merges and saves a shuffle.
+    Records are decoded where they are read, and copies of a record are then
+    dropped on the narrow decoded rows (copies decode to equal rows), so the
+    shuffle carries typed columns rather than raw payloads. With
+    ``distinct=False`` copies stay, which is harmless for keyed merges and
+    saves that shuffle.
     """
-    if distinct:
-        messages = distinct_records(messages)
-    return classify_records(messages).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+    ticks = classify_records(messages).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+    return ticks.distinct() if distinct else ticks
 
 
 def tick_rejects(messages: DataFrame, distinct: bool = True) -> DataFrame:
-    """Records that do not decode: ``topic, partition, offset, value, reason``."""
-    if distinct:
-        messages = distinct_records(messages)
-    return classify_records(messages).where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason")
+    """Records that do not decode: ``topic, partition, offset, value, reason``.
+
+    Only the (rare) rejects are shuffled to drop copies.
+    """
+    rejects = classify_records(messages).where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason")
+    return rejects.distinct() if distinct else rejects
 
 
 def classify_tokens(messages: DataFrame) -> DataFrame:
