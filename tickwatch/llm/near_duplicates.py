@@ -201,26 +201,30 @@ def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame
     """Links ``a, b`` between similar documents, found band by band.
 
     ``texts`` has ``doc_id`` and ``bands``, one row for each distinct text. In every round the
-    documents that share a band meet its leaders: one at first, then four, and so on.
+    documents that share a band meet its leaders: one at first, then two, four and so on.
     """
     def crowded(members: DataFrame) -> DataFrame:
         return members.join(members.groupBy("band").count().where("count > 1"), "band", "left_semi")
 
     members = texts.select("doc_id", F.posexplode("bands").alias("i", "band")).select("doc_id", F.xxhash64("i", "band").alias("band"))
-    members = saved(crowded(members), "band-members")
+    members = crowded(members)
+    # What a group was copied from shares more bands with the copies than they do with each other, so it leads.
+    size = members.groupBy("band").agg(F.count("*").alias("size"))
+    company = members.join(size, "band").groupBy("doc_id").agg(F.sum("size").alias("company"))
+    members = saved(members.join(company, "doc_id"), "band-members")
     table = saved(vectors(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), weights).dropDuplicates(["doc_id"]), "vectors")
     found, leaders = None, 1
     while not members.isEmpty():
         leading = members.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("part")).agg(
-            F.min("doc_id").alias("a")).select("band", "a")
-        meeting = members.withColumnRenamed("doc_id", "b").join(leading, "band")
+            F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("a")).select("band", "a")
+        meeting = members.select("band", F.col("doc_id").alias("b")).join(leading, "band")
         pairs = meeting.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = saved(similar_pairs(pairs, table, least), "links")
         found = new if found is None else found.unionAll(new)
         both = new.unionAll(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
         settled = meeting.where("a = b").select("band", "b").unionAll(meeting.join(both, ["a", "b"], "left_semi").select("band", "b"))
         rest = members.join(settled.withColumnRenamed("b", "doc_id"), ["band", "doc_id"], "left_anti")
-        members, leaders = saved(crowded(rest), "band-members"), 4 * leaders
+        members, leaders = saved(crowded(rest), "band-members"), 2 * leaders
     return found if found is not None else members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
 
 
