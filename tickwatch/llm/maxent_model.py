@@ -120,9 +120,12 @@ class Weights:
         self.learned = np.zeros(2 * ROWS, np.int64)
 
     def _softmax(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        scores = self.values[rows[0]] + self.values[rows[1]] + self.values[rows[2]] + bias
-        np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
+        scores = self.values[rows[0]]
+        for row in rows[1:]:
+            scores += self.values[row]
+        scores += bias
+        np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
+        scores /= (scores @ np.ones(scores.shape[1], np.float32))[:, None]
         return scores
 
     def _steps(self, found: np.ndarray, leaf: np.ndarray):
@@ -130,7 +133,8 @@ class Weights:
         group, member = np.divmod(leaf, MEMBERS)
         rows = (found % np.uint64(ROWS)).astype(np.int64)
         yield rows, self._softmax(rows, self.vocabulary.class_bias), group
-        rows = ROWS + (join_hashes(found, group.astype(np.uint64)) % np.uint64(ROWS)).astype(np.int64)
+        # The last two words together say too little about single members to be worth their weights.
+        rows = ROWS + (join_hashes(found[[0, 2]], group.astype(np.uint64)) % np.uint64(ROWS)).astype(np.int64)
         yield rows, self._softmax(rows, self.vocabulary.member_bias[group]), member
 
     def learn(self, found: np.ndarray, leaf: np.ndarray) -> None:
@@ -142,7 +146,10 @@ class Weights:
                 touched, begin, n = np.unique(row[order], return_index=True, return_counts=True)
                 self.learned[touched] += n
                 step = STEP / np.sqrt(self.learned[touched]).astype(np.float32)
-                self.values[touched] -= step[:, None] * np.add.reduceat(p[order], begin)
+                total, often = p[order[begin]], n > 1  # most features are met once
+                if often.any():
+                    total[often] = np.add.reduceat(p[order[np.repeat(often, n)]], np.cumsum(n[often]) - n[often])
+                self.values[touched] -= step[:, None] * total
 
     def score(self, found: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         """log10 of the probability of every token's member."""
