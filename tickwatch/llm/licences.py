@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
+#: Every task gets all templates, so more words than this are refused.
+TEMPLATE_WORDS = 500_000
 #: Wording of common licence notices; words in capitals that vary (years, names) are left out.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -77,7 +79,10 @@ def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float =
     known = known.select("licence", "template", word_pairs("w").alias("pairs")).select(
         "licence", "template", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
     ratio = (2 - similarity) / similarity
-    longest, shortest = templates.agg(F.max(F.size(words(F.col("text")))), F.min(F.size(words(F.col("text"))))).first()
+    size = F.size(words(F.col("text")))
+    longest, shortest, total = templates.agg(F.max(size), F.min(size), F.coalesce(F.sum(size), F.lit(0))).first()
+    if total > TEMPLATE_WORDS:
+        raise ValueError(f"the templates have over {TEMPLATE_WORDS} words; compare them in parts")
     paragraphs, lines = F.split("text", r"\n[ \t\r]*\n"), F.split("text", "\n")
     # Pairs may repeat in a passage, so only the lower bound on distinct pairs holds for its number of words.
     passages = docs.select("doc_id", F.explode(F.array_union(lines, paragraphs)).alias("passage")).where(
@@ -85,7 +90,7 @@ def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float =
     passages = passages.select("doc_id", "passage", word_pairs("w").alias("pairs")).where(
         F.size("pairs").between(((shortest or 0) - 1) / ratio - 1, ((longest or 0) - 1) * ratio + 1))
     found = passages.select("doc_id", "passage", F.size("pairs").alias("own"), F.explode("pairs").alias("pair")).join(
-        known, "pair").where(F.col("own").between(F.col("size") / ratio, F.col("size") * ratio))
+        F.broadcast(known), "pair").where(F.col("own").between(F.col("size") / ratio, F.col("size") * ratio))
     common = found.groupBy("doc_id", "passage", "licence", "template", "own", "size").agg(
         F.count_distinct("pair").alias("common"))
     scored = common.withColumn("similarity", 2 * F.col("common") / (F.col("own") + F.col("size"))).where(
