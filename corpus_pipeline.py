@@ -41,7 +41,7 @@ def benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of what is left into sequences of 2,048."""
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack(packing.document_pieces(docs, definition, 0).drop("ids"))
+    return packing.pack(saved(packing.document_pieces(docs, definition, 0).drop("ids"), "pieces"))
 
 
 STAGES = [
