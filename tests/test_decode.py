@@ -44,6 +44,10 @@ def test_lenient_syntax_is_accepted(spark):
     ('{"code":"1","close":NaN}', "bad_number"), ('{"code":"1","close":"--"}', "bad_number"),
     ('{"code":"1","close":""}', "bad_number"), ('{"code":"1","dealnowShou":"1.5"}', "bad_number"),
     ('{"code":"1","huanshoulv":true}', "bad_number"),
+    ('{"code":"1","close":1e13}', "bad_number"), ('{"code":"1","close":"1234567890123.45"}', "bad_number"),
+    ('{"code":"1","close":"12345678901234"}', "bad_number"), ('{"code":"1","close":%s}' % ("9" * 30), "bad_number"),
+    ('{"code":"1","close":"%s"}' % ("9" * 60), "bad_number"), ('{"code":"1","close":1e99}', "bad_number"),
+    ('{"code":"1","close":"5\\n"}', "bad_number"), ('{"code":"1","dealnowShou":"5\\n"}', "bad_number"),
 ])
 def test_reject_reasons(spark, payload, reason):
     assert decoded(spark, [payload])[0][0] == reason

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tickwatch.schemas import DECIMAL
 
+# The patterns end with \z because $ would also match before a final line break.
 # Optional minus sign, digits, optional fraction: '12', '12.0', '-4.5000'.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # The same, plus an exponent, as a JSON number may be written ('1.5e3').
-JSON_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Optional minus sign and digits only.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def decimal_text(text: Column, pattern: str = PLAIN_DECIMAL) -> Column:

@@ -103,7 +103,7 @@ def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "ti
     exact = F.when(needs_exact, F.from_json(F.col("_text"), EXACT_SCHEMA, JSON_OPTIONS))
     values = {}
     for name in DECIMAL_WIRE_FIELDS:
-        values[name] = F.when(_exact_needed(raw[name]), exact.getField(name).cast(DECIMAL)).otherwise(
+        values[name] = F.when(_exact_needed(raw[name]), exact.getField(name).try_cast(DECIMAL)).otherwise(
             raw[name].try_cast(DECIMAL))
     values["dealnowShou"] = raw["dealnowShou"].try_cast("bigint")
     for name in DECIMAL_WIRE_FIELDS + ("dealnowShou",):
