@@ -19,7 +19,7 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Texts without this can be cut at every space.
 UNEVEN = re.compile(r" \s|[^\S ] |^ | $")
 #: Pieces that a worker remembers before those unused since the last such moment go.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 #: Longer pieces are not remembered.
 LONG_PIECE = 48
 
