@@ -9,6 +9,7 @@ from tickwatch.operators import alerts as A
 from tickwatch.operators import rules as R
 from tickwatch.plans import catalog as C
 from tickwatch.plans.replay import Replay
+from tickwatch.streaming import catalog as SC
 
 MATCH = ["topic", "partition", "offset", "rowkey", "code", "close", "reason", "batch_id"]
 RULE_COLS = ["rowkey", "code", "status", "price_high", "price_low", "rise_limit", "fall_limit", "turnover_limit"]
@@ -158,4 +159,49 @@ def test_rule_refresh_matches_batch_by_batch_snapshots(spark, request, folder):
     ticks, rules, edits = tables(data)
     want = brute.rule_refresh(ticks, rules, edits)
     cols = ["batch_id", "code", "rule_rowkey", "price_high", "price_low", "rise_limit", "fall_limit", "turnover_limit"]
-    assert_same(C.stream_rule_refresh(spark, data), want, cols)
+    assert_same(SC.stream_rule_refresh(spark, data), want, cols)
+
+
+def moving_rule(spark, rearm: bool):
+    """Made-up history: rule r fires for code A, then edits move it to B, back to A and on to C."""
+    at = lambda batch: (pd.Timestamp("2025-06-09 01:30:00", tz="UTC") + pd.Timedelta(milliseconds=round(3000 * batch))).to_pydatetime()
+    rules = spark.createDataFrame([("r", "A", "2", "12", None, None, None, None), ("s", "B", "2", "50", None, None, None, None),
+                                   ("t", "C", "2", "12", None, None, None, None)], RULE_DDL)
+    moves = [(1, at(2), "r", "B", None), (2, at(4), "r", "A", None), (3, at(6), "r", "C", None), (4, at(6), "t", "A", None)]
+    if rearm:
+        moves.append((5, at(3), "r", None, "2"))
+    edits = spark.createDataFrame([(*m, None, None, None, None, None) for m in moves], "edit_id bigint, edit_ts timestamp, " + RULE_DDL)
+    rows = [("t", 0, 10 * b + i, at(b + i / 10), code, f"09:30:{b:02d}", Decimal(13), None, None, 1)
+            for b in range(10) for i, code in enumerate("ABC")]
+    ticks = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ingest_ts timestamp, code string, "
+                                        "time string, close decimal(20,8), pct_change decimal(20,8), "
+                                        "turnover_rate decimal(20,8), lots bigint")
+    return ticks, rules, edits
+
+
+@pytest.mark.parametrize("rearm", [False, True])
+def test_disarm_moves_with_its_rule(spark, rearm):
+    ticks, rules, edits = moving_rule(spark, rearm)
+    fired, table = brute.replay(ticks.toPandas(), rules.toPandas(), edits.toPandas())
+    replay = Replay(ticks, rules, edits)
+    assert_same(replay.fired, fired, MATCH)
+    assert_same(replay.rules_after(), pd.DataFrame(list(table.values())), RULE_COLS)
+
+
+def test_thousands_of_edits_on_one_code(spark):
+    """Made-up: a hot code re-armed, moved between limits and disarmed by thousands of edits."""
+    ticks, rules, _ = moving_rule(spark, False)
+    start = pd.Timestamp("2025-06-09 01:30:00", tz="UTC")
+    edits = spark.createDataFrame(
+        [(i, (start + pd.Timedelta(seconds=2 * i + 1)).to_pydatetime(), "rst"[i % 3], "A", "2" if i % 4 else "1", str(i % 30),
+          None, None, None, None) for i in range(3000)], "edit_id bigint, edit_ts timestamp, " + RULE_DDL)
+    hot = spark.range(6000).selectExpr(
+        "'t' as topic", "1 as partition", "id as offset", "timestamp_millis(1749432600000 + id * 1000) as ingest_ts", "'A' as code",
+        "'10:00:00' as time", "cast(id * 7 % 29 as decimal(20,8)) as close", "cast(null as decimal(20,8)) as pct_change",
+        "cast(null as decimal(20,8)) as turnover_rate", "id as lots")
+    ticks = ticks.unionByName(hot)
+    fired, table = brute.replay(ticks.toPandas(), rules.toPandas(), edits.toPandas())
+    replay = Replay(ticks, rules, edits)
+    assert len(fired) > 1000
+    assert_same(replay.fired, fired, MATCH)
+    assert_same(replay.rules_after(), pd.DataFrame(list(table.values())), RULE_COLS)

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from tickwatch.plans import catalog as C
+from tickwatch.plans.replay import armed_candidates, first_matches, match_pairs, resolve_firings, rule_versions, timed_ticks
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -29,7 +30,7 @@ def test_status_filter_reaches_the_scan(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["tick_decode", "alert_matches", "alerts_fired", "keyed_merge", "tick_cells",
-                                  "word_count", "stream_rule_refresh", "rule_upsert"])
+                                  "word_count", "rule_upsert"])
 def test_no_python_in_tick_sized_plans(spark, sf001, name):
     text = plan(getattr(C, name)(spark, sf001))
     assert not any(node in text for node in PYTHON_NODES), name
@@ -38,3 +39,10 @@ def test_no_python_in_tick_sized_plans(spark, sf001, name):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan(C.tick_decode(spark, sf001))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in text
+
+
+def test_replay_joins_by_equality_in_the_jvm(spark, sf001):
+    rules = armed_candidates(rule_versions(C.rules(spark, sf001), C.edits(spark, sf001).limit(0)))
+    pairs = match_pairs(timed_ticks(C.ticks(spark, sf001)), rules)
+    text = plan(resolve_firings(rules, first_matches(pairs)))
+    assert not any(node in text for node in (*PYTHON_NODES, "NestedLoopJoin", "CartesianProduct"))

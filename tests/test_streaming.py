@@ -18,9 +18,13 @@ RULE_COLS = ["rowkey", "code", "status", "price_high", "price_low", "rise_limit"
 STORE = ["rowkey", "code", "time", "close", "pct_change", "turnover_rate", "lots"]
 
 
-def land_files(spark, data, folder, parts=5):
-    """Copy the records into ``parts`` files, in batch order, as a feed would land them."""
-    msgs = C.messages(spark, data).withColumn("_b", batch_id(F.col("timestamp")))
+def land_files(spark, data, folder, parts=5, whole_batches=True):
+    """Copy the records into ``parts`` files, in batch order, as a feed would land them.
+
+    Without ``whole_batches`` every other record of a border batch comes with the next file.
+    """
+    late = F.lit(0) if whole_batches else F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(2)) / 2
+    msgs = C.messages(spark, data).withColumn("_b", batch_id(F.col("timestamp")) + late)
     edges = msgs.approxQuantile("_b", [i / parts for i in range(1, parts)], 0.0)
     bounds = [float("-inf")] + edges + [float("inf")]
     for i in range(parts):
@@ -31,20 +35,20 @@ def land_files(spark, data, folder, parts=5):
     return folder
 
 
-def run_alerts(spark, data, feed, root, fail_at=None):
+def run_alerts(spark, data, feed, root, fail_after=None, fail_at=1):
     J.init_alert_tables(spark, root)
     handler = J.alert_handler(spark, root, table_path(data, RULES), table_path(data, EDITS))
     state = {"failed": False}
 
     def flaky(batch, epoch):
-        if fail_at is not None and epoch == fail_at and not state["failed"]:
+        if fail_after and epoch == fail_at and not state["failed"]:
             state["failed"] = True
             inner = J.write_epoch
 
             def write_then_fail(df, path, ep):
                 inner(df, path, ep)
-                if path.endswith("firings"):
-                    raise RuntimeError("made-up failure after the disarm write")
+                if path.endswith(fail_after):
+                    raise RuntimeError("made-up failure after a write")
             J.write_epoch = write_then_fail
             try:
                 handler(batch, epoch)
@@ -65,10 +69,10 @@ def run_alerts(spark, data, feed, root, fail_at=None):
     return root
 
 
-@pytest.mark.parametrize("fail_at", [None, 1])
-def test_stream_alert_loop_equals_batch_replay(spark, odd, tmp_dir, fail_at):
-    feed = land_files(spark, odd, os.path.join(tmp_dir, "feed"))
-    root = run_alerts(spark, odd, feed, os.path.join(tmp_dir, "out"), fail_at=fail_at)
+@pytest.mark.parametrize("fail_after", [None, "firings", "fire_state", "fired", "alerts", "trade_changes"])
+def test_stream_alert_loop_equals_batch_replay(spark, odd, tmp_dir, fail_after):
+    feed = land_files(spark, odd, os.path.join(tmp_dir, "feed"), 3, whole_batches=False)
+    root = run_alerts(spark, odd, feed, os.path.join(tmp_dir, "out"), fail_after)
     replay = Replay(C.ticks(spark, odd), C.rules(spark, odd), C.edits(spark, odd))
     assert spark.read.parquet(os.path.join(root, "fired")).select(J.EPOCH).distinct().count() > 1
     assert_same(J.read_fired(spark, root), replay.fired.toPandas(), MATCH)
@@ -173,3 +177,33 @@ def test_topic_list_and_single_file_glob(tmp_dir):
     open(path, "wb").close()
     assert _file_glob(path) == os.path.join(tmp_dir, "ticks.parque[t]")
     assert _file_glob(tmp_dir) == tmp_dir
+
+
+def test_batch_in_two_parts_fires_both(spark, tmp_dir):
+    """Made-up ticks: two of one code in the same 3-second batch, landed as two files; a later one finds the rule disarmed."""
+    rule = "rowkey string, code string, status string, price_high string, price_low string, rise_limit string, " \
+           "fall_limit string, turnover_limit string"
+    spark.createDataFrame([("A", "A", "2", "12", None, None, None, None)], rule).write.parquet(tmp_dir + "/rules")
+    spark.createDataFrame([], "edit_id bigint, edit_ts timestamp, " + rule).write.parquet(tmp_dir + "/edits")
+    J.init_alert_tables(spark, tmp_dir)
+    handle = J.alert_handler(spark, tmp_dir, tmp_dir + "/rules", tmp_dir + "/edits")
+    for epoch, second in enumerate([0, 1, 4]):
+        message = f'{{"code":"A","close":13,"time":"09:30:0{second}"}}'
+        records = spark.sql(f"select 't' topic, 0 partition, {epoch}L offset, timestamp_seconds(1749432600 + {second}) timestamp, "
+                            f"cast('{message}' as binary) value")
+        handle(J.classified(records), epoch)
+    assert sorted(r["offset"] for r in J.read_fired(spark, tmp_dir).collect()) == [0, 1]
+
+
+def test_tick_and_marker_share_an_arrivals_row(spark, odd, tmp_dir):
+    tokens = J.classified_tokens(C.messages(spark, odd))
+    J.arrival_handler(tmp_dir)(tokens, 0)
+    J.arrival_handler(tmp_dir, markers_only=True)(tokens, 1)
+    rows = J.read_arrivals(spark, tmp_dir)
+    assert rows.count() == rows.where("test = '1' and code is not null").count() == J.read_markers(spark, tmp_dir).count() > 0
+
+
+def test_jobs_take_topics(spark, odd):
+    from tickwatch.streaming import catalog as SC
+    one = C.ticks(spark, odd).where("topic = 'md.level1.a'")
+    assert_same(SC.trade_store_ingest(spark, odd, "md.level1.a"), S.traded_tick_upsert(one).toPandas(), STORE)

@@ -17,7 +17,7 @@ from tickwatch.operators import rules as R
 from tickwatch.operators import stores as S
 from tickwatch.operators.words import word_count as count_words
 from tickwatch.plans import jobs
-from tickwatch.plans.replay import Replay, rule_refresh
+from tickwatch.plans.replay import Replay
 from tickwatch.schemas import RECORD_ID, TICK_COLUMNS
 from tickwatch.session import materialize, new_work_dir
 from tickwatch.sources.tables import (EDITS, MESSAGES, RULES, TEXT_LINES, read_edits, read_messages,
@@ -104,8 +104,8 @@ def traded_tick_upsert(spark, data_dir):
 
 
 def arrival_marker(spark, data_dir):
-    """One marker row per arrival key, written and read back."""
-    return jobs.store_markers(spark, messages(spark, data_dir), new_work_dir(spark, "markers"))
+    """One marker per arrival key, written to an arrivals table and read back."""
+    return jobs.store_markers(spark, messages(spark, data_dir), new_work_dir(spark, "arrivals"))
 
 
 def tick_cells(spark, data_dir):
@@ -196,8 +196,10 @@ def alert_results(spark, data_dir):
 
 
 def alert_lines(spark, data_dir):
-    """One ``code--price`` line per fired tick."""
-    return A.alert_lines(alerts_fired(spark, data_dir))
+    """One ``code--price`` line per fired tick, also written as text files."""
+    lines = materialize(A.alert_lines(alerts_fired(spark, data_dir)))
+    jobs.write_lines(lines.select("line"), new_work_dir(spark, "alert_lines"))
+    return lines
 
 
 def rule_disarm(spark, data_dir):
@@ -228,11 +230,6 @@ def rules_after_replay(spark, data_dir):
     return _replayed(spark, data_dir, "rules_after_replay", lambda r: r.rules_after())
 
 
-def stream_rule_refresh(spark, data_dir):
-    """The indexed rule each batch uses when rules and edits are re-read at its start."""
-    return rule_refresh(ticks(spark, data_dir), rules(spark, data_dir), edits(spark, data_dir))
-
-
 # Text ---------------------------------------------------------------------
 
 def word_count(spark, data_dir):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwatch.operators import rules as R
 from tickwatch.operators import stores as S
@@ -34,15 +35,19 @@ def quarantine_rejects(spark: SparkSession, messages: DataFrame, path: str) -> D
 
 
 def store_arrivals(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Write the arrivals table (every tick by arrival key) and read it back."""
-    write_table(S.arrival_log(tick_decode(messages, distinct=False)), path)
-    return spark.read.parquet(path)
+    """Write every tick by arrival key to the arrivals table at ``path``; returns the rows read back."""
+    return spark.read.parquet(write_table(S.arrival_log(tick_decode(messages, distinct=False)), os.path.join(path, "writer=log")))
 
 
 def store_markers(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Write one marker per arrival key to the arrivals table and read it back."""
-    write_table(S.arrival_marker(tick_decode(messages, distinct=False)), path)
-    return spark.read.parquet(path)
+    """Write one marker per arrival key to the arrivals table at ``path``; returns the markers read back."""
+    return spark.read.parquet(write_table(S.arrival_marker(tick_decode(messages, distinct=False)), os.path.join(path, "writer=marker")))
+
+
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The arrivals table that ``store_arrivals`` and ``store_markers`` share: one row per key, values and marker."""
+    parts = spark.read.option("mergeSchema", True).parquet(path).drop("writer")
+    return parts.groupBy("rowkey").agg(*[F.first(c, ignorenulls=True).alias(c) for c in parts.columns if c != "rowkey"])
 
 
 def store_trades(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
@@ -81,10 +86,15 @@ def disarm_rules(spark: SparkSession, rules: DataFrame, fired_codes: DataFrame,
     return R.apply_disarms(rules, spark.read.parquet(changes_path))
 
 
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Write a single text column as UTF-8 text files in a folder."""
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    return path
+
+
 def write_word_counts(lines: DataFrame, path: str) -> str:
     """Write ``(word,count)`` lines as UTF-8 text files in a folder."""
-    word_count_lines(word_count(lines)).write.mode("overwrite").option("lineSep", "\n").text(path)
-    return path
+    return write_lines(word_count_lines(word_count(lines)), path)
 
 
 def word_count_file(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
@@ -92,7 +102,3 @@ def word_count_file(spark: SparkSession, text_path: str, out_path: str) -> DataF
     lines = spark.read.option("lineSep", "\n").text(text_path)
     write_word_counts(lines, out_path)
     return spark.read.option("lineSep", "\n").text(out_path)
-
-
-def out_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)

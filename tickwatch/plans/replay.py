@@ -15,22 +15,21 @@ thousands of batches. Instead the replay uses two facts:
   state, and a firing disarms every armed row of c, so c fires at most once
   per epoch.
 * A rule row is armed at an epoch when its latest status write is '2' and
-  no firing of its code happened since that write took effect.
+  it was not disarmed since that write took effect.
 
-So the tick-sized work is one declarative join: every tick against every
-armed row version of its code in force at the tick's batch, reduced by a
-partial aggregation to the first matching batch per (code, epoch, row).
-What remains per code is a short table of epochs times rule rows, resolved in
-order by a small grouped pandas step (``applyInPandas``). Its size follows the
-number of edits to that code, never the number of ticks.
+So the epoch of every (code, batch) is found once, with a window over those
+pairs, and ticks meet the rows in force by equality. A partial aggregation
+keeps the first matching batch per (code, epoch, row). What remains per code is
+its epochs with a match, folded in order by the built-in ``aggregate``.
 
-A row whose code is changed by an edit enters its new code at that edit; an
-earlier firing of its old code is not carried across codes.
+A disarm is a write on the row and moves with it: a row whose code is changed
+by an edit stays disarmed under its new code until its status is written again.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +38,7 @@ from tickwatch.functions.numbers import decimal_text
 from tickwatch.operators.alerts import MATCH_COLUMNS, alert_reason, with_trade_key
 from tickwatch.operators.rules import edit_changes, merge_rules, write_order, base_order, edit_order
 from tickwatch.schemas import ARMED, FIRED, RULE_COLUMNS, THRESHOLDS
+from tickwatch.session import materialize
 
 # Batch number standing for "before any batch" (base rows), and a lower one for "no firing yet".
 BEFORE_ALL = -(2 ** 62)
@@ -57,8 +57,8 @@ def rule_versions(rules: DataFrame, edits: DataFrame) -> DataFrame:
 
     One row per (rowkey, version): ``code, status`` and threshold text in force
     from batch ``valid_from`` up to ``valid_to`` (exclusive, null = open), and
-    ``armed_since``: the batch from which its current arming counts (the later
-    of its last status write and its entry into its current code).
+    the batches from which its last status write (``status_since``) and its
+    stay under its current code (``code_since``) count.
     """
     base = rules.select(*RULE_COLUMNS, F.lit(None).cast("timestamp").alias("edit_ts"),
                         F.lit(None).cast("bigint").alias("edit_id"), F.lit(-1).alias("phase"),
@@ -82,32 +82,38 @@ def rule_versions(rules: DataFrame, edits: DataFrame) -> DataFrame:
     wv = Window.partitionBy("rowkey").orderBy("eff")
     return last.select("rowkey", *fields, F.col("eff").alias("valid_from"),
                        F.lead("eff").over(wv).alias("valid_to"),
-                       F.greatest(F.coalesce("status_since", F.lit(BEFORE_ALL)),
-                                  F.coalesce("code_since", F.lit(BEFORE_ALL))).alias("armed_since"))
+                       *[F.coalesce(c, F.lit(BEFORE_ALL)).alias(c) for c in ("status_since", "code_since")])
 
 
 def code_epochs(versions: DataFrame) -> DataFrame:
-    """Per code, the batch ranges ``[e_start, e_end)`` between consecutive rule changes."""
+    """Per code, the numbered batch ranges ``[e_start, e_end)`` between consecutive rule changes."""
     coded = versions.where(F.col("code").isNotNull())
     bounds = (coded.select("code", F.col("valid_from").alias("b"))
               .unionByName(coded.where(F.col("valid_to").isNotNull()).select("code", F.col("valid_to").alias("b")))
               .distinct())
     w = Window.partitionBy("code").orderBy("b")
-    return bounds.select("code", F.col("b").alias("e_start"), F.lead("b").over(w).alias("e_end"))
+    return bounds.select("code", F.col("b").alias("e_start"), F.lead("b").over(w).alias("e_end"),
+                         F.row_number().over(w).alias("e_number"))
 
 
 def armed_candidates(versions: DataFrame) -> DataFrame:
     """Rule row versions armed by their writes, per code epoch, thresholds typed.
 
-    Columns: ``code, e_start, e_end, rowkey, armed_since`` and thresholds.
+    Columns: ``code, e_start, e_end, rowkey, status_since, code_since`` and
+    thresholds. A version starts and ends at epoch borders, so the numbers
+    of its first and last epoch give all epochs between, without comparing ranges.
     """
-    armed = versions.where((F.col("status") == F.lit(ARMED)) & F.col("code").isNotNull()).alias("v")
-    epochs = code_epochs(versions).alias("e")
-    cond = ((F.col("v.code") == F.col("e.code")) & (F.col("v.valid_from") <= F.col("e.e_start"))
-            & (F.col("v.valid_to").isNull() | (F.col("e.e_start") < F.col("v.valid_to"))))
-    return armed.join(epochs, cond).select(
-        F.col("e.code").alias("code"), "e.e_start", "e.e_end", "v.rowkey", "v.armed_since",
-        *[decimal_text(F.col("v." + t)).alias(t) for t in THRESHOLDS])
+    epochs = code_epochs(versions)
+    first = epochs.select("code", F.col("e_start").alias("valid_from"), F.col("e_number").alias("first"))
+    last = epochs.select("code", F.col("e_end").alias("valid_to"), F.col("e_number").alias("last"))
+    armed = versions.where((F.col("status") == F.lit(ARMED)) & F.col("code").isNotNull())
+    spans = armed.join(first, ["code", "valid_from"]).join(
+        last.withColumnRenamed("code", "l_code").withColumnRenamed("valid_to", "l_valid_to"),
+        (F.col("code") == F.col("l_code")) & F.col("valid_to").eqNullSafe(F.col("l_valid_to")))
+    spans = spans.withColumn("e_number", F.explode(F.sequence("first", "last")))
+    return spans.join(epochs, ["code", "e_number"]).select(
+        "code", "e_start", "e_end", "rowkey", "status_since", "code_since",
+        *[decimal_text(F.col(t)).alias(t) for t in THRESHOLDS])
 
 
 def _in_epoch(batch, start, end):
@@ -119,17 +125,32 @@ def timed_ticks(ticks: DataFrame) -> DataFrame:
     return with_trade_key(ticks.where(F.col("time").isNotNull()))
 
 
+def in_force(ticks: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows of ``rules`` in force at every batch with a tick of their code.
+
+    ``rules`` has one or more rows per code epoch (``code, e_start, e_end``);
+    ``batch_id`` is added to them. A window over a code's distinct batches
+    and epoch starts finds the epoch of each batch, so its size follows the clock, not the ticks.
+    """
+    epochs = rules.select("code", "e_start", "e_end").distinct()
+    batches = ticks.select("code", "batch_id").distinct().join(rules.select("code").distinct(), "code", "left_semi")
+    marks = batches.select("code", "batch_id", F.lit(None).cast("struct<e_start:bigint,e_end:bigint>").alias("epoch")).unionAll(
+        epochs.select("code", F.col("e_start").alias("batch_id"), F.struct("e_start", "e_end").alias("epoch")))
+    w = Window.partitionBy("code").orderBy("batch_id", F.col("epoch").isNull())
+    found = (marks.withColumn("latest", F.last("epoch", ignorenulls=True).over(w)).where(F.col("epoch").isNull())
+             .select("code", "batch_id", "latest.e_start", "latest.e_end")
+             .where(_in_epoch(F.col("batch_id"), F.col("e_start"), F.col("e_end"))))
+    return found.drop("e_end").join(rules, ["code", "e_start"])
+
+
 def match_pairs(ticks: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every (tick, armed rule version) pair of a code epoch where the tick passes a test.
 
     Columns: the tick's ``MATCH_COLUMNS`` (``reason`` against that version)
-    plus ``e_start`` and ``rule_rowkey``. The candidate side is one row per
-    code, epoch and armed row, so each tick meets only its own code's rows.
+    plus ``e_start`` and ``rule_rowkey``. Each tick meets only the rows of its own code and batch.
     """
-    c = candidates.select(F.col("code").alias("c_code"), "e_start", "e_end",
-                          F.col("rowkey").alias("rule_rowkey"), *THRESHOLDS)
-    joined = ticks.join(c, (F.col("code") == F.col("c_code"))
-                        & _in_epoch(F.col("batch_id"), F.col("e_start"), F.col("e_end")))
+    rows = in_force(ticks, candidates).select("code", "batch_id", "e_start", F.col("rowkey").alias("rule_rowkey"), *THRESHOLDS)
+    joined = ticks.join(rows, ["code", "batch_id"])
     return (joined.withColumn("reason", alert_reason()).where(F.col("reason").isNotNull())
             .select(*MATCH_COLUMNS, "e_start", "rule_rowkey"))
 
@@ -146,73 +167,77 @@ def first_matches(pairs: DataFrame) -> DataFrame:
 FIRING_SCHEMA = "code string, fire_batch bigint, e_start bigint, rule_rowkey string, disarmed string"
 
 
-def resolve_firings(candidates: DataFrame, matches: DataFrame, prior_fires: DataFrame | None = None) -> DataFrame:
+def _fold_epochs(candidates: DataFrame, matches: DataFrame) -> DataFrame:
+    """Firings (``FIRING_SCHEMA``) of every code, from its epochs with a match taken in order.
+
+    In an epoch the rows armed since the code's last firing are alive, and the
+    one with the greatest key is the rule. If that rule has a match, the code
+    fires at the first and all alive rows are disarmed.
+    """
+    rows = (candidates.join(matches.select("code", "e_start").distinct(), ["code", "e_start"], "left_semi")
+            .join(matches.withColumnRenamed("rule_rowkey", "rowkey"), ["code", "e_start", "rowkey"], "left"))
+    entry = F.struct("rowkey", F.greatest("status_since", "code_since").alias("since"), "first_match")
+    epochs = rows.groupBy("code", "e_start").agg(F.sort_array(F.collect_list(entry), asc=False).alias("rows"))
+    codes = epochs.groupBy("code").agg(F.sort_array(F.collect_list(F.struct("e_start", "rows"))).alias("epochs"))
+
+    def step(done, epoch):
+        alive = F.filter(epoch["rows"], lambda r: r["since"] > done["last"])
+        rule = F.get(alive, F.lit(0))
+        firing = F.struct(rule["first_match"].alias("fire_batch"), epoch["e_start"].alias("e_start"),
+                          rule["rowkey"].alias("rule_rowkey"), F.transform(alive, lambda r: r["rowkey"]).alias("disarmed"))
+        return F.when(rule["first_match"].isNull(), done).otherwise(
+            F.struct(rule["first_match"].alias("last"), F.concat(done["firings"], F.array(firing)).alias("firings")))
+
+    kind = "array<struct<fire_batch:bigint,e_start:bigint,rule_rowkey:string,disarmed:array<string>>>"
+    start = F.struct(F.lit(NO_FIRING).cast("bigint").alias("last"), F.array().cast(kind).alias("firings"))
+    firings = codes.select("code", F.explode(F.aggregate("epochs", start, step)["firings"]).alias("f"))
+    return firings.select("code", "f.fire_batch", "f.e_start", "f.rule_rowkey", F.explode("f.disarmed").alias("disarmed"))
+
+
+FIRING_SCHEMA = "code string, fire_batch bigint, e_start bigint, rule_rowkey string, disarmed string"
+
+
+def resolve_firings(candidates: DataFrame, matches: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Firing batches per code and the rows each firing disarms (``FIRING_SCHEMA``).
 
-    ``prior_fires`` (``code, fire_batch``) carries firings already made, e.g. by
-    earlier micro-batches of a stream; rows armed before them stay disarmed.
-    Only codes with at least one match can fire. A code whose matches all lie
-    in one epoch fires there or nowhere, so it is resolved with a grouped
-    maximum; only codes matching in several epochs reach the ordered per-code
-    walk, defined here as a closure so that Python workers need only pandas.
+    ``prior`` has firings already made, e.g. by earlier micro-batches of a
+    stream; rows disarmed by them stay so until their status is written again.
+
+    A row that an edit moved to another code may have been disarmed under its
+    old one. Such rows are taken out once that firing is known, and the codes
+    are folded again, until no more rows are found. Each pass settles one
+    more move, so there are as many passes as disarmed rows pass on in a chain.
     """
-    no_firing = NO_FIRING
-
-    def resolve_code(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Walk one code's epochs in order, tracking its last firing batch."""
-        pdf = pdf.sort_values(["e_start", "rowkey"], kind="stable")
-        prior = pdf["prior_fire"].iloc[0]
-        last_fire = no_firing if pd.isna(prior) else int(prior)
-        code = pdf["code"].iloc[0]
-        starts = pdf["e_start"].to_numpy()
-        keys = pdf["rowkey"].to_numpy()
-        since = pdf["armed_since"].to_numpy()
-        first = pdf["first_match"].to_numpy(dtype="float64")
-        out = []
-        i, n = 0, len(pdf)
-        while i < n:
-            j = i
-            while j < n and starts[j] == starts[i]:
-                j += 1
-            alive = [k for k in range(i, j) if since[k] > last_fire]
-            if alive:
-                index_row = alive[-1]
-                if first[index_row] == first[index_row]:
-                    fire = int(first[index_row])
-                    out.extend((code, fire, int(starts[i]), keys[index_row], keys[k]) for k in alive)
-                    last_fire = fire
-            i = j
-        return pd.DataFrame(out, columns=["code", "fire_batch", "e_start", "rule_rowkey", "disarmed"])
-
-    # Epochs with at least one match, per code. A code matching in one epoch only
-    # can fire only there, so its firing is resolved declaratively; the ordered
-    # walk gets only codes whose matches span several epochs.
-    spans = matches.groupBy("code").agg(F.min("e_start").alias("hit_epoch"),
-                                        F.countDistinct("e_start").alias("hit_epochs"))
-    table = (candidates.select("code", "e_start", "rowkey", "armed_since").join(spans, "code")
-             .join(matches.withColumnRenamed("rule_rowkey", "rowkey"), ["code", "e_start", "rowkey"], "left"))
-    if prior_fires is not None:
-        prior = prior_fires.groupBy("code").agg(F.max("fire_batch").alias("prior_fire"))
-        table = table.join(prior, "code", "left")
-    else:
-        table = table.withColumn("prior_fire", F.lit(None).cast("bigint"))
-
-    alive = table.where((F.col("hit_epochs") == 1) & (F.col("e_start") == F.col("hit_epoch"))
-                        & (F.col("armed_since") > F.coalesce(F.col("prior_fire"), F.lit(no_firing))))
-    index = alive.groupBy("code", "e_start").agg(F.max(F.struct("rowkey", "first_match")).alias("idx"))
-    fires = index.where(F.col("idx.first_match").isNotNull()).select(
-        "code", "e_start", F.col("idx.first_match").alias("fire_batch"), F.col("idx.rowkey").alias("rule_rowkey"))
-    single = fires.join(alive.select("code", "e_start", F.col("rowkey").alias("disarmed")), ["code", "e_start"]).select(
-        "code", "fire_batch", "e_start", "rule_rowkey", "disarmed")
-    walked = (table.where(F.col("hit_epochs") > 1).drop("hit_epoch", "hit_epochs")
-              .groupBy("code").applyInPandas(resolve_code, FIRING_SCHEMA))
-    return single.unionByName(walked)
+    if prior is not None:
+        held = prior.groupBy(F.col("disarmed").alias("rowkey")).agg(F.max("fire_batch").alias("held"))
+        candidates = candidates.join(held, "rowkey", "left").where(
+            F.col("held").isNull() | (F.col("status_since") > F.col("held"))).drop("held")
+    moved = candidates.where("code_since > status_since").select("code", "e_start", "rowkey", "status_since", "code_since")
+    if moved.isEmpty():
+        return _fold_epochs(candidates, matches)
+    matches, armed, known = materialize(matches), candidates, None
+    while True:
+        firings = materialize(_fold_epochs(armed, matches))
+        spent = moved.join(firings.select(F.col("disarmed").alias("rowkey"), "fire_batch"), "rowkey").where(
+            "status_since <= fire_batch and fire_batch < code_since").select("code", "e_start", "rowkey").distinct()
+        spent = materialize(spent)
+        found = spent.agg(F.count("*"), F.sum(F.xxhash64(*spent.columns).cast("decimal(38,0)"))).first()
+        if found == known or (known is None and not found[0]):
+            return firings
+        armed, known = candidates.join(spent, ["code", "e_start", "rowkey"], "left_anti"), found
 
 
 def fired_alerts(pairs: DataFrame, firings: DataFrame) -> DataFrame:
     """The ticks that fire: the match pairs of each firing batch against that batch's indexed rule."""
-    fires = firings.select("code", "e_start", "rule_rowkey", F.col("fire_batch").alias("batch_id")).distinct()
-    return pairs.join(fires, ["code", "e_start", "rule_rowkey", "batch_id"], "left_semi").select(*MATCH_COLUMNS)
+    fires = firings.select("code", "rule_rowkey", F.col("fire_batch").alias("batch_id")).distinct()
+    return pairs.join(fires, ["code", "rule_rowkey", "batch_id"], "left_semi").select(*MATCH_COLUMNS)
+
+
+def last_firings(firings: DataFrame) -> DataFrame:
+    """Of all firings, each code's last disarm of each row: what later batches need to know."""
+    rest = ["fire_batch", "e_start", "rule_rowkey"]
+    return firings.groupBy("code", "disarmed").agg(F.max(F.struct(*rest)).alias("f")).select(
+        "code", *[f"f.{c}" for c in rest], "disarmed")
 
 
 def disarm_order(fire_batch):
@@ -233,27 +258,51 @@ def rules_with_disarms(rules: DataFrame, edits: DataFrame, firings: DataFrame) -
 class Replay:
     """One replay of the alert loop over decoded ticks, rules and edits.
 
-    Attributes are lazy DataFrames: ``candidates``, ``pairs``, ``firings`` and
-    ``fired``. The rule-side tables (row versions and armed candidates) are
-    small and feed several branches of the plan, and the match pairs (bounded
-    by the matching ticks, not all ticks) feed both the firing search and the
-    fired rows, so all three are persisted for the life of the replay and the
-    ticks are decoded once; ``release`` drops them.
+    ``candidates``, ``pairs``, ``firings`` and ``fired`` are DataFrames. The
+    rule-side tables (row versions and armed candidates) are small and feed
+    several branches of the plan, and the match pairs (bounded by the matching
+    ticks, not all ticks) feed both the firing search and the fired rows, so all
+    three are persisted for the life of the replay and the ticks are decoded
+    once; ``release`` drops them.
+
+    ``prior`` has the firings of earlier runs (``last_firings``), when the ticks
+    come in parts. Parts may be cut anywhere: further ticks of the batch in which a code last
+    fired are tested against the rule that fired. Ticks of batches before
+    that one come too late and fire nothing.
     """
 
     def __init__(self, ticks: DataFrame, rules: DataFrame, edits: DataFrame,
-                 prior_fires: DataFrame | None = None, candidates: DataFrame | None = None):
+                 prior: DataFrame | None = None, candidates: DataFrame | None = None):
         self.ticks = timed_ticks(ticks)
         self.rules = rules
         self.edits = edits
+        self.prior = prior
         self._own_candidates = candidates is None
         if candidates is None:
             self.versions = rule_versions(rules, edits).persist()
             candidates = armed_candidates(self.versions).persist()
         self.candidates = candidates
         self.pairs = match_pairs(self.ticks, self.candidates).persist()
-        self.firings = resolve_firings(self.candidates, first_matches(self.pairs), prior_fires)
-        self.fired = fired_alerts(self.pairs, self.firings)
+
+    @cached_property
+    def firings(self) -> DataFrame:
+        """The firings that these ticks add (``FIRING_SCHEMA``)."""
+        if self.prior is None:
+            return resolve_firings(self.candidates, first_matches(self.pairs))
+        last = self.prior.groupBy("code").agg(F.max("fire_batch").alias("last"))
+        later = self.pairs.join(last, "code", "left").where(F.col("last").isNull() | (F.col("batch_id") > F.col("last")))
+        return resolve_firings(self.candidates, first_matches(later), self.prior)
+
+    @property
+    def fired(self) -> DataFrame:
+        return self.fired_by(self.firings)
+
+    def fired_by(self, firings: DataFrame) -> DataFrame:
+        """The ticks that fire in ``firings`` or belong to the batch in which their code last fired before."""
+        if self.prior is not None:
+            last = self.prior.groupBy("code").agg(F.max("fire_batch").alias("fire_batch"))
+            firings = firings.unionByName(self.prior.join(last, ["code", "fire_batch"], "left_semi"))
+        return fired_alerts(self.pairs, firings)
 
     def rules_after(self) -> DataFrame:
         return rules_with_disarms(self.rules, self.edits, self.firings)
@@ -302,18 +351,13 @@ class RuleTimeline:
         return self._candidates
 
 
-def rule_refresh(ticks: DataFrame, rules: DataFrame, edits: DataFrame) -> DataFrame:
-    """The indexed rule each batch uses when rules and edits are re-read at its start.
+def rule_refresh(ticks: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The indexed rule each batch uses, from the armed rows over time (``armed_candidates``).
 
     Disarms are not applied. One row per (batch_id, code) with a tick of the
     code in the batch and an indexed rule: ``batch_id, code, rule_rowkey`` and thresholds.
     """
-    cands = armed_candidates(rule_versions(rules, edits))
     best = F.max(F.struct("rowkey", *THRESHOLDS)).alias("best")
-    index = cands.groupBy("code", "e_start", "e_end").agg(best)
-    batches = timed_ticks(ticks).select("code", "batch_id").distinct()
-    index = index.withColumnRenamed("code", "i_code")
-    joined = batches.join(index, (F.col("code") == F.col("i_code"))
-                          & _in_epoch(F.col("batch_id"), F.col("e_start"), F.col("e_end")))
-    return joined.select("batch_id", "code", F.col("best.rowkey").alias("rule_rowkey"),
-                         *[F.col("best." + t).alias(t) for t in THRESHOLDS])
+    index = candidates.groupBy("code", "e_start", "e_end").agg(best)
+    return in_force(timed_ticks(ticks), index).select(
+        "batch_id", "code", F.col("best.rowkey").alias("rule_rowkey"), *[F.col("best." + t).alias(t) for t in THRESHOLDS])

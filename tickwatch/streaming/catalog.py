@@ -24,11 +24,13 @@ def _messages_path(data_dir: str) -> str:
     return table_path(data_dir, MESSAGES)
 
 
-def _run(spark: SparkSession, name: str, handler_factory, stream: DataFrame | None = None, data_dir: str = "",
-         max_files_per_trigger: int | None = None, prepare=J.classified) -> str:
+#: Files that one micro-batch reads, so that a backlog is worked off in bounded steps.
+FILES_PER_TRIGGER = 64
+
+
+def _run(spark: SparkSession, name: str, handler_factory, data_dir: str, topics=None, prepare=J.classified) -> str:
     root = new_work_dir(spark, name)
-    if stream is None:
-        stream = prepare(tick_stream(spark, _messages_path(data_dir), max_files_per_trigger=max_files_per_trigger))
+    stream = prepare(tick_stream(spark, _messages_path(data_dir), topics, max_files_per_trigger=FILES_PER_TRIGGER))
     J.run(J.start(stream, handler_factory(root), os.path.join(root, "_checkpoint"), J.AVAILABLE_NOW, None))
     return root
 
@@ -51,50 +53,57 @@ def stream_union(spark, data_dir, topics=None):
     return spark.read.parquet(os.path.join(root, "records"))
 
 
-def stream_ingest(spark, data_dir):
+def stream_ingest(spark, data_dir, topics=None):
     """Decoded ticks written by the streaming ingest job (rejects quarantined), read back."""
-    root = _run(spark, "ingest", J.ingest_handler, data_dir=data_dir)
+    root = _run(spark, "ingest", J.ingest_handler, data_dir=data_dir, topics=topics)
     return J.read_ticks(spark, root)
 
 
-def trade_store_ingest(spark, data_dir):
+def trade_store_ingest(spark, data_dir, topics=None):
     """The trades table kept by the streaming trade-store job, read through the keyed merge."""
-    root = _run(spark, "trade_store", J.trade_store_handler, data_dir=data_dir)
+    root = _run(spark, "trade_store", J.trade_store_handler, data_dir=data_dir, topics=topics)
     return J.read_trades(spark, root)
 
 
-def arrival_log_ingest(spark, data_dir):
+def arrival_log_ingest(spark, data_dir, topics=None):
     """The arrivals table kept by the streaming arrival job (payloads split on spaces)."""
-    root = _run(spark, "arrival_log", J.arrival_handler, data_dir=data_dir, prepare=J.classified_tokens)
-    return J.read_arrivals(spark, root)
+    root = _run(spark, "arrival_log", J.arrival_handler, data_dir=data_dir, topics=topics, prepare=J.classified_tokens)
+    return J.read_arrivals(spark, root).drop("test")
 
 
-def arrival_marker_ingest(spark, data_dir):
+def arrival_marker_ingest(spark, data_dir, topics=None):
     """Arrival markers kept by the streaming marker job (payloads split on spaces)."""
-    root = _run(spark, "arrival_markers", lambda r: J.arrival_handler(r, markers_only=True), data_dir=data_dir,
+    root = _run(spark, "arrival_markers", lambda r: J.arrival_handler(r, markers_only=True), data_dir=data_dir, topics=topics,
                 prepare=J.classified_tokens)
     return J.read_markers(spark, root)
 
 
 def run_alert_loop(spark: SparkSession, data_dir: str, store_trades: bool = True, name: str = "alerts",
-                   max_files_per_trigger: int | None = None) -> str:
+                   max_files_per_trigger: int = FILES_PER_TRIGGER, topics=None) -> str:
     """Run the alert loop over all available ticks; returns the job's table folder."""
     root = new_work_dir(spark, name)
     J.init_alert_tables(spark, root)
     handler = J.alert_handler(spark, root, table_path(data_dir, RULES), table_path(data_dir, EDITS), store_trades)
-    stream = J.classified(tick_stream(spark, _messages_path(data_dir), max_files_per_trigger=max_files_per_trigger))
+    stream = J.classified(tick_stream(spark, _messages_path(data_dir), topics, max_files_per_trigger=max_files_per_trigger))
     J.run(J.start(stream, handler, os.path.join(root, "_checkpoint"), J.AVAILABLE_NOW))
     return root
 
 
-def stream_alerts_fired(spark, data_dir):
+def stream_alerts_fired(spark, data_dir, topics=None):
     """Every alert fired by the streaming alert loop."""
-    return J.read_fired(spark, run_alert_loop(spark, data_dir, store_trades=False, name="stream_alerts"))
+    return J.read_fired(spark, run_alert_loop(spark, data_dir, store_trades=False, name="stream_alerts", topics=topics))
 
 
-def alert_and_store(spark, data_dir):
+def alert_and_store(spark, data_dir, topics=None):
     """The alerts table (rowkey, code) kept by the streaming alert-and-store job."""
-    return J.read_alerts(spark, run_alert_loop(spark, data_dir, store_trades=True, name="alert_and_store"))
+    return J.read_alerts(spark, run_alert_loop(spark, data_dir, store_trades=True, name="alert_and_store", topics=topics))
+
+
+def stream_rule_refresh(spark, data_dir, topics=None):
+    """The indexed rule each batch uses when rules and edits are re-read at its start."""
+    root = _run(spark, "rule_refresh", lambda r: J.rule_refresh_handler(
+        spark, r, table_path(data_dir, RULES), table_path(data_dir, EDITS)), data_dir=data_dir, topics=topics)
+    return J.read_rules_used(spark, root)
 
 
 def stream_fanout(spark, data_dir):

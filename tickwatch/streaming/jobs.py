@@ -28,7 +28,7 @@ from tickwatch.operators import decode as D
 from tickwatch.operators import stores as S
 from tickwatch.operators.alerts import alert_lines, alert_results
 from tickwatch.operators.merge import keyed_merge
-from tickwatch.plans.replay import FIRING_SCHEMA, Replay, RuleTimeline, fired_alerts, rules_with_disarms
+from tickwatch.plans.replay import FIRING_SCHEMA, Replay, RuleTimeline, last_firings, rule_refresh, rules_with_disarms
 from tickwatch.schemas import RECORD_ID, TICK_COLUMNS, TICK_VALUES
 
 AVAILABLE_NOW = "available_now"
@@ -143,12 +143,15 @@ def arrival_handler(root: str, markers_only: bool = False):
         try:
             good = tokens.where(F.col("reason").isNull())
             key = S.arrival_key_column()
+            order = S.record_order(True)
             if markers_only:
-                write_epoch(good.select(key.alias("rowkey")).distinct().withColumn("test", F.lit("1")),
-                            table(root, "markers"), epoch)
+                nothing = [F.lit(None).cast(good.schema[c].dataType).alias(c) for c in TICK_VALUES]
+                changes = good.groupBy(key.alias("rowkey")).agg(F.max(order).alias("write_order")).select(
+                    "rowkey", *nothing, F.lit("1").alias("test"), "write_order")
             else:
-                write_epoch(good.select(key.alias("rowkey"), *TICK_VALUES, S.record_order(True).alias("write_order")),
-                            table(root, "arrival_changes"), epoch)
+                changes = good.select(key.alias("rowkey"), *TICK_VALUES, F.lit(None).cast("string").alias("test"),
+                                      order.alias("write_order"))
+            write_epoch(changes, table(root, "arrival_changes"), epoch)
             write_epoch(tokens.where(F.col("reason").isNotNull()).select(*RECORD_ID, "pos", "value", "reason")
                         .distinct(), table(root, "rejects"), epoch)
         finally:
@@ -162,12 +165,14 @@ def classified_tokens(stream: DataFrame) -> DataFrame:
 
 
 def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The arrivals table: one row per arrival key with the latest values and, if one was written, the marker ``test``."""
     writes = spark.read.parquet(table(root, "arrival_changes"))
-    return keyed_merge(writes, ["rowkey"], TICK_VALUES, F.col("write_order")).select(*S.STORE_COLUMNS)
+    return keyed_merge(writes, ["rowkey"], [*TICK_VALUES, "test"], F.col("write_order")).select(*S.STORE_COLUMNS, "test")
 
 
 def read_markers(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(table(root, "markers")).select("rowkey", "test").distinct()
+    """The marked keys of the arrivals table."""
+    return read_arrivals(spark, root).where(F.col("test").isNotNull()).select("rowkey", "test")
 
 
 # Alert loop ----------------------------------------------------------------
@@ -198,10 +203,9 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
             firings = replay.firings if not replay.pairs.isEmpty() else spark.createDataFrame([], FIRING_SCHEMA)
             write_epoch(firings, table(root, "firings"), epoch)
             firings = spark.read.parquet(os.path.join(table(root, "firings"), f"{EPOCH}={epoch}"))
-            state = (prior.unionByName(firings.select("code", "fire_batch"))
-                     .groupBy("code").agg(F.max("fire_batch").alias("fire_batch")))
+            state = last_firings(prior.unionByName(firings.select(prior.columns)))
             pending.append(pool.submit(write_epoch, state, table(root, "fire_state"), epoch))
-            write_epoch(fired_alerts(replay.pairs, firings), table(root, "fired"), epoch)
+            write_epoch(replay.fired_by(firings.select(prior.columns)), table(root, "fired"), epoch)
             fired = spark.read.parquet(os.path.join(table(root, "fired"), f"{EPOCH}={epoch}"))
             pending.append(pool.submit(write_epoch, alert_results(fired), table(root, "alerts"), epoch))
             alert_lines(fired).select("line").write.mode("overwrite").option("lineSep", "\n").text(
@@ -229,31 +233,45 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
     return handle
 
 
+def rule_refresh_handler(spark: SparkSession, root: str, rules_path: str, edits_path: str):
+    """Write which rule each code of a micro-batch of classified records uses, re-reading rules and edits first."""
+    timeline = RuleTimeline(spark, rules_path, edits_path)
+
+    def handle(records: DataFrame, epoch: int) -> None:
+        ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+        write_epoch(rule_refresh(ticks, timeline.candidates()), table(root, "rules_used"), epoch)
+    return handle
+
+
+def read_rules_used(spark: SparkSession, root: str) -> DataFrame:
+    """One row per batch and code; of a batch that came in parts, the rule that its last part used."""
+    used = spark.read.parquet(table(root, "rules_used"))
+    rest = [c for c in used.columns if c not in ("batch_id", "code", EPOCH)]
+    return used.groupBy("batch_id", "code").agg(F.max_by(F.struct(*rest), EPOCH).alias("r")).select("batch_id", "code", "r.*")
+
+
 def classified(stream: DataFrame) -> DataFrame:
     """Decode a record stream inside the streaming plan: built once, run per micro-batch."""
     return D.classify_records(stream)
 
 
-FIRE_STATE_SCHEMA = "code string, fire_batch bigint"
-
-
 def init_alert_tables(spark: SparkSession, root: str) -> None:
     init_table(spark, table(root, "firings"), FIRING_SCHEMA)
-    init_table(spark, table(root, "fire_state"), FIRE_STATE_SCHEMA)
+    init_table(spark, table(root, "fire_state"), FIRING_SCHEMA)
 
 
 def read_fire_state(spark: SparkSession, root: str, epoch: int) -> DataFrame:
-    """Last firing batch per code after micro-batch ``epoch``.
+    """The last disarm of each rule row per code after micro-batch ``epoch``.
 
     Each micro-batch writes this small table from the previous one and its
-    own firings, so a batch reads one table sized by the codes that ever fired
+    own firings, so a batch reads one table sized by the rule rows that ever fired
     rather than the whole firing history. Micro-batch ids are consecutive, and
     a query whose checkpoint starts over begins again from the empty state.
     """
     path = os.path.join(table(root, "fire_state"), f"{EPOCH}={epoch}")
     if epoch < 0:
         path = os.path.join(table(root, "fire_state"), f"{EPOCH}=-1")
-    return spark.read.parquet(path).select("code", "fire_batch")
+    return spark.read.schema(FIRING_SCHEMA).parquet(path)
 
 
 def read_fired(spark: SparkSession, root: str) -> DataFrame:
