@@ -3,7 +3,8 @@
 A passage is a line, or a paragraph between blank lines. Passage and template
 are reduced to lower-case words and compared by the Dice coefficient of
 their sets of word pairs. A coefficient of at least ``t`` needs sizes within a
-factor of ``(2 - t) / t``, so most passages are left out by their length alone.
+factor of ``(2 - t) / t``, and leaves few of the template's pairs unmatched. So a text
+without any of the template's telling words is left out before it is split.
 Everything is joins and aggregations.
 
 Defined cases: null and empty texts have no notices; a passage of one word has
@@ -14,6 +15,8 @@ name is given.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +73,20 @@ def word_pairs(column: str) -> Column:
         lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(templates: list[list[str]], similarity: float) -> list[str]:
+    """Words of which every text that is similar to one of the templates has at least one.
+
+    ``templates`` are lists of word pairs. A similar text has at least the share ``t / (2 - t)`` of a
+    template's pairs, so it can't miss all of any larger rest. That rest is taken
+    from the pairs with the longest words, which are the rarest as a rule.
+    """
+    found = set()
+    for pairs in templates:
+        longest = sorted((max(pair.split(" "), key=lambda w: (len(w), w)) for pair in pairs), key=lambda w: (-len(w), w))
+        found.update(longest[:len(pairs) - math.ceil(len(pairs) * similarity / (2 - similarity) - 1e-9) + 1])
+    return sorted(found)
+
+
 def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Passages that match a template: ``doc_id, passage, licence, similarity``.
 
@@ -83,10 +100,18 @@ def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float =
     longest, shortest, total = templates.agg(F.max(size), F.min(size), F.coalesce(F.sum(size), F.lit(0))).first()
     if total > TEMPLATE_WORDS:
         raise ValueError(f"the templates have over {TEMPLATE_WORDS} words; compare them in parts")
+    pairs = templates.select(words(F.col("text")).alias("w")).select(word_pairs("w").alias("pairs"))
+    telling = F.array(*map(F.lit, telling_words([r.pairs for r in pairs.where("size(pairs) > 0").collect()], similarity))).cast("array<string>")
+
+    def may_match(text: str) -> Column:
+        # The outer lambda lower-cases the text once, not once for each word.
+        return F.exists(F.array(F.lower(text)), lambda lower: F.exists(telling, lambda w: F.contains(lower, w)))
+
     paragraphs, lines = F.split("text", r"\n[ \t\r]*\n"), F.split("text", "\n")
     # Pairs may repeat in a passage, so only the lower bound on distinct pairs holds for its number of words.
-    passages = docs.select("doc_id", F.explode(F.array_union(lines, paragraphs)).alias("passage")).where(
-        F.length("passage") > 2 * ((shortest or 0) - 1) / ratio).withColumn("w", words(F.col("passage")))
+    passages = docs.where(may_match("text")).select("doc_id", F.explode(F.array_union(lines, paragraphs)).alias("passage")).where(
+        F.length("passage") > 2 * ((shortest or 0) - 1) / ratio).where(
+        may_match("passage")).withColumn("w", words(F.col("passage")))
     passages = passages.select("doc_id", "passage", word_pairs("w").alias("pairs")).where(
         F.size("pairs").between(((shortest or 0) - 1) / ratio - 1, ((longest or 0) - 1) * ratio + 1))
     found = passages.select("doc_id", "passage", F.size("pairs").alias("own"), F.explode("pairs").alias("pair")).join(
