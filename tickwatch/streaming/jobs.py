@@ -199,7 +199,7 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
         pending = []
         try:
             # Most batches of a live feed match nothing: then the firing search
-            # (a shuffle and a Python stage) is skipped and no firing is written.
+            # is skipped and no firing is written.
             firings = replay.firings if not replay.pairs.isEmpty() else spark.createDataFrame([], FIRING_SCHEMA)
             write_epoch(firings, table(root, "firings"), epoch)
             firings = spark.read.parquet(os.path.join(table(root, "firings"), f"{EPOCH}={epoch}"))
