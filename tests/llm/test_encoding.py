@@ -96,6 +96,14 @@ def test_exchange_between_groups(spark):
     assert pack(pieces.limit(0)).count() == 0
 
 
+def test_lengths_that_always_leave_a_gap(spark):
+    sizes = [700] * 300 + [1500] * 600
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(sizes)], "doc_id long, piece int, length long")
+    rows = pack(pieces, group_rows=100).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(900))
+    assert check_packing(rows, packing.SEQUENCE) <= 751
+
+
 def test_lower_bound():
     rng = np.random.default_rng(2)
     assert least_sequences(np.array([60] * 7), 100) == 7

@@ -3,9 +3,9 @@
 A document is a run of token ids; only one longer than a sequence is cut.
 Groups of pieces are packed by best-fit decreasing. A lower bound from
 dual-feasible functions certifies each group's number of sequences. Groups
-that miss the bound give up every sequence with a gap, certified groups give
-up their emptiest one, and what was given up is dealt to new groups and packed
-again, until one group is left.
+that miss the bound give up their sequences with a gap, but never more than the
+emptier half of all; certified groups give up their emptiest one. What was given
+up is dealt to new groups and packed again, until one group is left.
 
 Defined cases: a null text is an empty text, whose only token is the end
 token; repeated rows are packed once each; an empty table gives an empty
@@ -106,7 +106,8 @@ def _placer(round_no: int, last: bool, capacity: int):
         elif len(gap) == least_sequences(lengths, capacity):
             settled = np.arange(len(gap)) != np.argmax(gap)
         else:
-            settled = gap == 0
+            # Some lengths leave a gap in every sequence, so the fuller half stays in any case.
+            settled = gap <= np.sort(gap)[(len(gap) - 1) // 2]
         number = (round_no << 56) + (table.column("_group")[0].as_py() << 28) + sequence
         return table.drop_columns(["_group"]).append_column("sequence_id", pa.array(number)).append_column(
             "offset", pa.array(offset)).append_column("_settled", pa.array(settled[sequence]))
