@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all documents that the stage
 before it kept, and returns documents with the same columns; the last
-returns the packed pieces. ``sf_dir`` holds the tables that a stage needs besides.
+returns the packed pieces with their token ids. ``sf_dir`` holds the tables that a stage needs besides.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwatch.llm import contamination, near_duplicates, packing, repeated_passages
 from tickwatch.llm.encoding import read_definition
@@ -39,9 +40,15 @@ def benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of what is left into sequences of 2,048."""
+    """Pack the token ids of what is left into sequences of 2,048.
+
+    A sequence is the ``ids`` of all rows with its ``sequence_id``, in the order of ``offset``.
+    """
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack(saved(packing.document_pieces(docs, definition, 0).drop("ids"), "pieces"))
+    pieces = saved(packing.document_pieces(docs, definition, 0).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Packing needs lengths only; the ids would fill the memory of the tasks that pack.
+    places = packing.pack(pieces.drop("ids")).select("row", "sequence_id", "offset")
+    return pieces.join(places, "row").drop("row")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickwatch.llm import encoding, packing, sequence_files
 from tickwatch.llm.packing import best_fit, document_pieces, least_sequences, pack
 
@@ -85,6 +86,20 @@ def test_documents_are_packed_whole(spark, texts):
     assert n <= least_sequences(np.array([r["length"] for r in rows]), 128) + 1
 
 
+def test_pipeline_returns_whole_sequences(spark, texts):
+    docs = table(spark, texts)
+    rows = corpus_pipeline.sequences(spark, docs.unionAll(docs.limit(7)), "").collect()
+    sequences, found = {}, {}
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        sequences[r["sequence_id"]] = sequences.get(r["sequence_id"], b"") + r["ids"]
+    for r in sorted(rows, key=lambda r: r["start"]):
+        part = sequences[r["sequence_id"]][4 * r["offset"]:4 * (r["offset"] + r["length"])]
+        found.setdefault(r["doc_id"], []).append(np.frombuffer(part, "<u4").tolist())
+    assert max(map(len, sequences.values())) <= 4 * packing.SEQUENCE
+    for i, ids in enumerate(whole(FILES[1], texts, 0)):
+        assert sum(found[i], []) == (ids * 2 if i < 7 else ids)
+
+
 def test_exchange_between_groups(spark):
     rng = random.Random(3)
     sizes = [rng.randint(1, 100) for _ in range(3000)]
