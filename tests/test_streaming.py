@@ -10,8 +10,9 @@ from tickwatch.operators import stores as S
 from tickwatch.plans import catalog as C
 from tickwatch.plans.replay import Replay
 from tickwatch.sources.stream import tick_stream
-from tickwatch.sources.tables import EDITS, RULES, table_path
+from tickwatch.sources.tables import EDITS, MESSAGES, RULES, table_path
 from tickwatch.streaming import jobs as J
+from tickwatch.streaming.catalog import run_alert_loop
 
 MATCH = ["topic", "partition", "offset", "rowkey", "code", "close", "reason", "batch_id"]
 RULE_COLS = ["rowkey", "code", "status", "price_high", "price_low", "rise_limit", "fall_limit", "turnover_limit"]
@@ -84,6 +85,15 @@ def test_stream_alert_loop_equals_batch_replay(spark, odd, tmp_dir, fail_after):
                 ["rowkey", "code"])
 
 
+def test_backlog_in_any_order_equals_batch_replay(spark, sf001, tmp_dir):
+    C.messages(spark, sf001).repartition(70).write.parquet(table_path(tmp_dir, MESSAGES))
+    C.rules(spark, sf001).write.parquet(table_path(tmp_dir, RULES))
+    C.edits(spark, sf001).write.parquet(table_path(tmp_dir, EDITS))
+    root = run_alert_loop(spark, tmp_dir)
+    assert spark.read.parquet(os.path.join(root, "fired")).select(J.EPOCH).distinct().count() > 1
+    assert_same(J.read_fired(spark, root), C.alert_replay(spark, sf001).toPandas(), MATCH)
+
+
 def test_ingest_restart_loses_and_repeats_nothing(spark, odd, tmp_dir):
     feed = os.path.join(tmp_dir, "feed")
     land_files(spark, odd, feed)

@@ -9,11 +9,13 @@ handlers run unchanged on a processing-time trigger against a live feed.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.functions.keys import batch_id
 from tickwatch.session import new_work_dir
 from tickwatch.sources.stream import per_topic_union, tick_stream
 from tickwatch.sources.tables import EDITS, MESSAGES, RULES, table_path
@@ -78,14 +80,37 @@ def arrival_marker_ingest(spark, data_dir, topics=None):
     return J.read_markers(spark, root)
 
 
+#: Tasks that write the records of one micro-batch of a backlog.
+STEP_TASKS = 8
+
+
+def _backlog_steps(spark: SparkSession, path: str, root: str, max_files: int) -> list[str]:
+    """Folders (or one file) with all records, to be streamed one after the other in batch order.
+
+    Files may hold any batches in any order, and a tick that comes after a later firing of its code is lost. So a
+    backlog for more than one micro-batch is first dealt into folders by range of ``batch_id``.
+    """
+    records = spark.read.parquet(path)
+    steps = math.ceil(len(records.inputFiles()) / max_files)
+    if steps <= 1:
+        return [path]
+    backlog = os.path.join(root, "backlog")
+    records.repartitionByRange(steps * STEP_TASKS, batch_id(F.col("timestamp"))).withColumn(
+        "step", F.floor(F.spark_partition_id() / STEP_TASKS)).write.partitionBy("step").parquet(backlog)
+    found = spark.read.parquet(backlog).select("step").distinct().collect()
+    return [os.path.join(backlog, f"step={k}") for k in sorted(r["step"] for r in found)]
+
+
 def run_alert_loop(spark: SparkSession, data_dir: str, store_trades: bool = True, name: str = "alerts",
                    max_files_per_trigger: int = FILES_PER_TRIGGER, topics=None) -> str:
-    """Run the alert loop over all available ticks; returns the job's table folder."""
+    """Run the alert loop over all available ticks in batch order; returns the job's table folder."""
     root = new_work_dir(spark, name)
     J.init_alert_tables(spark, root)
     handler = J.alert_handler(spark, root, table_path(data_dir, RULES), table_path(data_dir, EDITS), store_trades)
-    stream = J.classified(tick_stream(spark, _messages_path(data_dir), topics, max_files_per_trigger=max_files_per_trigger))
-    J.run(J.start(stream, handler, os.path.join(root, "_checkpoint"), J.AVAILABLE_NOW))
+    for epoch, path in enumerate(_backlog_steps(spark, _messages_path(data_dir), root, max_files_per_trigger)):
+        # Without a limit on files, each folder is one micro-batch.
+        J.run(J.start(J.classified(tick_stream(spark, path, topics)), lambda batch, _, epoch=epoch: handler(batch, epoch),
+                      os.path.join(root, "_checkpoint", str(epoch)), J.AVAILABLE_NOW))
     return root
 
 
