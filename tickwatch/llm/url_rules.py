@@ -39,15 +39,39 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, _part(url, 3)))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path without its ``.`` and ``..`` segments."""
+    parts = F.split(path, "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.concat(F.array_join(kept, "/"), F.when(F.element_at(parts, -1).isin(".", ".."), "/").otherwise(""))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The url that ``target`` means on the page ``base``: relative targets are completed from the page's url."""
+    origin = F.concat(F.lit("http://"), _part(base, 1))
+    path, query = F.regexp_extract(target, r"(?s)^([^?#]*)(.*)$", 1), F.regexp_extract(target, r"(?s)^([^?#]*)(.*)$", 2)
+    folder = F.concat(F.lit("/"), F.regexp_replace(_part(base, 2), r"(?s)^/|[^/]*$", ""))
+    return F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target).when(
+        target.startswith("//"), F.concat(F.lit("http:"), target)).when(
+        _part(base, 1) == "", F.lit(None)).when(
+        path == "", F.concat(origin, _part(base, 2), F.when(query.startswith("?"), query).otherwise(_part(base, 3)))).otherwise(
+        F.concat(origin, _without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), query))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Canonical links and immediate redirects that pages declare: ``a`` (the page) and ``b`` (its target), as addresses."""
     tags = F.regexp_extract_all("html", F.lit(r"(?is)<(?:link|meta)\s[^>]*>"), F.lit(0))
-    tag = pages.select("url", F.explode(tags).alias("tag"))
+    # A page may name another url than its own for its relative targets.
+    base = F.regexp_extract("html", r"(?is)<base\s(?:[^>]*\s)?href\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    tag = pages.select("url", resolved(base, F.col("url")).alias("base"), F.explode(tags).alias("tag"))
     canonical = F.when(F.col("tag").rlike(r"(?is)\srel\s*=\s*[\"']?canonical\b"),
                        F.regexp_extract("tag", r"(?is)\shref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     refresh = F.when(F.col("tag").rlike(r"(?is)\shttp-equiv\s*=\s*[\"']?refresh\b"),
                      F.regexp_extract("tag", r"(?is)url\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    return tag.select(address(F.col("url")).alias("a"), address(F.coalesce(canonical, refresh)).alias("b")).where(
+    target = resolved(F.coalesce(canonical, refresh), F.col("base"))
+    return tag.select(address(F.col("url")).alias("a"), address(target).alias("b")).where(
         "a is not null and b is not null")
 
 
@@ -71,11 +95,12 @@ def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """For every page: ``page_id, url, host, path, rule, verdict``.
 
-    ``redirects`` may add links seen while crawling, as urls in ``source`` and ``target``.
+    ``redirects`` may add links seen while crawling, as urls in ``source`` and ``target``; a target may be relative.
     """
     links = page_links(pages)
     if redirects is not None:
-        links = links.unionAll(redirects.select(address(F.col("source")), address(F.col("target"))))
+        links = links.unionAll(redirects.select(
+            address(F.col("source")), address(resolved(F.col("target"), F.col("source")))))
     alias = saved(components(links), "aliases")
     host, path = url_parts(F.concat(F.lit("://"), F.col("node")))
     named = alias.select("component", host.alias("host"), path.alias("path"))
