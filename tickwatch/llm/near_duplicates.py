@@ -10,7 +10,9 @@ similarity ``SIMILARITY`` or more are linked. Connected documents form a class.
 Exact copies are one text throughout. Within a band, documents are compared
 with a leader, not with each other. Documents that their leader doesn't match go on to the next
 leader, until each is linked or has led, so groups of any size take a
-comparison or a few for each member.
+comparison or a few for each member. One minus the similarity is a distance. So a document too far from
+a leader can't be similar to those that the leader matched, and only documents in between, which nothing has
+linked to them yet, are compared with them one by one. No link between documents of a band is lost.
 
 Defined cases: words are lower-cased (ASCII) and split at blanks; a text of one to four words is one
 shingle; null and wordless texts are like nothing, not even each other, and are classes of their own;
@@ -174,14 +176,17 @@ def vectors(docs: DataFrame, weights) -> DataFrame:
         build, f"doc_id {dict(docs.dtypes)['doc_id']}, shingles binary, weights binary")
 
 
-def similar_pairs(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """Those of the pairs ``a, b`` that are similar enough, by the weights of all their shingles.
+def weighted_limit(least: float) -> float:
+    """The similarity limit for weighted shingles.
 
     ``least`` is meant for shingles of equal weight. It is lowered by what weights can take off at most,
     so that two texts sharing that much always pass.
     """
-    least = COMMON * least / (COMMON * least + 1 - least)
+    return COMMON * least / (COMMON * least + 1 - least)
+
 
+def similar_pairs(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs ``a, b`` with a ``similarity`` of ``least`` or more, by the weights of all their shingles."""
     def side(name: str) -> DataFrame:
         return vectors.toDF(name, f"{name}_shingles", f"{name}_weights")
 
@@ -190,15 +195,17 @@ def similar_pairs(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFra
             same, columns = [], [batch.column(f"{x}_{y}") for x in "ab" for y in ("shingles", "weights")]
             for row in zip(*columns):
                 s, t, u, v = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, ("u8", "f4", "u8", "f4")))
-                same.append(similarity((s, t), (u, v)) >= least)
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+                same.append(similarity((s, t), (u, v)))
+            yield batch.select(["a", "b"]).append_column("similarity", pa.array(same, pa.float64())).filter(
+                pa.array(np.array(same) >= least, pa.bool_()))
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *[f"{x}_{y}" for x in "ab" for y in ("shingles", "weights")])
-    return joined.mapInArrow(compare, pairs.schema)
+    kind = dict(pairs.dtypes)["a"]
+    return joined.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
 def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame:
-    """Links ``a, b`` between similar documents, found band by band.
+    """Links ``a, b`` that join similar documents, found band by band.
 
     ``texts`` has ``doc_id`` and ``bands``, one row for each distinct text. In every round the
     documents that share a band meet its leaders: one at first, then two, four and so on.
@@ -213,19 +220,42 @@ def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame
     company = members.join(size, "band").groupBy("doc_id").agg(F.sum("size").alias("company"))
     members = saved(members.join(company, "doc_id"), "band-members")
     table = saved(vectors(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), weights).dropDuplicates(["doc_id"]), "vectors")
-    found, leaders = None, 1
+    limit = weighted_limit(least)
+    reach = 1 - limit + 1e-6  # the distance of linked documents at most, with room for rounding
+    met, leaders = None, 1
     while not members.isEmpty():
         leading = members.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("part")).agg(
             F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("a")).select("band", "a")
         meeting = members.select("band", F.col("doc_id").alias("b")).join(leading, "band")
         pairs = meeting.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = saved(similar_pairs(pairs, table, least), "links")
-        found = new if found is None else found.unionAll(new)
-        both = new.unionAll(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        settled = meeting.where("a = b").select("band", "b").unionAll(meeting.join(both, ["a", "b"], "left_semi").select("band", "b"))
+        near = saved(similar_pairs(pairs, table, limit - reach), "near-pairs")
+        both = near.unionAll(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
+        new = saved(meeting.join(both, ["a", "b"]).select("band", "a", "b", "similarity"), "met-leaders")
+        met = new if met is None else met.unionAll(new)
+        settled = meeting.where("a = b").select("band", "b").unionAll(new.where(F.col("similarity") >= limit).select("band", "b"))
         rest = members.join(settled.withColumnRenamed("b", "doc_id"), ["band", "doc_id"], "left_anti")
         members, leaders = saved(crowded(rest), "band-members"), 2 * leaders
-    return found if found is not None else members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+    if met is None:
+        return members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+    matched = met.where(F.col("similarity") >= limit)
+    joined = saved(components(matched.select("a", "b")), "joined")
+    return joined.toDF("a", "b").unionAll(missed_links(met.where(F.col("similarity") < limit), matched, joined, table, limit, reach))
+
+
+def missed_links(near: DataFrame, matched: DataFrame, joined: DataFrame, table: DataFrame, limit: float, reach: float) -> DataFrame:
+    """Links ``a, b`` between documents that a leader matched and others of the band that it nearly matched.
+
+    ``near`` and ``matched`` have ``band, a`` (the leader), ``b`` and ``similarity``; ``joined`` has the
+    ``component`` of every ``node`` that is linked already.
+    """
+    def component(name: str) -> DataFrame:
+        return joined.toDF(name, f"{name}_component")
+
+    apart = near.join(component("a"), "a").join(component("b"), "b", "left").where(
+        "b_component is null or a_component != b_component").select("band", "a", F.col("b").alias("other"), F.col("similarity").alias("s"))
+    pairs = matched.join(apart, ["band", "a"]).where(F.col("similarity") - F.col("s") <= reach).select(
+        F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct()
+    return saved(similar_pairs(pairs, table, limit), "links").select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
