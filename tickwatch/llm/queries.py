@@ -1,8 +1,8 @@
 """Each operator applied to whole tables, as functions of ``(spark, data_dir)``.
 
 The folder holds Parquet tables: ``documents`` (``doc_id, text, lang, source``),
-``benchmark`` (``item_id, text``), ``labels`` (``doc_id, quality, toxic``) and
-``pages`` (``page_id, url, html``). Tokenizer files are read from the folder
+``benchmark`` (``item_id, text``), ``labels`` (``doc_id, quality, toxic``),
+``pages`` (``page_id, url, html``) and ``embeddings`` (``vec_id, embedding, label``). Tokenizer files are read from the folder
 that ``TOKENIZER_DIR`` names.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm import (
-    contamination, licences, maxent_model, near_duplicates as near, packing, quality_votes, repeated_passages as repeats,
-    sequence_files, trusted_model, url_rules)
+    contamination, fill_in_middle, hard_negatives, licences, maxent_model, near_duplicates as near, nearest_vectors, packing,
+    quality_votes, repeated_passages as repeats, sequence_files, trusted_model, url_rules)
 from tickwatch.llm.encoding import read_definition
 from tickwatch.llm.tables import documents, saved
 from tickwatch.session import new_work_dir
@@ -106,3 +106,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return packing.pack(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of one vector in fifty."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors.nearest_vectors(vectors, F.col("id") % 50 == 0).withColumnRenamed("found_id", "vec_id")
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred; one label in seven is set wrong, as labels in use are noisy."""
+    label = F.when(F.col("vec_id") % 7 == 0, F.expr("(label + 1) % 10")).otherwise(F.col("label"))
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), label.alias("label"))
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def documents_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents cut for fill-in-the-middle training, with digests of the new texts and of the texts restored from them."""
+    cut = fill_in_middle.fill_in_middle(documents(spark, data_dir))
+    text = fill_in_middle.restored(F.col("text"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(text, 256).alias("restored_sha256"))
