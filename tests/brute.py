@@ -16,10 +16,9 @@ import pandas as pd
 
 Q8 = Decimal("0.00000001")
 LIMIT = Decimal("1e12")
-JSON_NUM = re.compile(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+WIRE_NUM = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 PLAIN_NUM = re.compile(r"-?[0-9]+(\.[0-9]+)?")
-PLAIN_INT = re.compile(r"-?[0-9]+")
-_decoder = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal)
+_decoder = json.JSONDecoder(parse_float=str, parse_int=str)  # digits stay as written
 
 
 def payload_text(b):
@@ -45,49 +44,32 @@ def _first_object(s):
 def _as_text(v):
     if v is None:
         return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, Decimal):
-        return str(v)
-    return json.dumps(v)
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+def _number(v):
+    """The exact number that a field's text states, or None."""
+    return Decimal(v) if isinstance(v, str) and WIRE_NUM.fullmatch(v) else None
 
 
 def _decimal(v):
     """(ok, value) for a decimal field."""
     if v is None:
         return True, None
-    if isinstance(v, bool) or isinstance(v, (dict, list)):
-        return False, None
-    if isinstance(v, Decimal):
-        d = v
-    elif isinstance(v, str):
-        if not JSON_NUM.fullmatch(v):
-            return False, None
-        d = Decimal(v)
-    else:
-        return False, None
-    if not d.is_finite():
+    d = _number(v)
+    if d is None or (d and d.adjusted() > 30):
         return False, None
     q = d.quantize(Q8, rounding=ROUND_HALF_UP)
-    if abs(q) >= LIMIT:
-        return False, None
-    return True, q
+    return (True, q) if abs(q) < LIMIT else (False, None)
 
 
 def _integer(v):
     if v is None:
         return True, None
-    if isinstance(v, Decimal):
-        if v.as_tuple().exponent != 0:
-            return False, None
-        n = int(v)
-    elif isinstance(v, str) and PLAIN_INT.fullmatch(v):
-        n = int(v)
-    else:
-        return False, None
-    if not (-(2 ** 63) <= n < 2 ** 63):
+    d = _number(v)
+    if d is None or (d and d.adjusted() > 30) or d != d.to_integral_value() or not -(2 ** 63) <= d < 2 ** 63:
         return False, None
-    return True, n
+    return True, int(d)
 
 
 def decode_text(s):

@@ -1,3 +1,5 @@
+import re
+
 import pandas as pd
 import pytest
 from decimal import Decimal
@@ -63,6 +65,29 @@ def test_first_object_only_and_exact_long_numbers(spark):
     assert out[3][1] == "720629"
 
 
+# Made-up ways to write numbers, quoted and bare.
+NUMBERS = ["+5", ".5", "5.", "-.5e1", "1e2", "5.0", "5.10", "1.25e1", "1.5e1", "1e-30", "100e-2", "105e-1", "0.0", "0e9", "-0",
+           "1e99999999999", "9223372036854775807", "9223372036854775808", "123456789012.000000005", "007", " 5", "5 ", "1e", ".", "+",
+           "1.2.3", "0x10", "1_0", "1" + "0" * 40, "0." + "0" * 60 + "1"]
+
+
+@pytest.mark.parametrize("field", ["close", "dealnowShou", "code", "time"])
+def test_every_way_to_write_a_number(spark, field):
+    def other(value):
+        return '{"memo":"a:1.10,\\"b:2}","x":{"y":3.50},%s:%s,"last":[1.0,2]}' % ("" if field == "code" else '"code":"1",' + f'"{field}"', value)
+
+    bare = [n for n in NUMBERS if re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", n)] + ["007", "+5", ".5", "5."]
+    payloads = [other(f'"{n}"') for n in NUMBERS] + [other(n) for n in bare] + [other(f" {n} ") for n in bare]
+    if field == "code":
+        payloads = [p.replace(",:", ',"code":') for p in payloads]
+    rows = D.classify_records(messages(spark, payloads)).orderBy("offset").collect()
+    for payload, r in zip(payloads, rows):
+        reason, tick = brute.decode_text(payload)
+        assert r["reason"] == reason, payload
+        if tick:
+            assert {k: r[k] for k in tick} == tick, payload
+
+
 def test_split_tokens(spark):
     df = messages(spark, ["a b", " a  b  ", "a\tb", "", " ", None])
     toks = D.message_split(df).orderBy("offset", "pos").collect()

@@ -3,16 +3,15 @@
 A payload is UTF-8 text holding one JSON object. Parsing is Spark's JSON
 reader (``from_json``), lenient about single quotes and unquoted field names,
 strict about field-name case, and reading only the first of several
-concatenated objects. Every wire field is first read as text so that a value
-is checked against the decimal grammar instead of being coerced; only values
-that reached the parser as long bare numbers (16 or more characters, or an
-exponent) take a second, exact typed parse, since the text form of a bare
-number passes through a double.
+concatenated objects. Every wire field is read as text, so that a value is
+checked against the decimal grammar instead of being coerced. The reader would
+pass bare fractions through a double on the way to text, so bare numbers are
+put in quotes first and keep their digits as written.
 
 A record is rejected with the first reason that applies:
 ``malformed`` (null, empty, not UTF-8, not a JSON object), ``missing_code``
 (no non-empty ``code``), ``bad_number`` (a price/percent field that is not a
-decimal number, or lots that is not an integer).
+decimal number, or lots that is not a whole number; a number too large for its column is none).
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.numbers import JSON_DECIMAL, PLAIN_INTEGER
+from tickwatch.functions.numbers import WIRE_DECIMAL, decimal_text, integer_text
 from tickwatch.functions.text import split_spaces
-from tickwatch.schemas import DECIMAL, DECIMAL_WIRE_FIELDS, RECORD_ID, TICK_COLUMNS, WIRE_TO_COLUMN
+from tickwatch.schemas import DECIMAL_WIRE_FIELDS, RECORD_ID, TICK_COLUMNS, WIRE_TO_COLUMN
 
 MALFORMED = "malformed"
 MISSING_CODE = "missing_code"
@@ -31,7 +30,10 @@ MISSING_TIME = "missing_time"
 
 _CORRUPT = "_corrupt_record"
 TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name in WIRE_TO_COLUMN) + f", `{_CORRUPT}` STRING"
-EXACT_SCHEMA = ", ".join(f"`{name}` DECIMAL(38,18)" for name in DECIMAL_WIRE_FIELDS)
+# A JSON number after a colon. The match goes on from the last one and steps over strings whole,
+# so colons and digits inside them are left alone.
+BARE_NUMBER = (r"""\G((?:[^"':]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|:(?!\s*+-?[0-9]))*+:\s*+)"""
+               r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])""")
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "true",
@@ -59,14 +61,6 @@ def message_split(messages: DataFrame, distinct: bool = True) -> DataFrame:
         *RECORD_ID, F.col("pos").cast("int").alias("pos"), "token")
 
 
-def _number_ok(text: Column, pattern: str) -> Column:
-    return text.isNull() | text.rlike(pattern)
-
-
-def _exact_needed(text: Column) -> Column:
-    return text.isNotNull() & ((F.length(text) >= 16) | text.rlike("[eE]"))
-
-
 # Pattern of date-time text in tick payloads, e.g. the optional 'datetime' field.
 JSON_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
@@ -88,32 +82,23 @@ def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "ti
     # once, after any shuffle above the scan, rather than again inside a filter.
     schema = TEXT_SCHEMA + "".join(f", `{name}` STRING" for name in timestamp_fields)
     parsed = df.select(*keep, F.col(ts_col).alias("ingest_ts"), text.alias("_text"),
-                       F.explode(F.array(F.from_json(text, schema, JSON_OPTIONS))).alias("_j"))
+                       F.explode(F.array(F.from_json(
+                           F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), schema, JSON_OPTIONS))).alias("_j"))
     j = F.col("_j")
     raw = {name: j.getField(name) for name in WIRE_TO_COLUMN}
     malformed = (F.col("_text").isNull() | (F.length(F.trim(F.col("_text"))) == 0)
                  | j.isNull() | j.getField(_CORRUPT).isNotNull())
     no_code = raw["code"].isNull() | (raw["code"] == "")
-    bad = ~_number_ok(raw["dealnowShou"], PLAIN_INTEGER)
-    for name in DECIMAL_WIRE_FIELDS:
-        bad = bad | ~_number_ok(raw[name], JSON_DECIMAL)
-    needs_exact = F.lit(False)
-    for name in DECIMAL_WIRE_FIELDS:
-        needs_exact = needs_exact | _exact_needed(raw[name])
-    exact = F.when(needs_exact, F.from_json(F.col("_text"), EXACT_SCHEMA, JSON_OPTIONS))
-    values = {}
-    for name in DECIMAL_WIRE_FIELDS:
-        values[name] = F.when(_exact_needed(raw[name]), exact.getField(name).try_cast(DECIMAL)).otherwise(
-            raw[name].try_cast(DECIMAL))
-    values["dealnowShou"] = raw["dealnowShou"].try_cast("bigint")
-    for name in DECIMAL_WIRE_FIELDS + ("dealnowShou",):
-        bad = bad | (raw[name].isNotNull() & values[name].isNull())
+    values = {name: decimal_text(raw[name], WIRE_DECIMAL) for name in DECIMAL_WIRE_FIELDS}
+    values["dealnowShou"] = integer_text(raw["dealnowShou"])
+    bad = F.lit(False)
+    for name, value in values.items():
+        bad = bad | (raw[name].isNotNull() & value.isNull())
     reason = (F.when(malformed, F.lit(MALFORMED))
               .when(no_code, F.lit(MISSING_CODE))
               .when(bad, F.lit(BAD_NUMBER)))
     cols = [raw["code"].alias("code"), raw["time"].alias("time")]
-    cols += [values[name].alias(WIRE_TO_COLUMN[name]) for name in DECIMAL_WIRE_FIELDS]
-    cols.append(values["dealnowShou"].alias("lots"))
+    cols += [value.alias(WIRE_TO_COLUMN[name]) for name, value in values.items()]
     cols += [F.try_to_timestamp(j.getField(name), F.lit(pattern)).alias(name)
              for name, pattern in timestamp_fields.items()]
     return parsed.select(*keep, "ingest_ts", F.col("_text").alias("value"), *cols, reason.alias("reason"))

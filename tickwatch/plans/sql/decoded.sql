@@ -18,15 +18,17 @@ typed AS (
 vals AS (
   SELECT *,
     CASE WHEN t_close IN ('DOUBLE', 'UBIGINT', 'BIGINT')
-           OR (t_close = 'VARCHAR' AND regexp_full_match(s_close, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+           OR (t_close = 'VARCHAR' AND regexp_full_match(s_close, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
          THEN try_cast(s_close AS DECIMAL(20, 8)) END AS close,
     CASE WHEN t_pct IN ('DOUBLE', 'UBIGINT', 'BIGINT')
-           OR (t_pct = 'VARCHAR' AND regexp_full_match(s_pct, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+           OR (t_pct = 'VARCHAR' AND regexp_full_match(s_pct, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
          THEN try_cast(s_pct AS DECIMAL(20, 8)) END AS pct_change,
     CASE WHEN t_turn IN ('DOUBLE', 'UBIGINT', 'BIGINT')
-           OR (t_turn = 'VARCHAR' AND regexp_full_match(s_turn, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+           OR (t_turn = 'VARCHAR' AND regexp_full_match(s_turn, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
          THEN try_cast(s_turn AS DECIMAL(20, 8)) END AS turnover_rate,
-    CASE WHEN t_lots IN ('UBIGINT', 'BIGINT') OR (t_lots = 'VARCHAR' AND regexp_full_match(s_lots, '-?[0-9]+'))
+    CASE WHEN (t_lots IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+           OR (t_lots = 'VARCHAR' AND regexp_full_match(s_lots, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')))
+           AND try_cast(s_lots AS DECIMAL(38, 15)) % 1 = 0
          THEN try_cast(s_lots AS BIGINT) END AS lots
   FROM typed),
 classified AS (
