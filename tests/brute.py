@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
@@ -257,8 +258,7 @@ def rule_refresh(ticks: pd.DataFrame, rules: pd.DataFrame, edits: pd.DataFrame):
             ed.append({**e, "rowkey": rk, "us": int(utc(e["edit_ts"]).value // 1000)})
     codes_by_batch = {}
     for t in records(ticks):
-        if t["time"] is not None:
-            codes_by_batch.setdefault(batch_of(t["ingest_ts"]), set()).add(t["code"])
+        codes_by_batch.setdefault(batch_of(t["ingest_ts"]), set()).add(t["code"])
     out, i = [], 0
     for n in sorted(codes_by_batch):
         while i < len(ed) and ed[i]["us"] < n * 3 * 1_000_000:
@@ -274,3 +274,106 @@ def rule_refresh(ticks: pd.DataFrame, rules: pd.DataFrame, edits: pd.DataFrame):
                 out.append({"batch_id": n, "code": code, "rule_rowkey": r["rowkey"],
                             **{k: r[k] for k in ("price_high", "price_low", "rise_limit", "fall_limit", "turnover_limit")}})
     return pd.DataFrame(out)
+
+
+def captured(captures: pd.DataFrame):
+    """Decoded ticks of a relayed feed under the clock of their receipt, with ``late`` and the payload."""
+    raw = captures.drop_duplicates(["topic", "partition", "offset"])
+    sent = {(r.topic, r.partition, r.offset): r for r in raw.itertuples()}
+    ticks, _ = decode(raw.assign(timestamp=raw["received"]))
+    records_of = [sent[t.topic, t.partition, t.offset] for t in ticks.itertuples()]
+    return ticks.assign(late=[batch_of(r.timestamp) < batch_of(r.received) for r in records_of])
+
+
+def store_as_of(ticks: pd.DataFrame, instant=None):
+    """The trades table from the writes received by ``instant``, with trade dates."""
+    writes = []
+    for t in records(ticks):
+        if t["lots"] is not None and t["lots"] > 0 and t["time"] is not None and (instant is None or utc(t["ingest_ts"]) <= instant):
+            writes.append({**t, "rowkey": trade_key(t), "trade_date": utc(t["ingest_ts"]).date()})
+    merged = merge_latest(writes, "rowkey", ["trade_date", "code", "time", "close", "pct_change", "turnover_rate", "lots"],
+                          lambda w: (w["topic"], w["partition"], w["offset"]))
+    return pd.DataFrame(merged.values())
+
+
+def single(x: float) -> float:
+    """``x`` in single precision, so that the last digits of a computation don't matter."""
+    return struct.unpack("f", struct.pack("f", x))[0]
+
+
+def followup(fired: pd.DataFrame, ticks: pd.DataFrame, minutes=30):
+    by_code, out = {}, []
+    at = {(t["topic"], t["partition"], t["offset"]): utc(t["ingest_ts"]) for t in records(ticks)}
+    for t in records(ticks):
+        if t["close"] is not None:
+            by_code.setdefault(t["code"], []).append(t)
+    for f in records(fired):
+        start = at[f["topic"], f["partition"], f["offset"]]
+        after = [t for t in by_code.get(f["code"], []) if start < utc(t["ingest_ts"]) <= start + pd.Timedelta(minutes=minutes)]
+        last = max(after, key=lambda t: (utc(t["ingest_ts"]), t["topic"], t["partition"], t["offset"]))["close"] if after else None
+        move = None if last is None or not f["close"] else single(float((last - f["close"]) / f["close"] * 100))
+        out.append({**{c: f[c] for c in ("topic", "partition", "offset", "code", "reason", "close")}, "followers": len(after),
+                    "high_after": max((t["close"] for t in after), default=None),
+                    "low_after": min((t["close"] for t in after), default=None), "last_after": last, "move_pct": move})
+    return pd.DataFrame(out)
+
+
+def audit(messages: pd.DataFrame):
+    ticks, rejects = decode(messages)
+    outcome = {(r.topic, r.partition, r.offset): r.reason for r in rejects.itertuples()}
+    out = []
+    for (topic, partition), rows in messages.groupby(["topic", "partition"]):
+        once = rows.drop_duplicates("offset").sort_values("offset")
+        seen, resent, counts = set(), 0, dict.fromkeys(["decoded", "malformed", "missing_code", "bad_number"], 0)
+        for r in once.itertuples():
+            reason, payload = outcome.get((topic, partition, r.offset), "decoded"), r.value and bytes(r.value)
+            counts[reason] += 1
+            resent += reason == "decoded" and payload in seen
+            seen.add(payload)
+        first, last = int(once["offset"].min()), int(once["offset"].max())
+        out.append({"topic": topic, "partition": partition, "deliveries": len(rows), "records": len(once), "first_offset": first,
+                    "last_offset": last, "missing": last - first + 1 - len(once), "resent": resent, **counts})
+    return pd.DataFrame(out)
+
+
+def backtest(ticks: pd.DataFrame, rules: pd.DataFrame):
+    tests = [("high_hits", "price_high", "close"), ("low_hits", "price_low", "close"), ("rise_hits", "rise_limit", "pct_change"),
+             ("fall_hits", "fall_limit", "pct_change"), ("turnover_hits", "turnover_limit", "turnover_rate")]
+    by_code, out = {}, []
+    for t in records(ticks):
+        if t["time"] is not None:
+            by_code.setdefault(t["code"], []).append(t)
+    for r in records(rules):
+        row = {"rowkey": r["rowkey"], "code": r["code"], "ticks": 0, **{name: 0 for name, *_ in tests}, "hits": 0}
+        days, first = set(), None
+        for t in by_code.get(r["code"], []) if r["code"] is not None else []:
+            row["ticks"] += 1
+            passed = []
+            for name, limit, value in tests:
+                edge, x = threshold(r[limit]), t[value]
+                if edge is not None and x is not None and (x < edge if name in ("low_hits", "fall_hits") else x >= edge):
+                    passed.append(name)
+                    row[name] += 1
+            if passed:
+                row["hits"] += 1
+                days.add(utc(t["ingest_ts"]).date())
+                first = min(filter(None, [first, utc(t["ingest_ts"])]))
+        out.append({**row, "hit_days": len(days), "first_hit": first and first.tz_localize(None).to_pydatetime()})
+    return pd.DataFrame(out).astype({"first_hit": object})
+
+
+def bars(trades: pd.DataFrame, minutes=30):
+    groups, out = {}, []
+    for t in records(trades):
+        if re.fullmatch(r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d", t["time"], re.ASCII):
+            minute = int(t["time"][:2]) * 60 + int(t["time"][3:5])
+            groups.setdefault((t["code"], t["trade_date"], minute // minutes * minutes), []).append(t)
+    for (code, day, start), rows in groups.items():
+        priced = sorted((t for t in rows if t["close"] is not None), key=lambda t: t["time"])
+        price, lots = [t["close"] for t in priced], sum(t["lots"] for t in priced)
+        out.append({"code": code, "trade_date": day, "bar_start": f"{start // 60:02d}:{start % 60:02d}",
+                    "open": price[0] if price else None, "high": max(price, default=None), "low": min(price, default=None),
+                    "close": price[-1] if price else None,
+                    "vwap": single(float(sum(t["close"] * t["lots"] for t in priced) / lots)) if price else None,
+                    "lots": sum(t["lots"] for t in rows), "trades": len(rows)})
+    return pd.DataFrame(out)

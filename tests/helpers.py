@@ -11,7 +11,7 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and pd.isna(v):
+    if v is pd.NaT or isinstance(v, float) and pd.isna(v):
         return None
     if isinstance(v, Decimal):
         return v.normalize() if v == v else None

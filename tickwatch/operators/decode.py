@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.functions.keys import batch_id
 from tickwatch.functions.numbers import WIRE_DECIMAL, decimal_text, integer_text
 from tickwatch.functions.text import split_spaces
-from tickwatch.schemas import DECIMAL_WIRE_FIELDS, RECORD_ID, TICK_COLUMNS, WIRE_TO_COLUMN
+from tickwatch.schemas import DECIMAL_WIRE_FIELDS, LATE, RECORD_ID, TICK_COLUMNS, WIRE_TO_COLUMN
 
 MALFORMED = "malformed"
 MISSING_CODE = "missing_code"
@@ -110,8 +111,24 @@ def classify_records(messages: DataFrame, timestamp_fields: dict[str, str] | Non
     Records repeated whole are kept; callers that need one row per record
     drop the copies first (``distinct_records``).
     """
-    df = messages.select(*RECORD_ID, "timestamp", payload_text(F.col("value")).alias("_payload"))
-    return parse_ticks(df, "_payload", RECORD_ID, timestamp_fields=timestamp_fields)
+    keep = with_late(messages, RECORD_ID)
+    df = messages.select(*keep, "timestamp", payload_text(F.col("value")).alias("_payload"))
+    return parse_ticks(df, "_payload", keep, timestamp_fields=timestamp_fields)
+
+
+def with_late(df: DataFrame, columns: list[str]) -> list[str]:
+    """``columns``, and ``late`` if ``df`` has it."""
+    return columns + [LATE] * (LATE in df.columns)
+
+
+def by_receipt(captures: DataFrame) -> DataFrame:
+    """Records of a relayed feed under the clock of their receipt.
+
+    ``timestamp`` becomes the time of receipt, so that a tick belongs to the batch and date in which it came in.
+    ``late`` tells whether it was sent in an earlier batch.
+    """
+    late = batch_id(F.col("timestamp")) < batch_id(F.col("received"))
+    return captures.withColumn(LATE, late).withColumn("timestamp", F.col("received")).drop("received")
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
@@ -134,7 +151,7 @@ def tick_decode(messages: DataFrame, distinct: bool = True) -> DataFrame:
     ``distinct=False`` copies stay, which is harmless for keyed merges and
     saves that shuffle.
     """
-    ticks = classify_records(messages).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+    ticks = classify_records(messages).where(F.col("reason").isNull()).select(*with_late(messages, TICK_COLUMNS))
     return ticks.distinct() if distinct else ticks
 
 

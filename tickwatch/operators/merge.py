@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,19 +40,28 @@ def remerge(merged: DataFrame, writes: DataFrame, keys: Sequence[str], fields: S
             order: Column, order_suffix: str = "__w") -> DataFrame:
     """Merge an earlier ``keyed_merge(..., keep_order=True)`` result with newer change rows.
 
-    Each stored field carries its own winning order, so the earlier result is
-    unpacked into one change row per key and field and merged again.
+    Each stored field carries the order of its winning write, so both sides are read once, as
+    one (order, value) pair per field, and the greatest pair of each field wins.
     """
-    parts = []
-    for f in fields:
-        parts.append(merged.select(*keys, *[F.col(g) if g == f else F.lit(None).cast(merged.schema[g].dataType).alias(g)
-                                            for g in fields], F.col(f + order_suffix).alias("_order"))
-                     .where(F.col(f).isNotNull()))
-    new = writes.select(*keys, *fields, order.alias("_order"))
-    # A key whose fields are all null keeps its row through a key-only change row.
-    order_type = new.schema["_order"].dataType
-    union = new.unionByName(merged.select(*keys, *[F.lit(None).cast(merged.schema[g].dataType).alias(g) for g in fields],
-                                          F.lit(None).cast(order_type).alias("_order")))
-    for part in parts:
-        union = union.unionByName(part)
-    return keyed_merge(union, keys, fields, F.col("_order"), keep_order=True, order_suffix=order_suffix)
+    def pairs(df: DataFrame, order_of) -> DataFrame:
+        return df.select(*keys, *[F.when(F.col(f).isNotNull(), F.struct(order_of(f).alias("order"), F.col(f).alias("value"))).alias(f)
+                                  for f in fields])
+
+    both = pairs(merged, lambda f: F.col(f + order_suffix)).unionByName(pairs(writes, lambda f: order))
+    best = both.groupBy(*keys).agg(*[F.max(f).alias(f) for f in fields])
+    return best.select(*keys, *[F.col(f)["value"].alias(f) for f in fields],
+                       *[F.col(f)["order"].alias(f + order_suffix) for f in fields])
+
+
+def needed_writes(writes: DataFrame, keys: Sequence[str], fields: Sequence[str], order: str, seen: str) -> DataFrame:
+    """The writes that a merge as of some instant takes a value from, each with only those values.
+
+    ``seen`` is the column with the instant at which a write counts, ``order`` the one that ranks writes. A value
+    is needed unless one of higher order was there by then. Merging the result as of any instant equals
+    merging all writes as of it, and applying this again changes nothing.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(seen).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    best = writes.select("*", *[F.max(F.when(F.col(f).isNotNull(), F.col(order))).over(so_far).alias(f"_best_{f}") for f in fields])
+    kept = [F.when(F.col(order) == F.col(f"_best_{f}"), F.col(f)).alias(f) for f in fields]
+    needed = best.select(*keys, *kept, order, seen)
+    return needed.where(F.greatest(*[F.col(f).isNotNull() for f in fields])).distinct()

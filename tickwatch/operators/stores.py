@@ -52,12 +52,12 @@ def traded_filter(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("lots") > 0)
 
 
-def trade_writes(ticks: DataFrame, with_pos: bool = False) -> DataFrame:
-    """Writes to the trades table: traded ticks with a time, keyed, with order and trade date."""
+def trade_writes(ticks: DataFrame, with_pos: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Writes to the trades table: traded ticks with a time, keyed, with order, trade date and the columns to ``keep``."""
     traded = traded_filter(ticks).where(F.col("time").isNotNull())
     return traded.select(trade_key(F.col("code"), F.col("ingest_ts"), F.col("time")).alias("rowkey"),
                          *TICK_VALUES, utc_date(F.col("ingest_ts")).alias("trade_date"),
-                         record_order(with_pos).alias("write_order"))
+                         record_order(with_pos).alias("write_order"), *keep)
 
 
 def merge_ticks(writes: DataFrame, key_expr: Column, with_pos: bool = False) -> DataFrame:

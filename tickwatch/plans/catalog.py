@@ -1,8 +1,8 @@
 """Named queries over a folder of tables.
 
 Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the
-Parquet tables ``tick_messages``, ``alert_rules``, ``rule_edits`` and
-``text_lines``, and returns a DataFrame. Queries that stand for a job writing
+Parquet tables ``tick_messages``, ``tick_captures`` (a relayed feed), ``alert_rules``,
+``rule_edits`` and ``text_lines``, and returns a DataFrame. Queries that stand for a job writing
 a table run that job into a fresh folder under the session's checkpoint root
 and return the written table read back.
 """
@@ -10,17 +10,22 @@ and return the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwatch.operators import alerts as A
 from tickwatch.operators import decode as D
 from tickwatch.operators import rules as R
 from tickwatch.operators import stores as S
+from tickwatch.operators.audit import feed_audit as audit_feed
+from tickwatch.operators.backtest import rule_backtest as backtest_rules
+from tickwatch.operators.followup import followup
 from tickwatch.operators.words import word_count as count_words
 from tickwatch.plans import jobs
 from tickwatch.plans.replay import Replay
+from tickwatch.plans.trade_history import TradeHistory
 from tickwatch.schemas import RECORD_ID, TICK_COLUMNS
 from tickwatch.session import materialize, new_work_dir
-from tickwatch.sources.tables import (EDITS, MESSAGES, RULES, TEXT_LINES, read_edits, read_messages,
+from tickwatch.sources.tables import (CAPTURES, EDITS, MESSAGES, RULES, TEXT_LINES, read_edits, read_messages,
                                       read_rules, read_text_lines, table_path)
 
 
@@ -29,6 +34,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, table_path(data_dir, MESSAGES))
 
 
+def captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the relayed feed, with their time of receipt."""
+    return read_messages(spark, table_path(data_dir, CAPTURES))
+
+
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rule table (text fields)."""
     return read_rules(spark, table_path(data_dir, RULES))
@@ -211,8 +221,12 @@ def rule_disarm(spark, data_dir):
 # Replay with edits --------------------------------------------------------
 
 def _replayed(spark, data_dir, name, result):
-    """Run a replay, write ``result(replay)`` to a job folder, release the replay's cache, read back."""
-    replay = Replay(ticks(spark, data_dir), rules(spark, data_dir), edits(spark, data_dir))
+    """Run a replay, write ``result(replay)`` to a job folder, release the replay's cache, read back.
+
+    The decoded ticks are a table of their own, so that each payload is parsed once.
+    """
+    decoded = spark.read.parquet(jobs.write_table(ticks(spark, data_dir), new_work_dir(spark, "ticks")))
+    replay = Replay(decoded, rules(spark, data_dir), edits(spark, data_dir))
     try:
         path = jobs.write_table(result(replay), new_work_dir(spark, name))
     finally:
@@ -230,6 +244,46 @@ def rules_after_replay(spark, data_dir):
     return _replayed(spark, data_dir, "rules_after_replay", lambda r: r.rules_after())
 
 
+def alert_followup(spark, data_dir, horizon_minutes=30):
+    """For every fired alert, how many ticks of its code followed within the horizon and where the price went."""
+    return _replayed(spark, data_dir, "alert_followup", lambda replay: followup(
+        materialize(replay.fired_by(replay.firings, keep=("ingest_ts",))), replay.ticks_read, horizon_minutes))
+
+
+def rule_backtest(spark, data_dir):
+    """How often and when each stored rule would have been breached over the whole feed."""
+    return backtest_rules(ticks(spark, data_dir), R.rule_scan(rules(spark, data_dir)))
+
+
+# Reports ------------------------------------------------------------------
+
+def feed_audit(spark, data_dir):
+    """Per broker partition: records lost, read twice, sent again and undecodable."""
+    return audit_feed(messages(spark, data_dir))
+
+
+def trade_bars(spark, data_dir, minutes=30):
+    """Price bars of the stored trades; trades without a usable time are put in quarantine."""
+    return jobs.build_bars(spark, messages(spark, data_dir), new_work_dir(spark, "bars"), minutes)
+
+
+def trade_store_compacted_merge(spark, data_dir, as_of="2025-06-13 06:30:00Z"):
+    """The trades of the relayed feed as they stood at ``as_of``.
+
+    Change files are kept by the date of their receipt. The first days are compacted, then compacted again with
+    the days after them, and the last days are read as they came.
+    """
+    root = new_work_dir(spark, "trade_history")
+    folders = jobs.write_receipts(spark, captures(spark, data_dir), root + "/changes")
+    history = TradeHistory(spark, root)
+    third = -(-len(folders) // 3)
+    for start in range(0, len(folders), third):
+        history.add(folders[start:start + third])
+        if start + third < len(folders):
+            history.compact()
+    return history.as_of(F.lit(as_of).cast("timestamp"))
+
+
 # Text ---------------------------------------------------------------------
 
 def word_count(spark, data_dir):

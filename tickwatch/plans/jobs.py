@@ -13,9 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.functions.keys import utc_date
 from tickwatch.operators import rules as R
 from tickwatch.operators import stores as S
-from tickwatch.operators.decode import tick_decode, tick_rejects
+from tickwatch.operators.bars import trade_bars, usable_time
+from tickwatch.operators.decode import by_receipt, tick_decode, tick_rejects
 from tickwatch.operators.words import word_count, word_count_lines
 
 
@@ -74,6 +76,23 @@ def compact_trade_changes(spark: SparkSession, changes_path: str, out_path: str,
     return spark.read.parquet(out_path)
 
 
+def write_receipts(spark: SparkSession, captures: DataFrame, path: str) -> list[str]:
+    """Write the trade writes of a relayed feed as change files, one folder per date of receipt; returns these in order."""
+    ticks = tick_decode(by_receipt(captures), distinct=False)
+    writes = S.trade_writes(ticks, keep=("ingest_ts",)).withColumn("received_date", utc_date(F.col("ingest_ts")))
+    write_table(writes, path, ["received_date"])
+    dates = spark.read.parquet(path).select("received_date").distinct().collect()
+    return [os.path.join(path, f"received_date={date}") for date in sorted(r["received_date"] for r in dates)]
+
+
+def build_bars(spark: SparkSession, messages: DataFrame, path: str, minutes: int) -> DataFrame:
+    """Store the trades of a feed under ``path``, those without a usable time also in quarantine, and return the price bars."""
+    stored = spark.read.parquet(write_table(S.compact_trades(S.trade_writes(tick_decode(messages, distinct=False))),
+                                            os.path.join(path, "trades")))
+    write_table(stored.where(~usable_time(F.col("time"))), os.path.join(path, "quarantine"))
+    return trade_bars(stored, minutes)
+
+
 def upsert_rules(spark: SparkSession, rules: DataFrame, edits: DataFrame, path: str) -> DataFrame:
     """Write the rule table with all edits applied and read it back."""
     write_table(R.rule_upsert(rules, edits), path)

@@ -33,9 +33,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwatch.functions.keys import BATCH_SECONDS
+from tickwatch.functions.keys import BATCH_SECONDS, batch_id
 from tickwatch.functions.numbers import decimal_text
 from tickwatch.operators.alerts import MATCH_COLUMNS, alert_reason, with_trade_key
+from tickwatch.operators.decode import with_late
 from tickwatch.operators.rules import edit_changes, merge_rules, write_order, base_order, edit_order
 from tickwatch.schemas import ARMED, FIRED, RULE_COLUMNS, THRESHOLDS
 from tickwatch.session import materialize
@@ -147,12 +148,12 @@ def match_pairs(ticks: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every (tick, armed rule version) pair of a code epoch where the tick passes a test.
 
     Columns: the tick's ``MATCH_COLUMNS`` (``reason`` against that version)
-    plus ``e_start`` and ``rule_rowkey``. Each tick meets only the rows of its own code and batch.
+    plus ``ingest_ts``, ``e_start`` and ``rule_rowkey``. Each tick meets only the rows of its own code and batch.
     """
     rows = in_force(ticks, candidates).select("code", "batch_id", "e_start", F.col("rowkey").alias("rule_rowkey"), *THRESHOLDS)
     joined = ticks.join(rows, ["code", "batch_id"])
     return (joined.withColumn("reason", alert_reason()).where(F.col("reason").isNotNull())
-            .select(*MATCH_COLUMNS, "e_start", "rule_rowkey"))
+            .select(*with_late(ticks, MATCH_COLUMNS), "ingest_ts", "e_start", "rule_rowkey"))
 
 
 def first_matches(pairs: DataFrame) -> DataFrame:
@@ -194,9 +195,6 @@ def _fold_epochs(candidates: DataFrame, matches: DataFrame) -> DataFrame:
     return firings.select("code", "f.fire_batch", "f.e_start", "f.rule_rowkey", F.explode("f.disarmed").alias("disarmed"))
 
 
-FIRING_SCHEMA = "code string, fire_batch bigint, e_start bigint, rule_rowkey string, disarmed string"
-
-
 def resolve_firings(candidates: DataFrame, matches: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Firing batches per code and the rows each firing disarms (``FIRING_SCHEMA``).
 
@@ -227,10 +225,13 @@ def resolve_firings(candidates: DataFrame, matches: DataFrame, prior: DataFrame
         armed, known = candidates.join(spent, ["code", "e_start", "rowkey"], "left_anti"), found
 
 
-def fired_alerts(pairs: DataFrame, firings: DataFrame) -> DataFrame:
-    """The ticks that fire: the match pairs of each firing batch against that batch's indexed rule."""
+def fired_alerts(pairs: DataFrame, firings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ticks that fire: the match pairs of each firing batch against that batch's indexed rule.
+
+    ``keep`` names further columns of the pairs.
+    """
     fires = firings.select("code", "rule_rowkey", F.col("fire_batch").alias("batch_id")).distinct()
-    return pairs.join(fires, ["code", "rule_rowkey", "batch_id"], "left_semi").select(*MATCH_COLUMNS)
+    return pairs.join(fires, ["code", "rule_rowkey", "batch_id"], "left_semi").select(*with_late(pairs, MATCH_COLUMNS), *keep)
 
 
 def last_firings(firings: DataFrame) -> DataFrame:
@@ -258,12 +259,12 @@ def rules_with_disarms(rules: DataFrame, edits: DataFrame, firings: DataFrame) -
 class Replay:
     """One replay of the alert loop over decoded ticks, rules and edits.
 
-    ``candidates``, ``pairs``, ``firings`` and ``fired`` are DataFrames. The
+    ``candidates``, ``pairs``, ``firings`` and ``fired`` are DataFrames; ``ticks_read`` are the ticks as given. The
     rule-side tables (row versions and armed candidates) are small and feed
     several branches of the plan, and the match pairs (bounded by the matching
     ticks, not all ticks) feed both the firing search and the fired rows, so all
-    three are persisted for the life of the replay and the ticks are decoded
-    once; ``release`` drops them.
+    three are persisted for the life of the replay; ``release`` drops them. The
+    ticks are read twice, so they should come from a table or a cache.
 
     ``prior`` has the firings of earlier runs (``last_firings``), when the ticks
     come in parts. Parts may be cut anywhere: further ticks of the batch in which a code last
@@ -273,6 +274,7 @@ class Replay:
 
     def __init__(self, ticks: DataFrame, rules: DataFrame, edits: DataFrame,
                  prior: DataFrame | None = None, candidates: DataFrame | None = None):
+        self.ticks_read = ticks
         self.ticks = timed_ticks(ticks)
         self.rules = rules
         self.edits = edits
@@ -297,12 +299,12 @@ class Replay:
     def fired(self) -> DataFrame:
         return self.fired_by(self.firings)
 
-    def fired_by(self, firings: DataFrame) -> DataFrame:
+    def fired_by(self, firings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """The ticks that fire in ``firings`` or belong to the batch in which their code last fired before."""
         if self.prior is not None:
             last = self.prior.groupBy("code").agg(F.max("fire_batch").alias("fire_batch"))
             firings = firings.unionByName(self.prior.join(last, ["code", "fire_batch"], "left_semi"))
-        return fired_alerts(self.pairs, firings)
+        return fired_alerts(self.pairs, firings, keep)
 
     def rules_after(self) -> DataFrame:
         return rules_with_disarms(self.rules, self.edits, self.firings)
@@ -359,5 +361,5 @@ def rule_refresh(ticks: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     best = F.max(F.struct("rowkey", *THRESHOLDS)).alias("best")
     index = candidates.groupBy("code", "e_start", "e_end").agg(best)
-    return in_force(timed_ticks(ticks), index).select(
+    return in_force(ticks.withColumn("batch_id", batch_id(F.col("ingest_ts"))), index).select(
         "batch_id", "code", F.col("best.rowkey").alias("rule_rowkey"), *[F.col("best." + t).alias(t) for t in THRESHOLDS])

@@ -9,7 +9,7 @@
   FROM (SELECT DISTINCT ON (edit_id) * FROM rule_edits)
   WHERE coalesce(rowkey, code) IS NOT NULL),
 pairs AS (
-  SELECT DISTINCT CAST(floor(epoch(ingest_ts) / 3) AS BIGINT) AS batch_id, code FROM ticks WHERE "time" IS NOT NULL),
+  SELECT DISTINCT CAST(floor(epoch(ingest_ts) / 3) AS BIGINT) AS batch_id, code FROM ticks),
 batches AS (SELECT DISTINCT batch_id FROM pairs),
 snapshot AS (
   SELECT b.batch_id, w.rowkey,

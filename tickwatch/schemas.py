@@ -21,6 +21,9 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+# Records of a relayed feed also say when they came in.
+CAPTURE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("received", T.TimestampType())])
+
 # Wire field name -> tick column name.
 WIRE_TO_COLUMN = {
     "code": "code",
@@ -36,6 +39,8 @@ DECIMAL_WIRE_FIELDS = ("close", "zhangdiefudu", "huanshoulv")
 RECORD_ID = ["topic", "partition", "offset"]
 TICK_VALUES = ["code", "time", "close", "pct_change", "turnover_rate", "lots"]
 TICK_COLUMNS = RECORD_ID + ["ingest_ts"] + TICK_VALUES
+# Whether a record of a relayed feed was sent in an earlier batch than it came in. Only such feeds have the column.
+LATE = "late"
 
 THRESHOLDS = ["price_high", "price_low", "rise_limit", "fall_limit", "turnover_limit"]
 RULE_COLUMNS = ["rowkey", "code", "status"] + THRESHOLDS
@@ -49,3 +54,4 @@ TICK_FAMILY = "rtf"
 RULE_FAMILY = "base_cf"
 
 TOPICS = ("md.level1.a", "md.level1.b")
+RELAY_TOPICS = ("md.relay.a", "md.relay.b")

@@ -14,8 +14,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickwatch.schemas import MESSAGE_SCHEMA, TOPICS
+from tickwatch.schemas import CAPTURE_SCHEMA, MESSAGE_SCHEMA, RELAY_TOPICS, TOPICS
 
 
 def topic_list(topics: str | Iterable[str] | None) -> list[str]:
@@ -37,20 +38,21 @@ def _file_glob(path: str) -> str:
 
 def tick_stream(spark: SparkSession, path: str | None = None, topics: str | Iterable[str] | None = None,
                 source: str = "files", max_files_per_trigger: int | None = None,
-                kafka_options: dict | None = None) -> DataFrame:
+                kafka_options: dict | None = None, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Unbounded DataFrame of broker records for the listed topics, with the broker's columns.
 
     ``source="files"`` reads Parquet files under ``path`` (new files are picked
     up as they land); ``source="kafka"`` subscribes through the Kafka connector
-    with ``kafka_options`` (e.g. ``kafka.bootstrap.servers``).
+    with ``kafka_options`` (e.g. ``kafka.bootstrap.servers``). Files of a relayed
+    feed have the columns of ``CAPTURE_SCHEMA``.
     """
-    names = topic_list(topics)
+    names = topic_list(RELAY_TOPICS if topics is None and schema is CAPTURE_SCHEMA else topics)
     if source == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", ",".join(names))
         for key, value in (kafka_options or {}).items():
             reader = reader.option(key, value)
         return reader.load().select(*[f.name for f in MESSAGE_SCHEMA.fields])
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_file_glob(path)).where(F.col("topic").isin(names))

@@ -15,6 +15,7 @@ MESSAGES = "tick_messages"
 RULES = "alert_rules"
 EDITS = "rule_edits"
 TEXT_LINES = "text_lines"
+CAPTURES = "tick_captures"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.functions.keys import batch_id
+from tickwatch.schemas import CAPTURE_SCHEMA, MESSAGE_SCHEMA
 from tickwatch.session import new_work_dir
+from tickwatch.sources.manifest import Manifest
 from tickwatch.sources.stream import per_topic_union, tick_stream
-from tickwatch.sources.tables import EDITS, MESSAGES, RULES, table_path
+from tickwatch.sources.tables import CAPTURES, EDITS, MESSAGES, RULES, table_path
 from tickwatch.streaming import jobs as J
+from tickwatch.streaming.compaction import alert_store_cells, compact_alert_store
 
 
 def _messages_path(data_dir: str) -> str:
@@ -84,36 +88,62 @@ def arrival_marker_ingest(spark, data_dir, topics=None):
 STEP_TASKS = 8
 
 
-def _backlog_steps(spark: SparkSession, path: str, root: str, max_files: int) -> list[str]:
+def _backlog_steps(spark: SparkSession, path: str, root: str, max_files: int, clock: str) -> list[str]:
     """Folders (or one file) with all records, to be streamed one after the other in batch order.
 
     Files may hold any batches in any order, and a tick that comes after a later firing of its code is lost. So a
-    backlog for more than one micro-batch is first dealt into folders by range of ``batch_id``.
+    backlog for more than one micro-batch is first dealt into folders by range of ``batch_id``. The list of
+    folders is saved last. A run that finds it goes on with those steps, whose checkpoints tell how far they got.
     """
-    records = spark.read.parquet(path)
-    steps = math.ceil(len(records.inputFiles()) / max_files)
-    if steps <= 1:
-        return [path]
-    backlog = os.path.join(root, "backlog")
-    records.repartitionByRange(steps * STEP_TASKS, batch_id(F.col("timestamp"))).withColumn(
-        "step", F.floor(F.spark_partition_id() / STEP_TASKS)).write.partitionBy("step").parquet(backlog)
-    found = spark.read.parquet(backlog).select("step").distinct().collect()
-    return [os.path.join(backlog, f"step={k}") for k in sorted(r["step"] for r in found)]
+    plan = Manifest(spark, os.path.join(root, "steps"))
+    if not plan.entries():
+        records = spark.read.parquet(path)
+        steps = math.ceil(len(records.inputFiles()) / max_files)
+        if steps <= 1:
+            folders = [path]
+        else:
+            backlog = os.path.join(root, f"backlog-{uuid.uuid4().hex[:12]}")
+            records.repartitionByRange(steps * STEP_TASKS, batch_id(F.col(clock))).withColumn(
+                "step", F.floor(F.spark_partition_id() / STEP_TASKS)).write.partitionBy("step").parquet(backlog)
+            found = spark.read.parquet(backlog).select("step").distinct().collect()
+            folders = [os.path.join(backlog, f"step={k}") for k in sorted(r["step"] for r in found)]
+        plan.publish([("step", folder, step) for step, folder in enumerate(folders)])
+    return [folder for _, folder, _ in sorted(plan.entries(), key=lambda entry: entry[2])]
 
 
 def run_alert_loop(spark: SparkSession, data_dir: str, store_trades: bool = True, name: str = "alerts",
-                   max_files_per_trigger: int = FILES_PER_TRIGGER, topics=None) -> str:
-    """Run the alert loop over all available ticks in batch order; returns the job's table folder."""
-    root = new_work_dir(spark, name)
+                   max_files_per_trigger: int = FILES_PER_TRIGGER, topics=None, relayed: bool = False,
+                   root: str | None = None) -> str:
+    """Run the alert loop over all available ticks in batch order; returns the job's table folder.
+
+    With ``relayed`` the ticks are those of the relayed feed, by their time of receipt. A run that was
+    stopped goes on when it is given the same ``root`` again.
+    """
+    root = root or new_work_dir(spark, name)
+    table, clock, schema = (CAPTURES, "received", CAPTURE_SCHEMA) if relayed else (MESSAGES, "timestamp", MESSAGE_SCHEMA)
+    steps = _backlog_steps(spark, table_path(data_dir, table), root, max_files_per_trigger, clock)
     J.init_alert_tables(spark, root)
     handler = J.alert_handler(spark, root, table_path(data_dir, RULES), table_path(data_dir, EDITS), store_trades)
-    for epoch, path in enumerate(_backlog_steps(spark, _messages_path(data_dir), root, max_files_per_trigger)):
+    for epoch, path in enumerate(steps):
         # Without a limit on files, each folder is one micro-batch.
-        J.run(J.start(J.classified(tick_stream(spark, path, topics)), lambda batch, _, epoch=epoch: handler(batch, epoch),
+        J.run(J.start(J.classified(tick_stream(spark, path, topics, schema=schema)),
+                      lambda batch, _, epoch=epoch: handler(batch, epoch),
                       os.path.join(root, "_checkpoint", str(epoch)), J.AVAILABLE_NOW))
     return root
 
 
+def stream_late_ticks(spark, data_dir, topics=None):
+    """Every alert that the loop fires over the relayed feed, where ticks meet the rules in force when they come in."""
+    return J.read_fired(spark, run_alert_loop(spark, data_dir, name="late_ticks", topics=topics, relayed=True))
+
+
+def alert_store_compaction(spark, data_dir):
+    """The alert, trade and rule tables as cells, after the outputs of all finished batches were merged."""
+    root = run_alert_loop(spark, data_dir, name="alert_store")
+    compact_alert_store(spark, root)
+    return alert_store_cells(spark, root, table_path(data_dir, RULES), table_path(data_dir, EDITS))
+
+
 def stream_alerts_fired(spark, data_dir, topics=None):
     """Every alert fired by the streaming alert loop."""
     return J.read_fired(spark, run_alert_loop(spark, data_dir, store_trades=False, name="stream_alerts", topics=topics))

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from tickwatch.operators import decode as D
 from tickwatch.operators import stores as S
-from tickwatch.operators.alerts import alert_lines, alert_results
+from tickwatch.operators.alerts import MATCH_COLUMNS, alert_lines, alert_results
 from tickwatch.operators.merge import keyed_merge
 from tickwatch.plans.replay import FIRING_SCHEMA, Replay, RuleTimeline, last_firings, rule_refresh, rules_with_disarms
 from tickwatch.schemas import RECORD_ID, TICK_COLUMNS, TICK_VALUES
+from tickwatch.sources.manifest import read_if_written
 
 AVAILABLE_NOW = "available_now"
 DEFAULT_TRIGGER = "3 seconds"
@@ -81,6 +82,11 @@ def capture_records(stream: DataFrame, out_path: str, checkpoint: str, trigger:
 
 # Tick ingest ---------------------------------------------------------------
 
+def finished_batches(spark: SparkSession, root: str) -> set[int]:
+    """Micro-batches whose outputs are all written."""
+    return {r[EPOCH] for r in read_if_written(spark, table(root, "finished"), f"{EPOCH} int").collect()}
+
+
 def ingest_handler(root: str):
     """Write each micro-batch of classified records (see ``classified``) as ticks and rejects."""
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -188,11 +194,13 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
     4. From the firings just written, write the fired ticks, the alert rows
        (``rowkey, code``) and the alert lines.
     5. Write trade change rows and rejects.
+    6. Mark the batch as finished. A finished batch isn't run again, since its outputs may have been compacted.
     """
     timeline = RuleTimeline(spark, rules_path, edits_path)
+    finished = finished_batches(spark, root)
 
     def alerts(records: DataFrame, epoch: int, pool: ThreadPoolExecutor) -> None:
-        ticks = records.where(F.col("reason").isNull()).select(*TICK_COLUMNS).distinct()
+        ticks = records.where(F.col("reason").isNull()).select(*D.with_late(records, TICK_COLUMNS)).distinct()
         candidates = timeline.candidates()
         prior = read_fire_state(spark, root, epoch - 1)
         replay = Replay(ticks, timeline.rules, timeline.edits, prior, candidates)
@@ -218,6 +226,8 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
             replay.release()
 
     def handle(records: DataFrame, epoch: int) -> None:
+        if epoch in finished:
+            return
         records = records.persist()
         try:
             # Outputs that do not depend on each other are written as
@@ -228,6 +238,8 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
                     pending.append(pool.submit(_trade_outputs, records, root, epoch))
                 for future in pending:
                     future.result()
+            write_epoch(spark.createDataFrame([(epoch,)], "batch long").coalesce(1), table(root, "finished"), epoch)
+            finished.add(epoch)
         finally:
             records.unpersist()
     return handle
@@ -251,8 +263,14 @@ def read_rules_used(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified(stream: DataFrame) -> DataFrame:
-    """Decode a record stream inside the streaming plan: built once, run per micro-batch."""
-    return D.classify_records(stream)
+    """Decode a record stream inside the streaming plan: built once, run per micro-batch.
+
+    Payloads are only kept where a quarantine needs them, since batches are cached.
+    """
+    if "received" in stream.columns:
+        stream = D.by_receipt(stream)
+    rejected = F.col("reason").isNotNull() | F.col("time").isNull()
+    return D.classify_records(stream).withColumn("value", F.when(rejected, F.col("value")))
 
 
 def init_alert_tables(spark: SparkSession, root: str) -> None:
@@ -276,8 +294,8 @@ def read_fire_state(spark: SparkSession, root: str, epoch: int) -> DataFrame:
 
 def read_fired(spark: SparkSession, root: str) -> DataFrame:
     """Every fired tick, one row per record."""
-    from tickwatch.operators.alerts import MATCH_COLUMNS
-    return spark.read.parquet(table(root, "fired")).select(*MATCH_COLUMNS).distinct()
+    fired = spark.read.parquet(table(root, "fired"))
+    return fired.select(*D.with_late(fired, MATCH_COLUMNS)).distinct()
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
