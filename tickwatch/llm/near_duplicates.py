@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tickwatch.llm.components import components
 from tickwatch.llm.tables import saved
@@ -39,6 +40,8 @@ BANDS, BAND_ROWS = 16, 4
 SLOTS = 1 << 20
 #: The weight of a shingle that every document has, against 1 for a rare one.
 COMMON = 0.9
+#: Documents that a task holds at once to compare others with them.
+HELD = 1000
 
 
 def _random_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,13 +135,6 @@ def sample_bands(found: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np
     return bands
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two documents, each as sorted shingles with weights."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = float(np.minimum(a[1][i], b[1][j]).sum())
-    return shared / max(float(a[1].sum() + b[1].sum()) - shared, 1e-12)
-
-
 def signatures(docs: DataFrame, weights) -> DataFrame:
     """For every document with words: ``doc_id, copy`` (a digest of its words) and ``bands``."""
     def sign(batches):
@@ -160,20 +156,77 @@ def signatures(docs: DataFrame, weights) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {dict(docs.dtypes)['doc_id']}, copy binary, bands array<long>")
 
 
-def vectors(docs: DataFrame, weights) -> DataFrame:
-    """Sorted shingles and their weights for every document: ``doc_id, shingles, weights``."""
+def vectors(docs: DataFrame) -> DataFrame:
+    """The shingles of every document: ``doc_id, shingles``, sorted 32-bit hashes with repeats.
+
+    The low bits of a hash name its slot of the frequency table, so weights needn't be stored.
+    """
     def build(batches):
         for chunk in text_chunks(batches):
             found, times, first = shingles(chunk.column("text"))
-            weight = times * weights.value[(found % np.uint64(SLOTS)).astype(np.int64)]
-            cuts = list(zip(first[:-1].tolist(), first[1:].tolist()))
-            yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_id"), pa.array([found[a:b].tobytes() for a, b in cuts], pa.binary()),
-                 pa.array([weight[a:b].astype("<f4").tobytes() for a, b in cuts], pa.binary())],
-                ["doc_id", "shingles", "weights"])
+            short = (found & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+            rows = [np.sort(np.repeat(short[a:b], times[a:b])).tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(build, f"doc_id {dict(docs.dtypes)['doc_id']}, shingles binary")
+
+
+class Held:
+    """A few documents that others are compared with, as one sorted list of all their shingles."""
+
+    def __init__(self, ids: list, shingles: list[bytes], weights: np.ndarray):
+        self.ids, self.weights = ids, weights
+        found = [self.weighted(x) for x in shingles]
+        self.total = np.array([float(weight.sum()) for _, weight in found])
+        values, weight = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(values, kind="stable")
+        self.values, self.weight = values[order], weight[order]
+        self.owner = np.repeat(np.arange(len(ids)), [len(x) for x, _ in found])[order]
+
+    def weighted(self, shingles: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of a document and how much each weighs in it."""
+        value, times = np.unique(np.frombuffer(shingles, np.uint32), return_counts=True)
+        return value, times * self.weights[value % SLOTS]
 
-    return docs.select("doc_id", "text").mapInArrow(
-        build, f"doc_id {dict(docs.dtypes)['doc_id']}, shingles binary, weights binary")
+    def similarity(self, shingles: bytes) -> np.ndarray:
+        """Weighted Jaccard similarity of a document to each of those held."""
+        value, weight = self.weighted(shingles)
+        begin = np.searchsorted(self.values, value)
+        count = np.searchsorted(self.values, value, side="right") - begin
+        at = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+        shared = np.bincount(self.owner[at], np.minimum(self.weight[at], np.repeat(weight, count)), len(self.ids))
+        return shared / np.maximum(self.total + float(weight.sum()) - shared, 1e-12)
+
+
+def compare(groups: DataFrame, table: DataFrame, weights, least: float) -> DataFrame:
+    """Pairs ``a, b`` with a ``similarity`` of ``least`` or more, of each group's held documents with its others.
+
+    ``groups`` has ``leader, part`` (the group), ``doc_id`` and ``asks``, which is false for the few that are held. The
+    others stream past them, so every document is sent once to each of its groups, and no pairs are.
+    """
+    def work(batches):
+        group, ids, shingles, held = None, [], [], None
+        for batch in batches:
+            a, b, similarity = [], [], []
+            for leader, part, doc, asks, found in zip(*[batch.column(c).to_pylist() for c in ("leader", "part", "doc_id", "asks", "shingles")]):
+                if (leader, part) != group:
+                    group, ids, shingles, held = (leader, part), [], [], None
+                if not asks:
+                    ids.append(doc)
+                    shingles.append(found)
+                elif ids:
+                    held = held or Held(ids, shingles, weights.value)
+                    score = held.similarity(found)
+                    for i in np.flatnonzero(score >= least):
+                        a.append(ids[i])
+                        b.append(doc)
+                        similarity.append(float(score[i]))
+            yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind), pa.array(similarity, pa.float64())], ["a", "b", "similarity"])
+
+    kind = to_arrow_type(groups.schema["doc_id"].dataType)
+    rows = groups.join(table, "doc_id").repartition("leader", "part").sortWithinPartitions("leader", "part", "asks")
+    name = dict(groups.dtypes)["doc_id"]
+    return rows.mapInArrow(work, f"a {name}, b {name}, similarity double")
 
 
 def weighted_limit(least: float) -> float:
@@ -185,25 +238,6 @@ def weighted_limit(least: float) -> float:
     return COMMON * least / (COMMON * least + 1 - least)
 
 
-def similar_pairs(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """Those of the pairs ``a, b`` with a ``similarity`` of ``least`` or more, by the weights of all their shingles."""
-    def side(name: str) -> DataFrame:
-        return vectors.toDF(name, f"{name}_shingles", f"{name}_weights")
-
-    def compare(batches):
-        for batch in batches:
-            same, columns = [], [batch.column(f"{x}_{y}") for x in "ab" for y in ("shingles", "weights")]
-            for row in zip(*columns):
-                s, t, u, v = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, ("u8", "f4", "u8", "f4")))
-                same.append(similarity((s, t), (u, v)))
-            yield batch.select(["a", "b"]).append_column("similarity", pa.array(same, pa.float64())).filter(
-                pa.array(np.array(same) >= least, pa.bool_()))
-
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *[f"{x}_{y}" for x in "ab" for y in ("shingles", "weights")])
-    kind = dict(pairs.dtypes)["a"]
-    return joined.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
-
-
 def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame:
     """Links ``a, b`` that join similar documents, found band by band.
 
@@ -219,7 +253,7 @@ def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame
     size = members.groupBy("band").agg(F.count("*").alias("size"))
     company = members.join(size, "band").groupBy("doc_id").agg(F.sum("size").alias("company"))
     members = saved(members.join(company, "doc_id"), "band-members")
-    table = saved(vectors(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), weights).dropDuplicates(["doc_id"]), "vectors")
+    table = saved(vectors(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "vectors")
     limit = weighted_limit(least)
     reach = 1 - limit + 1e-6  # the distance of linked documents at most, with room for rounding
     met, leaders = None, 1
@@ -227,10 +261,9 @@ def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame
         leading = members.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("part")).agg(
             F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("a")).select("band", "a")
         meeting = members.select("band", F.col("doc_id").alias("b")).join(leading, "band")
-        pairs = meeting.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        near = saved(similar_pairs(pairs, table, limit - reach), "near-pairs")
-        both = near.unionAll(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
-        new = saved(meeting.join(both, ["a", "b"]).select("band", "a", "b", "similarity"), "met-leaders")
+        pairs = meeting.select(F.col("a").alias("leader"), F.lit(0).alias("part"), F.col("b").alias("doc_id")).distinct()
+        near = compare(pairs.withColumn("asks", F.col("leader") != F.col("doc_id")), table, weights, limit - reach)
+        new = saved(meeting.join(near, ["a", "b"]).select("band", "a", "b", "similarity"), "met-leaders")
         met = new if met is None else met.unionAll(new)
         settled = meeting.where("a = b").select("band", "b").unionAll(new.where(F.col("similarity") >= limit).select("band", "b"))
         rest = members.join(settled.withColumnRenamed("b", "doc_id"), ["band", "doc_id"], "left_anti")
@@ -239,23 +272,25 @@ def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame
         return members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     matched = met.where(F.col("similarity") >= limit)
     joined = saved(components(matched.select("a", "b")), "joined")
-    return joined.toDF("a", "b").unionAll(missed_links(met.where(F.col("similarity") < limit), matched, joined, table, limit, reach))
+    return joined.toDF("a", "b").unionAll(missed_links(met.where(F.col("similarity") < limit), matched, joined, table, weights, limit))
 
 
-def missed_links(near: DataFrame, matched: DataFrame, joined: DataFrame, table: DataFrame, limit: float, reach: float) -> DataFrame:
-    """Links ``a, b`` between documents that a leader matched and others of the band that it nearly matched.
+def missed_links(near: DataFrame, matched: DataFrame, joined: DataFrame, table: DataFrame, weights, limit: float) -> DataFrame:
+    """Links ``a, b`` between documents that a leader matched and others that it nearly matched.
 
-    ``near`` and ``matched`` have ``band, a`` (the leader), ``b`` and ``similarity``; ``joined`` has the
-    ``component`` of every ``node`` that is linked already.
+    ``near`` and ``matched`` have ``a`` (the leader) and ``b``; ``joined`` has the ``component`` of every ``node``
+    that is linked already. Where many documents nearly match a leader, they are held in several parts.
     """
     def component(name: str) -> DataFrame:
         return joined.toDF(name, f"{name}_component")
 
-    apart = near.join(component("a"), "a").join(component("b"), "b", "left").where(
-        "b_component is null or a_component != b_component").select("band", "a", F.col("b").alias("other"), F.col("similarity").alias("s"))
-    pairs = matched.join(apart, ["band", "a"]).where(F.col("similarity") - F.col("s") <= reach).select(
-        F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct()
-    return saved(similar_pairs(pairs, table, limit), "links").select("a", "b")
+    apart = saved(near.select("a", "b").distinct().join(component("a"), "a").join(component("b"), "b", "left").where(
+        "b_component is null or a_component != b_component").select(F.col("a").alias("leader"), F.col("b").alias("doc_id")), "apart")
+    parts = apart.groupBy("leader").agg(F.ceil(F.count("*") / HELD).cast("int").alias("parts"))
+    held = apart.join(parts, "leader").select("leader", F.pmod(F.hash("doc_id"), "parts").alias("part"), "doc_id", F.lit(False).alias("asks"))
+    asking = matched.select(F.col("a").alias("leader"), F.col("b").alias("doc_id")).distinct().join(parts, "leader").select(
+        "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "doc_id", F.lit(True).alias("asks"))
+    return saved(compare(held.unionAll(asking), table, weights, limit), "links").select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -32,11 +32,11 @@ GROUP_ROWS = 50_000
 PIECES = "piece int, start long, length long, ids binary"
 
 
-def document_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int = SEQUENCE) -> DataFrame:
+def document_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int = SEQUENCE, id_type: str = "<u4") -> DataFrame:
     """Token ids of every document in pieces of at most ``capacity``: ``doc_id, piece, start, length, ids``.
 
-    ``definition`` is the content of a tokenizer file. ``ids`` are unsigned
-    little-endian 32-bit integers.
+    ``definition`` is the content of a tokenizer file. ``ids`` are unsigned little-endian integers of 32 bits, or of
+    16 bits with the ``id_type`` ``<u2``, which is enough for vocabularies of up to 65,536 tokens.
     """
     def cut(batches):
         encode = encoder(definition).encode
@@ -50,7 +50,7 @@ def document_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int
             yield pa.RecordBatch.from_arrays([
                 chunk.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
                 pa.array(np.minimum(size[row] - start, capacity)),
-                pa.array([ids[r][s:s + capacity].astype("<u4").tobytes() for r, s in zip(row, start)], pa.binary()),
+                pa.array([ids[r][s:s + capacity].astype(id_type).tobytes() for r, s in zip(row, start)], pa.binary()),
             ], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {dict(docs.dtypes)['doc_id']}, {PIECES}")
