@@ -42,10 +42,11 @@ def benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of what is left into sequences of 2,048.
 
-    A sequence is the ``ids`` of all rows with its ``sequence_id``, in the order of ``offset``.
+    A sequence is the ``ids`` of all rows with its ``sequence_id``, in the order of ``offset``: unsigned
+    little-endian 16-bit integers, as the vocabulary has fewer than 65,536 tokens.
     """
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    pieces = saved(packing.document_pieces(docs, definition, 0).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = saved(packing.document_pieces(docs, definition, 0, id_type="<u2").withColumn("row", F.monotonically_increasing_id()), "pieces")
     # Packing needs lengths only; the ids would fill the memory of the tasks that pack.
     places = packing.pack(pieces.drop("ids")).select("row", "sequence_id", "offset")
     return pieces.join(places, "row").drop("row")
