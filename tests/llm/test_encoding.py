@@ -27,7 +27,6 @@ def texts():
 
 def whole(name, texts, end):
     t = Tokenizer.from_str(definition(name))
-    t.encode_special_tokens = True
     return [x.ids + [end] for x in t.encode_batch([x or "" for x in texts], add_special_tokens=False)]
 
 
@@ -93,9 +92,9 @@ def test_pipeline_returns_whole_sequences(spark, texts):
     for r in sorted(rows, key=lambda r: r["offset"]):
         sequences[r["sequence_id"]] = sequences.get(r["sequence_id"], b"") + r["ids"]
     for r in sorted(rows, key=lambda r: r["start"]):
-        part = sequences[r["sequence_id"]][4 * r["offset"]:4 * (r["offset"] + r["length"])]
-        found.setdefault(r["doc_id"], []).append(np.frombuffer(part, "<u4").tolist())
-    assert max(map(len, sequences.values())) <= 4 * packing.SEQUENCE
+        part = sequences[r["sequence_id"]][2 * r["offset"]:2 * (r["offset"] + r["length"])]
+        found.setdefault(r["doc_id"], []).append(np.frombuffer(part, "<u2").tolist())
+    assert max(map(len, sequences.values())) <= 2 * packing.SEQUENCE
     for i, ids in enumerate(whole(FILES[1], texts, 0)):
         assert sum(found[i], []) == (ids * 2 if i < 7 else ids)
 

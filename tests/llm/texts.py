@@ -20,5 +20,5 @@ def table(spark, texts, start: int = 0):
 
 
 ODD = [None, "", "   ", "\n\t ", "one", "Two  words\n", "é" * 50, "x" * 3000, "a b " * 400,
-       "<|endoftext|> is only text", "tab\tand hard space", "ümlaut ÜMLAUT 漢字 12,5 it's",
+       "<|endoftext|> a", "in<|endoftext|> <|startoftext|>the middle <|endoftext", "tab\tand hard space", "ümlaut ÜMLAUT 漢字 12,5 it's",
        "we're they'll O'Neil I'd, don't! İstanbul ŉa ßtraße, ﬁn ªb ǆ Ångström; ĳs: e\u0301t\u0301e. a.b ..., x?! 'so' \x1c end"]

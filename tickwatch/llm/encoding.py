@@ -3,7 +3,8 @@
 Texts are cut before every single space that stands between two visible
 characters. Byte-level and word-level tokenizers never build a token across
 such a place, so the pieces' ids put together are the text's ids. Words repeat
-so often that most pieces come from the worker's cache.
+so often that most pieces come from the worker's cache. Texts that hold one of the
+tokenizer's added tokens, such as ``<|endoftext|>``, are encoded whole.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added)) if added else None
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._learn_words()
@@ -82,6 +84,11 @@ class Encoder:
         """The ids of each text followed by ``end_id``; null is an empty text."""
         end, result = self._ids([end_id]), []
         for text in texts:
+            if text and self.added and self.added.search(text):
+                # The tokenizer takes such tokens out of the text before it looks at the words around them.
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                result.append(np.frombuffer(self._ids(ids) + end, self.dtype))
+                continue
             pieces = (text or "").split(" ") if not text or not UNEVEN.search(text) else CUT.split(text)
             # The space before a piece goes without saying, so the first piece, which has none, is marked by one.
             pieces[0] = " " + pieces[0]

@@ -183,6 +183,7 @@ def _parsed(docs: DataFrame, report: bool) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups, parts = math.ceil(size / TASK_BYTES) | 1, math.ceil(size / 4 / TASK_PHRASES) or 1
     places = repeated_phrases(docs, groups, parts)
+    key = "_group" + "_" * max(map(len, docs.columns))  # longer than any column's name
 
     def cut(table, found):
         doc, start = _unpack(found["docs"], "i8"), _unpack(found["starts"], "i4")
@@ -190,7 +191,7 @@ def _parsed(docs: DataFrame, report: bool) -> DataFrame:
         order = np.lexsort((start, doc))
         doc, start, source, source_start = doc[order], start[order], source[order], source_start[order]
         done = []
-        for chunk in text_chunks(table.drop_columns(["_group"]).to_batches()):
+        for chunk in text_chunks(table.drop_columns([key]).to_batches()):
             words, texts, removed, factors = find_words(chunk.column("text")), chunk.column("text").to_pylist(), [], []
             for row, doc_id in enumerate(_ids(chunk.column("doc_id"))):
                 part = slice(np.searchsorted(doc, doc_id), np.searchsorted(doc, doc_id, side="right"))
@@ -212,7 +213,7 @@ def _parsed(docs: DataFrame, report: bool) -> DataFrame:
 
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).min))
     schema = ", ".join(f"`{k}` {t}" for k, t in docs.dtypes) + (f", n_words long, n_removed long, factors {FACTORS}" if report else "")
-    return docs.withColumn("_group", F.pmod(doc, F.lit(groups))).groupBy("_group").cogroup(
+    return docs.withColumn(key, F.pmod(doc, F.lit(groups))).groupBy(key).cogroup(
         places.groupBy("group")).applyInArrow(cut, schema)
 
 
