@@ -8,6 +8,7 @@ from helpers import assert_same
 from tickwatch.operators import alerts as A
 from tickwatch.operators import rules as R
 from tickwatch.plans import catalog as C
+from tickwatch.plans import replay as replay_plan
 from tickwatch.plans.replay import Replay
 from tickwatch.streaming import catalog as SC
 
@@ -188,8 +189,10 @@ def test_disarm_moves_with_its_rule(spark, rearm):
     assert_same(replay.rules_after(), pd.DataFrame(list(table.values())), RULE_COLS)
 
 
-def test_thousands_of_edits_on_one_code(spark):
+@pytest.mark.parametrize("stretch", [7, 1000])
+def test_thousands_of_edits_on_one_code(spark, monkeypatch, stretch):
     """Made-up: a hot code re-armed, moved between limits and disarmed by thousands of edits."""
+    monkeypatch.setattr(replay_plan, "STRETCH", stretch)
     ticks, rules, _ = moving_rule(spark, False)
     start = pd.Timestamp("2025-06-09 01:30:00", tz="UTC")
     edits = spark.createDataFrame(

@@ -11,7 +11,7 @@ only) keeps the thresholds and no edit can clear a field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions.numbers import decimal_text
@@ -93,6 +93,24 @@ def merge_rules(changes: DataFrame) -> DataFrame:
     return keyed_merge(changes, ["rowkey"], fields, F.col("_order")).select(*RULE_COLUMNS)
 
 
+def rule_history(changes: DataFrame) -> DataFrame:
+    """Every version of every rule row: ``rowkey, version, valid_from, valid_to, cause`` and the row's fields.
+
+    ``changes`` are rule change rows with their ``_order``. The writes of one instant make one version, if they leave
+    any field different. ``cause`` tells what the last of them was: ``base``, ``edit`` or ``alert`` (a disarm).
+    """
+    fields = [c for c in RULE_COLUMNS if c != "rowkey"]
+    in_order = Window.partitionBy("rowkey").orderBy("_order")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = changes.select("rowkey", "_order", F.struct(*[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in fields]).alias("state"),
+                           F.lead("_order.t").over(in_order).alias("next"))
+    settled = state.where(F.col("next").isNull() | (F.col("next") != F.col("_order.t")))
+    new = settled.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    phase, since = F.col("_order.phase"), F.when(F.col("_order.phase") >= 0, F.timestamp_micros("_order.t"))
+    return new.select("rowkey", F.row_number().over(in_order).alias("version"), since.alias("valid_from"), F.lead(since).over(in_order).alias("valid_to"),
+                      F.when(phase < 0, "base").when(phase == 0, "alert").otherwise("edit").alias("cause"), "state.*")
+
+
 def rule_upsert(rules: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply edits to the rule table as partial upserts (stored text kept exactly)."""
     base = rules.select(*RULE_COLUMNS, base_order().alias("_order"))

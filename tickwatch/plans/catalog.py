@@ -19,6 +19,7 @@ from tickwatch.operators import stores as S
 from tickwatch.operators.audit import feed_audit as audit_feed
 from tickwatch.operators.backtest import rule_backtest as backtest_rules
 from tickwatch.operators.followup import followup
+from tickwatch.operators.suggestions import rule_suggestions as suggest_rules
 from tickwatch.operators.words import word_count as count_words
 from tickwatch.plans import jobs
 from tickwatch.plans.replay import Replay
@@ -255,6 +256,16 @@ def rule_backtest(spark, data_dir):
     return backtest_rules(ticks(spark, data_dir), R.rule_scan(rules(spark, data_dir)))
 
 
+def rule_history(spark, data_dir):
+    """Every version of every rule: when it held, and whether an edit or a fired alert made it."""
+    return _replayed(spark, data_dir, "rule_history", lambda replay: replay.history())
+
+
+def rule_suggestions(spark, data_dir, days=1):
+    """For every instrument the tightest limits that would have alerted on at most ``days`` days."""
+    return suggest_rules(ticks(spark, data_dir), days)
+
+
 # Reports ------------------------------------------------------------------
 
 def feed_audit(spark, data_dir):

@@ -37,7 +37,7 @@ from tickwatch.functions.keys import BATCH_SECONDS, batch_id
 from tickwatch.functions.numbers import decimal_text
 from tickwatch.operators.alerts import MATCH_COLUMNS, alert_reason, with_trade_key
 from tickwatch.operators.decode import with_late
-from tickwatch.operators.rules import edit_changes, merge_rules, write_order, base_order, edit_order
+from tickwatch.operators.rules import edit_changes, merge_rules, rule_history, write_order, base_order, edit_order
 from tickwatch.schemas import ARMED, FIRED, RULE_COLUMNS, THRESHOLDS
 from tickwatch.session import materialize
 
@@ -168,30 +168,74 @@ def first_matches(pairs: DataFrame) -> DataFrame:
 FIRING_SCHEMA = "code string, fire_batch bigint, e_start bigint, rule_rowkey string, disarmed string"
 
 
+#: Epochs of a code that one row holds while they are taken in order.
+STRETCH = 1000
+
+
+def _step(last, epoch):
+    """The rows armed in ``epoch`` that no firing up to ``last`` disarmed, and the one that is the rule."""
+    alive = F.filter(epoch["rows"], lambda r: r["since"] > last)
+    return alive, F.get(alive, F.lit(0))
+
+
+def _stretch_starts(stretches: DataFrame) -> DataFrame:
+    """Each stretch of a code with the code's last firing before it: ``code, stretch, last``.
+
+    How a stretch ends depends on that firing only through the rows it disarmed, so a stretch has one outcome for each
+    instant at which such a row was armed. The outcomes are worked out side by side and then looked up in order.
+    """
+    def outcome(start):
+        def fire(last, epoch):
+            return F.coalesce(_step(last, epoch)[1]["first_match"], last)
+        return F.struct(start.alias("start"), F.aggregate("epochs", start, fire).alias("end"))
+
+    armed = F.transform(F.flatten(F.transform("epochs", lambda e: e["rows"])), lambda r: r["since"])
+    before = F.filter(armed, lambda since: since < F.col("epochs")[0]["e_start"])
+    starts = F.array_distinct(F.concat(F.array(F.lit(NO_FIRING).cast("bigint")), before))
+    known = stretches.select("code", F.struct("stretch", F.transform(starts, outcome).alias("outcomes")).alias("s"))
+    codes = known.groupBy("code").agg(F.sort_array(F.collect_list("s")).alias("stretches"))
+
+    def follow(done, stretch):
+        found = F.array_max(F.filter(stretch["outcomes"], lambda o: o["start"] <= done["last"]))
+        last = F.when(found["end"] == found["start"], done["last"]).otherwise(found["end"])
+        here = F.struct(stretch["stretch"].alias("stretch"), done["last"].alias("last"))
+        return F.struct(last.alias("last"), F.concat(done["starts"], F.array(here)).alias("starts"))
+
+    none = F.struct(F.lit(NO_FIRING).cast("bigint").alias("last"), F.array().cast("array<struct<stretch:int,last:bigint>>").alias("starts"))
+    return codes.select("code", F.explode(F.aggregate("stretches", none, follow)["starts"]).alias("s")).select("code", "s.*")
+
+
 def _fold_epochs(candidates: DataFrame, matches: DataFrame) -> DataFrame:
     """Firings (``FIRING_SCHEMA``) of every code, from its epochs with a match taken in order.
 
     In an epoch the rows armed since the code's last firing are alive, and the
     one with the greatest key is the rule. If that rule has a match, the code
-    fires at the first and all alive rows are disarmed.
+    fires at the first and all alive rows are disarmed. A long history is cut into
+    stretches, which different tasks work on.
     """
     rows = (candidates.join(matches.select("code", "e_start").distinct(), ["code", "e_start"], "left_semi")
             .join(matches.withColumnRenamed("rule_rowkey", "rowkey"), ["code", "e_start", "rowkey"], "left"))
     entry = F.struct("rowkey", F.greatest("status_since", "code_since").alias("since"), "first_match")
     epochs = rows.groupBy("code", "e_start").agg(F.sort_array(F.collect_list(entry), asc=False).alias("rows"))
-    codes = epochs.groupBy("code").agg(F.sort_array(F.collect_list(F.struct("e_start", "rows"))).alias("epochs"))
+    number = F.row_number().over(Window.partitionBy("code").orderBy("e_start"))
+    stretches = materialize(epochs.withColumn("stretch", F.floor((number - 1) / STRETCH).cast("int")).groupBy("code", "stretch").agg(
+        F.sort_array(F.collect_list(F.struct("e_start", "rows"))).alias("epochs")))
+    if stretches.where("stretch > 0").isEmpty():
+        started = stretches.withColumn("last", F.lit(NO_FIRING).cast("bigint"))
+    else:
+        started = stretches.join(_stretch_starts(stretches), ["code", "stretch"])
 
     def step(done, epoch):
-        alive = F.filter(epoch["rows"], lambda r: r["since"] > done["last"])
-        rule = F.get(alive, F.lit(0))
+        alive, rule = _step(done["last"], epoch)
         firing = F.struct(rule["first_match"].alias("fire_batch"), epoch["e_start"].alias("e_start"),
                           rule["rowkey"].alias("rule_rowkey"), F.transform(alive, lambda r: r["rowkey"]).alias("disarmed"))
         return F.when(rule["first_match"].isNull(), done).otherwise(
             F.struct(rule["first_match"].alias("last"), F.concat(done["firings"], F.array(firing)).alias("firings")))
 
     kind = "array<struct<fire_batch:bigint,e_start:bigint,rule_rowkey:string,disarmed:array<string>>>"
-    start = F.struct(F.lit(NO_FIRING).cast("bigint").alias("last"), F.array().cast(kind).alias("firings"))
-    firings = codes.select("code", F.explode(F.aggregate("epochs", start, step)["firings"]).alias("f"))
+    start = F.struct(F.col("last"), F.array().cast(kind).alias("firings"))
+    firings = started.select(
+        "code", F.explode(F.aggregate("epochs", start, step)["firings"]).alias("f"))
     return firings.select("code", "f.fire_batch", "f.e_start", "f.rule_rowkey", F.explode("f.disarmed").alias("disarmed"))
 
 
@@ -246,14 +290,19 @@ def disarm_order(fire_batch):
     return write_order(0, fire_batch * F.lit(_MICROS), F.lit(0))
 
 
-def rules_with_disarms(rules: DataFrame, edits: DataFrame, firings: DataFrame) -> DataFrame:
-    """The rule table after all edits and every disarm, each in its place in time."""
+def rule_changes(rules: DataFrame, edits: DataFrame, firings: DataFrame) -> DataFrame:
+    """Every write to the rule table (base rows, edits and disarms), with its place in time in ``_order``."""
     base = rules.select(*RULE_COLUMNS, base_order().alias("_order"))
     changes = edit_changes(edits).select(*RULE_COLUMNS, edit_order().alias("_order"))
     nulls = [F.lit(None).cast("string").alias(c) for c in RULE_COLUMNS if c not in ("rowkey", "status")]
     disarms = firings.select(F.col("disarmed").alias("rowkey"), F.lit(FIRED).alias("status"), *nulls,
                              disarm_order(F.col("fire_batch")).alias("_order"))
-    return merge_rules(base.unionByName(changes).unionByName(disarms))
+    return base.unionByName(changes).unionByName(disarms)
+
+
+def rules_with_disarms(rules: DataFrame, edits: DataFrame, firings: DataFrame) -> DataFrame:
+    """The rule table after all edits and every disarm, each in its place in time."""
+    return merge_rules(rule_changes(rules, edits, firings))
 
 
 class Replay:
@@ -309,6 +358,9 @@ class Replay:
     def rules_after(self) -> DataFrame:
         return rules_with_disarms(self.rules, self.edits, self.firings)
 
+    def history(self) -> DataFrame:
+        return rule_history(rule_changes(self.rules, self.edits, self.firings))
+
     def release(self) -> None:
         self.pairs.unpersist()
         if self._own_candidates:
