@@ -242,7 +242,7 @@ def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame
     """Links ``a, b`` that join similar documents, found band by band.
 
     ``texts`` has ``doc_id`` and ``bands``, one row for each distinct text. In every round the
-    documents that share a band meet its leaders: one at first, then two, four and so on.
+    documents that share a band meet its leaders: one at first, then four times as many each time.
     """
     def crowded(members: DataFrame) -> DataFrame:
         return members.join(members.groupBy("band").count().where("count > 1"), "band", "left_semi")
@@ -267,7 +267,7 @@ def links(texts: DataFrame, docs: DataFrame, weights, least: float) -> DataFrame
         met = new if met is None else met.unionAll(new)
         settled = meeting.where("a = b").select("band", "b").unionAll(new.where(F.col("similarity") >= limit).select("band", "b"))
         rest = members.join(settled.withColumnRenamed("b", "doc_id"), ["band", "doc_id"], "left_anti")
-        members, leaders = saved(crowded(rest), "band-members"), 2 * leaders
+        members, leaders = saved(crowded(rest), "band-members"), 4 * leaders
     if met is None:
         return members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     matched = met.where(F.col("similarity") >= limit)
