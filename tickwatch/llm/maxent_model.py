@@ -3,7 +3,7 @@
 The probability of a word is factored: first its class, then its member of
 that class, each by a softmax over features of the words before it (the last
 word, the last two, and the one before the last alone). Features are hashed into
-weight tables of fixed size. Frequent words are members of their own; all
+weight tables, whose size follows the vocabulary. Frequent words are members of their own; all
 others share members by their ending, and within such a member a word
 counts by its frequency. One imaginary unseen word per member takes
 all words that training did not have, so probabilities never add up to more than one.
@@ -19,6 +19,8 @@ learned and scored once each; with no training text every word is unseen.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +32,9 @@ from tickwatch.llm.words import LOWER_ASCII, NOT_BLANK, Words, find_words, hash_
 CLASSES = MEMBERS = 32
 #: Words with a member of their own; the other members are shared.
 OWN = 768
-#: Rows of each of the two weight tables.
-ROWS = 1 << 13
+#: Each of the two weight tables has this many rows for every unit of the square root of the number of distinct
+#: words. Tables so grow with the corpus, but stay small enough for a task: a billion words ask for a million rows.
+ROWS_PER_ROOT = 32
 #: Words above this share of the training text are looked up in each task: a million at most.
 FREQUENT = 1e-6
 STEP, BATCH = 0.3, 4096
@@ -70,6 +73,7 @@ class Vocabulary:
 
     def __init__(self, counts: DataFrame):
         self.total, self.distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        self.rows = 1 << math.ceil(math.log2(ROWS_PER_ROOT * math.sqrt(self.distinct + 1)))
         frequent = counts.where(F.col("n") > FREQUENT * self.total).toArrow()
         words = frequent["word"].to_numpy().astype(np.int64).view(np.uint64)
         n, ending = frequent["n"].to_numpy().astype(np.int64), frequent["ending"].to_numpy().astype(np.int64)
@@ -116,8 +120,9 @@ class Weights:
 
     def __init__(self, vocabulary: Vocabulary, values: np.ndarray | None = None):
         self.vocabulary = vocabulary
-        self.values = np.zeros((2 * ROWS, CLASSES), np.float32) if values is None else values
-        self.learned = np.zeros(2 * ROWS, np.int64)
+        self.rows = vocabulary.rows
+        self.values = np.zeros((2 * self.rows, CLASSES), np.float32) if values is None else values
+        self.learned = np.zeros(2 * self.rows, np.int64)
 
     def _softmax(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
         scores = self.values[rows[0]]
@@ -131,10 +136,9 @@ class Weights:
     def _steps(self, found: np.ndarray, leaf: np.ndarray):
         """For both softmaxes: the rows of the features, the probabilities and the right outcome."""
         group, member = np.divmod(leaf, MEMBERS)
-        rows = (found % np.uint64(ROWS)).astype(np.int64)
+        rows = (found % np.uint64(self.rows)).astype(np.int64)
         yield rows, self._softmax(rows, self.vocabulary.class_bias), group
-        # The last two words together say too little about single members to be worth their weights.
-        rows = ROWS + (join_hashes(found[[0, 2]], group.astype(np.uint64)) % np.uint64(ROWS)).astype(np.int64)
+        rows = self.rows + (join_hashes(found, group.astype(np.uint64)) % np.uint64(self.rows)).astype(np.int64)
         yield rows, self._softmax(rows, self.vocabulary.member_bias[group]), member
 
     def learn(self, found: np.ndarray, leaf: np.ndarray) -> None:
@@ -177,7 +181,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     schema = "row long, n double, " + ", ".join(f"{x} double" for x in names)
     learned = docs.select("text").mapInArrow(learn, schema).groupBy("row").agg(
         *[(F.sum(x) / F.sum("n")).alias(x) for x in names]).toArrow()
-    values = np.zeros((2 * ROWS, CLASSES), np.float32)
+    values = np.zeros((2 * vocabulary.rows, CLASSES), np.float32)
     for i, name in enumerate(names):
         values[learned["row"].to_numpy(), i] = learned[name].to_numpy()
     return values
