@@ -35,6 +35,8 @@ OWN = 768
 #: Each of the two weight tables has this many rows for every unit of the square root of the number of distinct
 #: words. Tables so grow with the corpus, but stay small enough for a task: a billion words ask for a million rows.
 ROWS_PER_ROOT = 32
+#: Few words still make many pairs, so tables have at least this many rows.
+LEAST_ROWS = 1 << 13
 #: Words above this share of the training text are looked up in each task: a million at most.
 FREQUENT = 1e-6
 STEP, BATCH = 0.3, 4096
@@ -73,7 +75,7 @@ class Vocabulary:
 
     def __init__(self, counts: DataFrame):
         self.total, self.distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        self.rows = 1 << math.ceil(math.log2(ROWS_PER_ROOT * math.sqrt(self.distinct + 1)))
+        self.rows = max(LEAST_ROWS, 1 << math.ceil(math.log2(ROWS_PER_ROOT * math.sqrt(self.distinct + 1))))
         frequent = counts.where(F.col("n") > FREQUENT * self.total).toArrow()
         words = frequent["word"].to_numpy().astype(np.int64).view(np.uint64)
         n, ending = frequent["n"].to_numpy().astype(np.int64), frequent["ending"].to_numpy().astype(np.int64)
@@ -138,7 +140,8 @@ class Weights:
         group, member = np.divmod(leaf, MEMBERS)
         rows = (found % np.uint64(self.rows)).astype(np.int64)
         yield rows, self._softmax(rows, self.vocabulary.class_bias), group
-        rows = self.rows + (join_hashes(found, group.astype(np.uint64)) % np.uint64(self.rows)).astype(np.int64)
+        # The last two words together say too little about single members: held-out texts score lower with them.
+        rows = self.rows + (join_hashes(found[[0, 2]], group.astype(np.uint64)) % np.uint64(self.rows)).astype(np.int64)
         yield rows, self._softmax(rows, self.vocabulary.member_bias[group]), member
 
     def learn(self, found: np.ndarray, leaf: np.ndarray) -> None:
