@@ -1,16 +1,20 @@
 """Find licence notices by comparing passages with licence templates.
 
-A passage is a line, or a paragraph between blank lines. Passage and template
+A passage is a line, a paragraph between blank lines, or a run of words within longer text. Passage and template
 are reduced to lower-case words and compared by the Dice coefficient of
 their sets of word pairs. A coefficient of at least ``t`` needs sizes within a
 factor of ``(2 - t) / t``, and leaves few of the template's pairs unmatched. So a text
 without any of the template's telling words is left out before it is split.
 Everything is joins and aggregations.
 
+Runs are as long as their template. Word pairs that a text shares with a template are dealt into buckets of the
+template's length, so a run is found within two neighbouring buckets, however long the text is.
+
 Defined cases: null and empty texts have no notices; a passage of one word has
 no word pairs and matches nothing; a passage that a document repeats, or that
 repeated rows hold, is given once; of equally similar templates the first by
-name is given.
+name is given. A run is given, in lower-case words, only for a licence that no whole line or paragraph of
+the document matches: the most similar one, and the first of equals.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.llm.tables import saved
+
 SIMILARITY = 0.8
 #: Every task gets all templates, so more words than this are refused.
 TEMPLATE_WORDS = 500_000
@@ -87,6 +93,37 @@ def telling_words(templates: list[list[str]], similarity: float) -> list[str]:
     return sorted(found)
 
 
+def similar_runs(docs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
+    """The best run of words for each licence of a document: ``doc_id, text, licence, similarity, start, size``.
+
+    ``known`` has the word pairs of the templates (``licence, template, size, pair``). A run has as many pairs as its
+    template has distinct ones. The best run can be moved to begin at a shared pair, so only those begin one.
+    ``text`` is a hash of the document's text, ``start`` the run's first word and ``size`` its number of pairs.
+    """
+    w = words(F.col("text"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text"), w.alias("w"))
+    pairs = F.zip_with("w", F.expr("slice(w, 2, size(w))"), lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b)))
+    shared = texts.select("doc_id", "text", F.posexplode(pairs).alias("at", "pair")).join(F.broadcast(known), "pair")
+    # A run that begins in a bucket ends in it or in the next one.
+    bucket = F.floor(F.col("at") / F.col("size"))
+    dealt = shared.withColumn("bucket", F.explode(F.array(bucket, bucket - 1)))
+
+    def enough(common: Column) -> Column:
+        return common / F.col("size") >= similarity
+
+    groups = dealt.groupBy("doc_id", "text", "licence", "template", "size", "bucket").agg(
+        F.collect_set(F.struct("at", "pair")).alias("hits")).where(enough(F.size(F.array_distinct("hits.pair"))))
+
+    def run(first: Column) -> Column:
+        inside = F.filter("hits", lambda h: (h["at"] >= first["at"]) & (h["at"] < first["at"] + F.col("size")))
+        return F.struct(F.size(F.array_distinct(F.transform(inside, lambda h: h["pair"]))).alias("common"), (-first["at"]).alias("before"))
+
+    best = groups.withColumn("run", F.array_max(F.transform("hits", run))).where(enough(F.col("run.common")))
+    order = F.struct((F.col("run.common") / F.col("size")).alias("similarity"), "size", "run.before", "text")
+    return best.groupBy("doc_id", "licence").agg(F.max(order).alias("r")).select(
+        "doc_id", "r.text", "licence", "r.similarity", (-F.col("r.before")).alias("start"), "r.size")
+
+
 def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Passages that match a template: ``doc_id, passage, licence, similarity``.
 
@@ -109,7 +146,8 @@ def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float =
 
     paragraphs, lines = F.split("text", r"\n[ \t\r]*\n"), F.split("text", "\n")
     # Pairs may repeat in a passage, so only the lower bound on distinct pairs holds for its number of words.
-    passages = docs.where(may_match("text")).select("doc_id", F.explode(F.array_union(lines, paragraphs)).alias("passage")).where(
+    docs = docs.where(may_match("text")).select("doc_id", "text")
+    passages = docs.select("doc_id", F.explode(F.array_union(lines, paragraphs)).alias("passage")).where(
         F.length("passage") > 2 * ((shortest or 0) - 1) / ratio).where(
         may_match("passage")).withColumn("w", words(F.col("passage")))
     passages = passages.select("doc_id", "passage", word_pairs("w").alias("pairs")).where(
@@ -121,5 +159,12 @@ def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float =
     scored = common.withColumn("similarity", 2 * F.col("common") / (F.col("own") + F.col("size"))).where(
         F.col("similarity") >= similarity)
     best = F.struct(-F.col("similarity"), "licence")
-    return scored.groupBy("doc_id", "passage").agg(
-        F.min_by("licence", best).alias("licence"), F.max("similarity").alias("similarity"))
+    whole = saved(scored.groupBy("doc_id", "passage").agg(
+        F.min_by("licence", best).alias("licence"), F.max("similarity").alias("similarity")), "licences")
+    same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id"))
+    runs = similar_runs(docs, known, similarity).alias("a").join(
+        whole.alias("b"), same & (F.col("a.licence") == F.col("b.licence")), "left_anti")
+    inside = runs.alias("a").join(docs.distinct().alias("b"), same & (F.col("a.text") == F.xxhash64("b.text"))).select(
+        "a.doc_id", F.array_join(F.slice(words(F.col("b.text")), F.col("start") + 1, F.col("size") + 1), " ").alias("passage"),
+        "licence", "similarity")
+    return whole.unionByName(inside)
