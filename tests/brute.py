@@ -215,7 +215,7 @@ def replay(ticks: pd.DataFrame, rules: pd.DataFrame, edits: pd.DataFrame):
             if why:
                 fired.append({"topic": t["topic"], "partition": t["partition"], "offset": t["offset"],
                               "rowkey": trade_key(t), "code": t["code"], "close": t["close"], "reason": why,
-                              "batch_id": n})
+                              "batch_id": n, "rule": rule})
                 hit_codes.add(t["code"])
         for row in table.values():
             if row["code"] in hit_codes and row["status"] == "2":
@@ -377,3 +377,41 @@ def bars(trades: pd.DataFrame, minutes=30):
                     "vwap": single(float(sum(t["close"] * t["lots"] for t in priced) / lots)) if price else None,
                     "lots": sum(t["lots"] for t in rows), "trades": len(rows)})
     return pd.DataFrame(out)
+
+
+def corrections(captures: pd.DataFrame, rules: pd.DataFrame, edits: pd.DataFrame):
+    """Every alert of a relayed feed with the corrections that came in after it."""
+    ticks, out = captured(captures), []
+    fired, _ = replay(ticks, rules, edits)
+    raw = {(r.topic, r.partition, r.offset): (bytes(r.value), r.timestamp) for r in captures.itertuples() if r.value is not None}
+    by_key, by_id = {}, {}
+    for t in records(ticks):
+        if t["time"] is not None:
+            ident = t["topic"], t["partition"], t["offset"]
+            by_id[ident] = {**t, "id": ident, "at": utc(t["ingest_ts"]), "sending": raw[ident]}
+            by_key.setdefault(trade_key(t), []).append(by_id[ident])
+    for f in fired.to_dict("records"):
+        own, key = by_id[f["topic"], f["partition"], f["offset"]], by_key[f["rowkey"]]
+        later = [t for t in key if t["at"] > own["at"] and not any(u["sending"] == t["sending"] and u["at"] < t["at"] for u in key)]
+        last = max(later, key=lambda t: (t["at"], t["id"]), default=None)
+        same = last is None or all(last[c] == own[c] for c in ("close", "pct_change", "turnover_rate"))
+        verdict = "unchanged" if same else "confirmed" if reason(last, f["rule"]) else "withdrawn"
+        out.append({**f, "corrections": len(later), "last_close": last and last["close"], "verdict": verdict})
+    return pd.DataFrame(out)
+
+
+def silent(ticks: pd.DataFrame, rules: pd.DataFrame, minutes=30):
+    """Every silence of at least ``minutes`` of a code with a rule, within the trading sessions."""
+    at, out = {}, []
+    for t in records(ticks):
+        ts = utc(t["ingest_ts"])
+        for start, end in (("01:30", "03:30"), ("05:00", "07:00")):
+            begin, stop = (pd.Timestamp(f"{ts.date()} {x}", tz="UTC") for x in (start, end))
+            if begin <= ts < stop:
+                at.setdefault((begin, stop), {}).setdefault(t["code"], []).append(ts)
+    for code in {r["code"] for r in records(rules)} - {None}:
+        for (begin, stop), heard in at.items():
+            edges = [begin, *sorted(heard.get(code, [])), stop]
+            out += [{"code": code, "silent_from": a.tz_localize(None).to_pydatetime(), "silent_until": b.tz_localize(None).to_pydatetime()}
+                    for a, b in zip(edges, edges[1:]) if b - a >= pd.Timedelta(minutes=minutes)]
+    return pd.DataFrame(out).astype(object)

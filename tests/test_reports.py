@@ -11,9 +11,10 @@ import brute
 from helpers import assert_same
 from tickwatch.operators.audit import feed_audit
 from tickwatch.operators.bars import trade_bars
+from tickwatch.operators.corrections import judge_alerts, received_ticks
 from tickwatch.operators.followup import followup
 from tickwatch.plans import catalog as C
-from tickwatch.schemas import MESSAGE_SCHEMA, TICK_COLUMNS
+from tickwatch.schemas import CAPTURE_SCHEMA, MESSAGE_SCHEMA, THRESHOLDS, TICK_COLUMNS
 
 FOLLOWUP = ["topic", "partition", "offset", "code", "reason", "close", "followers", "high_after", "low_after", "last_after", "move_pct"]
 BARS = ["code", "trade_date", "bar_start", "open", "high", "low", "close", "vwap", "lots", "trades"]
@@ -35,6 +36,37 @@ def test_followup_equals_brute_force(spark, data):
     assert_same(found.withColumn("move_pct", F.col("move_pct").cast("float")), want, FOLLOWUP)
 
 
+CORRECTIONS = ["topic", "partition", "offset", "rowkey", "code", "reason", "close", "corrections", "last_close", "verdict"]
+
+
+def test_alert_corrections_equal_brute_force(spark, data):
+    found = C.alert_corrections(spark, data)
+    assert found.columns == CORRECTIONS
+    want = brute.corrections(*[raw(data, name) for name in ("tick_captures", "alert_rules", "rule_edits")])
+    assert_same(found, want, CORRECTIONS)
+
+
+def test_corrections_of_one_alert(spark):
+    """Made-up feed: an alert at 12, quoted again as 9, as 11 and once more unchanged."""
+    at = datetime.datetime(2024, 1, 2, 9, 30, tzinfo=datetime.timezone.utc)
+    quotes = [(0, 0, 12), (1, 5, 9), (2, 60, 11), (3, 90, 12)]  # offset, seconds to its receipt, price
+    payload = '{"code":"000001","time":"09:30:00","close":%d}'
+
+    def verdict(quotes, limit="10"):
+        rows = [(None, (payload % p).encode(), "a", 0, o, at + datetime.timedelta(seconds=0 if p == 12 else s), at + datetime.timedelta(seconds=s))
+                for o, s, p in quotes]
+        captures = spark.createDataFrame(rows * 2, CAPTURE_SCHEMA)
+        fired = spark.createDataFrame([("a", 0, 0, "000001_2024-01-02 09:30:00", "price_high", Decimal(limit), None, None, None, None)],
+                                      "topic string, partition int, offset long, rowkey string, reason string, " + ", ".join(
+                                          f"{t} decimal(20,8)" for t in THRESHOLDS))
+        row = judge_alerts(fired, received_ticks(captures)).collect()
+        return [(r["corrections"], r["last_close"], r["verdict"]) for r in row]
+
+    assert verdict(quotes) == [(2, 11, "confirmed")]
+    assert verdict(quotes, "12") == [(2, 11, "withdrawn")]
+    assert verdict([quotes[0], quotes[3]]) == verdict(quotes[:1]) == [(0, None, "unchanged")]
+
+
 def test_followup_at_its_borders(spark):
     """Made-up ticks: at the alert's own instant, just inside and just outside the horizon, and one code with most of them."""
     start = pd.Timestamp("2024-01-02 09:59:59.999", tz="UTC")

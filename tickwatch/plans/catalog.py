@@ -18,13 +18,14 @@ from tickwatch.operators import rules as R
 from tickwatch.operators import stores as S
 from tickwatch.operators.audit import feed_audit as audit_feed
 from tickwatch.operators.backtest import rule_backtest as backtest_rules
+from tickwatch.operators.corrections import judge_alerts, received_ticks
 from tickwatch.operators.followup import followup
 from tickwatch.operators.suggestions import rule_suggestions as suggest_rules
 from tickwatch.operators.words import word_count as count_words
 from tickwatch.plans import jobs
 from tickwatch.plans.replay import Replay
 from tickwatch.plans.trade_history import TradeHistory
-from tickwatch.schemas import RECORD_ID, TICK_COLUMNS
+from tickwatch.schemas import RECORD_ID, THRESHOLDS, TICK_COLUMNS
 from tickwatch.session import materialize, new_work_dir
 from tickwatch.sources.tables import (CAPTURES, EDITS, MESSAGES, RULES, TEXT_LINES, read_edits, read_messages,
                                       read_rules, read_text_lines, table_path)
@@ -221,12 +222,12 @@ def rule_disarm(spark, data_dir):
 
 # Replay with edits --------------------------------------------------------
 
-def _replayed(spark, data_dir, name, result):
+def _replayed(spark, data_dir, name, result, decode=ticks):
     """Run a replay, write ``result(replay)`` to a job folder, release the replay's cache, read back.
 
     The decoded ticks are a table of their own, so that each payload is parsed once.
     """
-    decoded = spark.read.parquet(jobs.write_table(ticks(spark, data_dir), new_work_dir(spark, "ticks")))
+    decoded = spark.read.parquet(jobs.write_table(decode(spark, data_dir), new_work_dir(spark, "ticks")))
     replay = Replay(decoded, rules(spark, data_dir), edits(spark, data_dir))
     try:
         path = jobs.write_table(result(replay), new_work_dir(spark, name))
@@ -251,6 +252,16 @@ def alert_followup(spark, data_dir, horizon_minutes=30):
         materialize(replay.fired_by(replay.firings, keep=("ingest_ts",))), replay.ticks_read, horizon_minutes))
 
 
+def alert_corrections(spark, data_dir):
+    """For every alert of the relayed feed, whether it still holds after the feed's later corrections."""
+    def judged(replay):
+        limits = replay.candidates.select("code", "e_start", F.col("rowkey").alias("rule_rowkey"), *THRESHOLDS)
+        fired = replay.fired_by(replay.firings, keep=("e_start", "rule_rowkey"))
+        return judge_alerts(materialize(fired.join(limits, ["code", "e_start", "rule_rowkey"])), replay.ticks_read)
+
+    return _replayed(spark, data_dir, "alert_corrections", judged, lambda *source: received_ticks(captures(*source)))
+
+
 def rule_backtest(spark, data_dir):
     """How often and when each stored rule would have been breached over the whole feed."""
     return backtest_rules(ticks(spark, data_dir), R.rule_scan(rules(spark, data_dir)))

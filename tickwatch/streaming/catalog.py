@@ -24,6 +24,7 @@ from tickwatch.sources.stream import per_topic_union, tick_stream
 from tickwatch.sources.tables import CAPTURES, EDITS, MESSAGES, RULES, table_path
 from tickwatch.streaming import jobs as J
 from tickwatch.streaming.compaction import alert_store_cells, compact_alert_store
+from tickwatch.streaming.silence import init_silence_tables, read_silences, silence_handler
 
 
 def _messages_path(data_dir: str) -> str:
@@ -161,6 +162,17 @@ def stream_rule_refresh(spark, data_dir, topics=None):
     return J.read_rules_used(spark, root)
 
 
+def stream_silent_codes(spark, data_dir, minutes=30, topics=None):
+    """Instruments with a rule that sent no tick for ``minutes`` of trading, and when."""
+    rules_path = table_path(data_dir, RULES)
+
+    def handler(root):
+        init_silence_tables(spark, root)
+        return silence_handler(spark, root, rules_path, minutes)
+
+    return read_silences(spark, _run(spark, "silent_codes", handler, data_dir, topics), rules_path, minutes)
+
+
 def stream_fanout(spark, data_dir):
     """Per micro-batch, how many rows each output of the alert loop received from one decode."""
     root = run_alert_loop(spark, data_dir, store_trades=True, name="fanout")
