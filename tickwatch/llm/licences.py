@@ -164,7 +164,7 @@ def licence_passages(docs: DataFrame, templates: DataFrame, similarity: float =
     same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id"))
     runs = similar_runs(docs, known, similarity).alias("a").join(
         whole.alias("b"), same & (F.col("a.licence") == F.col("b.licence")), "left_anti")
-    inside = runs.alias("a").join(docs.distinct().alias("b"), same & (F.col("a.text") == F.xxhash64("b.text"))).select(
+    inside = runs.alias("a").join(docs.alias("b"), same & (F.col("a.text") == F.xxhash64("b.text"))).select(
         "a.doc_id", F.array_join(F.slice(words(F.col("b.text")), F.col("start") + 1, F.col("size") + 1), " ").alias("passage"),
         "licence", "similarity")
-    return whole.unionByName(inside)
+    return whole.unionByName(inside.distinct())
