@@ -135,3 +135,11 @@ def test_spaced_payload_fails_when_split(spark):
     # Made-up payload with a space after the colon, as some producers write.
     tokens = D.classify_tokens(messages(spark, ['{"code": "1"}'])).orderBy("pos").collect()
     assert [r["reason"] for r in tokens] == ["malformed", "malformed"]
+
+
+def test_text_that_holds_no_whole_object_is_malformed(spark):
+    # Made-up pieces of payloads, as splitting leaves them.
+    pieces = ['{"code":"1","datetime":"2025-06-09', '09:15:06"}', "{", "}", "null", "5", "[1]", '"code":"1"', "}{"]
+    found = D.classify_records(messages(spark, [*pieces, '{"code":"1"}'])).orderBy("offset").collect()
+    assert [r["reason"] for r in found] == [D.MALFORMED] * len(pieces) + [None]
+    assert [r["value"] for r in found][:-1] == pieces

@@ -82,9 +82,12 @@ def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "ti
     # columns cannot be pushed below it, so each payload is parsed exactly
     # once, after any shuffle above the scan, rather than again inside a filter.
     schema = TEXT_SCHEMA + "".join(f", `{name}` STRING" for name in timestamp_fields)
+    # Text without both braces holds no object. Most tokens of a split payload are such pieces, and
+    # the reader takes far longer to fail on them than to read an object.
+    closed = F.when(F.contains(text, F.lit("{")) & F.contains(text, F.lit("}")), text)
     parsed = df.select(*keep, F.col(ts_col).alias("ingest_ts"), text.alias("_text"),
                        F.explode(F.array(F.from_json(
-                           F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), schema, JSON_OPTIONS))).alias("_j"))
+                           F.regexp_replace(closed, BARE_NUMBER, '$1"$2"'), schema, JSON_OPTIONS))).alias("_j"))
     j = F.col("_j")
     raw = {name: j.getField(name) for name in WIRE_TO_COLUMN}
     malformed = (F.col("_text").isNull() | (F.length(F.trim(F.col("_text"))) == 0)
