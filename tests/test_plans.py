@@ -46,3 +46,12 @@ def test_replay_joins_by_equality_in_the_jvm(spark, sf001):
     pairs = match_pairs(timed_ticks(C.ticks(spark, sf001)), rules)
     text = plan(resolve_firings(rules, first_matches(pairs)))
     assert not any(node in text for node in (*PYTHON_NODES, "NestedLoopJoin", "CartesianProduct"))
+
+
+def test_copies_of_ticks_match_once(spark, odd):
+    rules = armed_candidates(rule_versions(C.rules(spark, odd), C.edits(spark, odd))).persist()
+    ticks = timed_ticks(C.ticks(spark, odd)).persist()
+    once = match_pairs(ticks, rules)
+    twice = match_pairs(ticks.unionAll(ticks), rules, copies=True)
+    assert once.count() > 0
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()

@@ -144,15 +144,17 @@ def in_force(ticks: DataFrame, rules: DataFrame) -> DataFrame:
     return found.drop("e_end").join(rules, ["code", "e_start"])
 
 
-def match_pairs(ticks: DataFrame, candidates: DataFrame) -> DataFrame:
+def match_pairs(ticks: DataFrame, candidates: DataFrame, copies: bool = False) -> DataFrame:
     """Every (tick, armed rule version) pair of a code epoch where the tick passes a test.
 
     Columns: the tick's ``MATCH_COLUMNS`` (``reason`` against that version)
     plus ``ingest_ts``, ``e_start`` and ``rule_rowkey``. Each tick meets only the rows of its own code and batch.
+    With ``copies`` the ticks may hold records more than once; copies are dropped from the matches, which are fewer.
     """
+    ticks = ticks.join(candidates.select("code").distinct(), "code", "left_semi")
     rows = in_force(ticks, candidates).select("code", "batch_id", "e_start", F.col("rowkey").alias("rule_rowkey"), *THRESHOLDS)
-    joined = ticks.join(rows, ["code", "batch_id"])
-    return (joined.withColumn("reason", alert_reason()).where(F.col("reason").isNotNull())
+    matched = ticks.join(rows, ["code", "batch_id"]).withColumn("reason", alert_reason()).where(F.col("reason").isNotNull())
+    return ((matched.distinct() if copies else matched)
             .select(*with_late(ticks, MATCH_COLUMNS), "ingest_ts", "e_start", "rule_rowkey"))
 
 
@@ -319,10 +321,12 @@ class Replay:
     come in parts. Parts may be cut anywhere: further ticks of the batch in which a code last
     fired are tested against the rule that fired. Ticks of batches before
     that one come too late and fire nothing.
+
+    ``copies`` tells that the ticks may hold records more than once.
     """
 
     def __init__(self, ticks: DataFrame, rules: DataFrame, edits: DataFrame,
-                 prior: DataFrame | None = None, candidates: DataFrame | None = None):
+                 prior: DataFrame | None = None, candidates: DataFrame | None = None, copies: bool = False):
         self.ticks_read = ticks
         self.ticks = timed_ticks(ticks)
         self.rules = rules
@@ -333,7 +337,7 @@ class Replay:
             self.versions = rule_versions(rules, edits).persist()
             candidates = armed_candidates(self.versions).persist()
         self.candidates = candidates
-        self.pairs = match_pairs(self.ticks, self.candidates).persist()
+        self.pairs = match_pairs(self.ticks, self.candidates, copies).persist()
 
     @cached_property
     def firings(self) -> DataFrame:

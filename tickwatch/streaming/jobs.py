@@ -200,10 +200,10 @@ def alert_handler(spark: SparkSession, root: str, rules_path: str, edits_path: s
     finished = finished_batches(spark, root)
 
     def alerts(records: DataFrame, epoch: int, pool: ThreadPoolExecutor) -> None:
-        ticks = records.where(F.col("reason").isNull()).select(*D.with_late(records, TICK_COLUMNS)).distinct()
+        ticks = records.where(F.col("reason").isNull()).select(*D.with_late(records, TICK_COLUMNS))
         candidates = timeline.candidates()
         prior = read_fire_state(spark, root, epoch - 1)
-        replay = Replay(ticks, timeline.rules, timeline.edits, prior, candidates)
+        replay = Replay(ticks, timeline.rules, timeline.edits, prior, candidates, copies=True)
         pending = []
         try:
             # Most batches of a live feed match nothing: then the firing search
