@@ -143,3 +143,15 @@ def test_text_that_holds_no_whole_object_is_malformed(spark):
     found = D.classify_records(messages(spark, [*pieces, '{"code":"1"}'])).orderBy("offset").collect()
     assert [r["reason"] for r in found] == [D.MALFORMED] * len(pieces) + [None]
     assert [r["value"] for r in found][:-1] == pieces
+
+
+def test_pieces_of_a_payload_stay_in_one_row(spark):
+    # Made-up payloads.
+    texts = ['{"code": "1", "close": 2}', '{"code":"2"} x  {"code":"3"}', "", "   ", None, "{ }"]
+    msgs = messages(spark, texts)
+    rows = D.classify_split(msgs)
+    assert rows.where("code is null").count() == 5  # one for each text but the null one
+    got = {(r["offset"], r["pos"], r["value"], r["code"]) for r in D.token_rows(rows).collect()}
+    split = {(r["offset"], r["pos"], r["token"]) for r in D.message_split(msgs).collect()}
+    assert {g[:3] for g in got} == split and len(got) == len(split) > 10
+    assert sorted(g[1:] for g in got if g[3]) == [(0, '{"code":"2"}', "2"), (3, '{"code":"3"}', "3")]

@@ -35,6 +35,8 @@ TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name in WIRE_TO_COLUMN) + f", `{_
 # so colons and digits inside them are left alone.
 BARE_NUMBER = (r"""\G((?:[^"':]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|:(?!\s*+-?[0-9]))*+:\s*+)"""
                r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])""")
+# Whole numbers keep their digits anyway, so only text that may hold another number (or a very long one) takes the full match.
+INEXACT_NUMBER = r":\s*+-?(?:[0-9]{19}|[0-9]++[.eE])"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "true",
@@ -82,12 +84,11 @@ def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "ti
     # columns cannot be pushed below it, so each payload is parsed exactly
     # once, after any shuffle above the scan, rather than again inside a filter.
     schema = TEXT_SCHEMA + "".join(f", `{name}` STRING" for name in timestamp_fields)
-    # Text without both braces holds no object. Most tokens of a split payload are such pieces, and
-    # the reader takes far longer to fail on them than to read an object.
-    closed = F.when(F.contains(text, F.lit("{")) & F.contains(text, F.lit("}")), text)
+    # The reader takes far longer to fail on text without an object than to read one.
+    exact = F.when(text.rlike(INEXACT_NUMBER), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
+    closed = F.when(may_hold_object(text), exact)
     parsed = df.select(*keep, F.col(ts_col).alias("ingest_ts"), text.alias("_text"),
-                       F.explode(F.array(F.from_json(
-                           F.regexp_replace(closed, BARE_NUMBER, '$1"$2"'), schema, JSON_OPTIONS))).alias("_j"))
+                       F.explode(F.array(F.from_json(closed, schema, JSON_OPTIONS))).alias("_j"))
     j = F.col("_j")
     raw = {name: j.getField(name) for name in WIRE_TO_COLUMN}
     malformed = (F.col("_text").isNull() | (F.length(F.trim(F.col("_text"))) == 0)
@@ -95,17 +96,19 @@ def parse_ticks(df: DataFrame, text_col: str, keep: list[str], ts_col: str = "ti
     no_code = raw["code"].isNull() | (raw["code"] == "")
     values = {name: decimal_text(raw[name], WIRE_DECIMAL) for name in DECIMAL_WIRE_FIELDS}
     values["dealnowShou"] = integer_text(raw["dealnowShou"])
+    # The numbers come in a step of their own, so that each is worked out once. One step for all would also become
+    # a method too long for the JVM to compile, and run slowly.
+    typed = parsed.select("*", *[value.alias(WIRE_TO_COLUMN[name]) for name, value in values.items()])
     bad = F.lit(False)
-    for name, value in values.items():
-        bad = bad | (raw[name].isNotNull() & value.isNull())
+    for name in values:
+        bad = bad | (raw[name].isNotNull() & F.col(WIRE_TO_COLUMN[name]).isNull())
     reason = (F.when(malformed, F.lit(MALFORMED))
               .when(no_code, F.lit(MISSING_CODE))
               .when(bad, F.lit(BAD_NUMBER)))
-    cols = [raw["code"].alias("code"), raw["time"].alias("time")]
-    cols += [value.alias(WIRE_TO_COLUMN[name]) for name, value in values.items()]
+    cols = [raw["code"].alias("code"), raw["time"].alias("time"), *[WIRE_TO_COLUMN[name] for name in values]]
     cols += [F.try_to_timestamp(j.getField(name), F.lit(pattern)).alias(name)
              for name, pattern in timestamp_fields.items()]
-    return parsed.select(*keep, "ingest_ts", F.col("_text").alias("value"), *cols, reason.alias("reason"))
+    return typed.select(*keep, "ingest_ts", F.col("_text").alias("value"), *cols, reason.alias("reason"))
 
 
 def classify_records(messages: DataFrame, timestamp_fields: dict[str, str] | None = None) -> DataFrame:
@@ -167,13 +170,43 @@ def tick_rejects(messages: DataFrame, distinct: bool = True) -> DataFrame:
     return rejects.distinct() if distinct else rejects
 
 
+def may_hold_object(text: Column) -> Column:
+    """Whether the text has both braces; without them it is malformed for certain."""
+    return F.contains(text, F.lit("{")) & F.contains(text, F.lit("}"))
+
+
+def classify_split(messages: DataFrame) -> DataFrame:
+    """Split each payload on spaces and decode every token that may hold an object.
+
+    Columns as in ``classify_tokens``, and ``pieces``. A payload written with spaces falls into many tokens that
+    are only pieces of an object. Such a payload has one row for all of them, with its text in ``pieces``, until
+    ``token_rows`` takes them apart.
+    """
+    text, token = F.col("_text"), F.col("token")
+    records = messages.select(*RECORD_ID, "timestamp", payload_text(F.col("value")).alias("_text"))
+    # The first element stands for all pieces.
+    places = F.concat(F.array(F.lit(None).cast("string")), split_spaces(text))
+    rows = records.select("*", F.posexplode(places).alias("place", "token"))
+    whole = (F.col("place") == 0) & (F.contains(text, F.lit(" ")) | ~may_hold_object(text))
+    rows = rows.where(whole | may_hold_object(token)).select(
+        *RECORD_ID, "timestamp", F.when(F.col("place") > 0, F.col("place") - 1).alias("pos"), "token",
+        F.when(F.col("place") == 0, text).alias("pieces"))
+    return parse_ticks(rows, "token", RECORD_ID + ["pos", "pieces"])
+
+
+def token_rows(rows: DataFrame) -> DataFrame:
+    """One row per token from rows of ``classify_split``, with the same other columns."""
+    pieces, token = F.col("pieces"), F.col("_token")
+    tokens = F.when(pieces.isNull(), F.array("value")).otherwise(split_spaces(pieces))
+    found = {"pos": F.coalesce("pos", "_place").alias("pos"), "value": token.alias("value")}
+    return (rows.select("*", F.posexplode(tokens).alias("_place", "_token")).where(pieces.isNull() | ~may_hold_object(token))
+            .select(*[found.get(c, F.col(c)) for c in rows.columns if c != "pieces"]))
+
+
 def classify_tokens(messages: DataFrame) -> DataFrame:
     """Split each payload on spaces and decode every token as a payload of its own.
 
     Columns: ``topic, partition, offset, pos, ingest_ts, value`` (the token),
     the tick columns and ``reason``. Token position orders writes within a record.
     """
-    tokens = messages.select(*RECORD_ID, "timestamp",
-                             F.posexplode(split_spaces(payload_text(F.col("value")))).alias("pos", "token"))
-    tokens = tokens.withColumn("pos", F.col("pos").cast("int"))
-    return parse_ticks(tokens, "token", RECORD_ID + ["pos"])
+    return token_rows(classify_split(messages))

@@ -145,29 +145,34 @@ def arrival_handler(root: str, markers_only: bool = False):
     """Write arrival change rows (or markers) and token rejects for each micro-batch of
     classified tokens (see ``classified_tokens``)."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        tokens = batch.persist()
+        types = batch.schema
+        # Markers need no values but the code of their key.
+        tokens = (batch.drop(*[c for c in TICK_VALUES if c != "code"]) if markers_only else batch).persist()
         try:
             good = tokens.where(F.col("reason").isNull())
             key = S.arrival_key_column()
             order = S.record_order(True)
             if markers_only:
-                nothing = [F.lit(None).cast(good.schema[c].dataType).alias(c) for c in TICK_VALUES]
+                nothing = [F.lit(None).cast(types[c].dataType).alias(c) for c in TICK_VALUES]
                 changes = good.groupBy(key.alias("rowkey")).agg(F.max(order).alias("write_order")).select(
                     "rowkey", *nothing, F.lit("1").alias("test"), "write_order")
             else:
                 changes = good.select(key.alias("rowkey"), *TICK_VALUES, F.lit(None).cast("string").alias("test"),
                                       order.alias("write_order"))
             write_epoch(changes, table(root, "arrival_changes"), epoch)
-            write_epoch(tokens.where(F.col("reason").isNotNull()).select(*RECORD_ID, "pos", "value", "reason")
-                        .distinct(), table(root, "rejects"), epoch)
+            rejects = tokens.where(F.col("reason").isNotNull()).select(*RECORD_ID, "pos", "value", "pieces", "reason").distinct()
+            write_epoch(D.token_rows(rejects), table(root, "rejects"), epoch)
         finally:
             tokens.unpersist()
     return handle
 
 
 def classified_tokens(stream: DataFrame) -> DataFrame:
-    """Split payloads on spaces and decode each token, inside the streaming plan."""
-    return D.classify_tokens(stream)
+    """Split payloads on spaces and decode each token, inside the streaming plan.
+
+    Rows are those of ``classify_split``: batches are cached, and this keeps them to a few rows a record.
+    """
+    return D.classify_split(stream).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
 def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
