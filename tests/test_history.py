@@ -161,6 +161,9 @@ def test_alert_store_is_the_same_however_often_it_is_compacted(spark, odd, tmp_d
     monkeypatch.undo()
     assert compaction.compact_alert_store(spark, root) == 3 == compaction.compact_alert_store(spark, root)
     assert cells() == want
+    monkeypatch.setattr(compaction, "_merged", lambda *_: 1 / 0)  # with no later batch, compact copies are read as they are
+    assert cells() == want
+    monkeypatch.undo()
     assert compaction.read_store(spark, root, "rejects").count() == J.read_rejects(spark, root).count()
     retired = compaction.retired_folders(spark, root)
     assert os.path.join(root, "fire_state", "epoch=2") in retired and not any(f.endswith("epoch=3") for f in retired)

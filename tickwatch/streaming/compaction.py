@@ -91,9 +91,9 @@ def retired_folders(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the alert store: its compact copy merged with all later batches."""
+    """A table of the alert store: its compact copy merged with all later batches, or as it is if there are none."""
     old, later, _ = _parts(spark, root, name)
-    return _merged(name, later, old)
+    return old if old is not None and later.isEmpty() else _merged(name, later, old)
 
 
 def _cells(store: str, rows: DataFrame, columns: list[str]) -> DataFrame:
