@@ -1,5 +1,6 @@
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tickwatch.llm import encoding, packing, sequence_files
+from tickwatch.llm import contamination, encoding, packing, sequence_files
 from tickwatch.llm.packing import best_fit, document_pieces, least_sequences, pack
 
 from .texts import ODD, prose, table
@@ -38,6 +39,14 @@ def test_pieces_give_the_ids_of_whole_texts(texts, name, monkeypatch):
         assert [x.tolist() for x in encoder.encode(texts, 7)] == whole(name, texts, 7)
 
 
+def test_a_worker_keeps_one_large_helper_at_a_time():
+    encoder = weakref.ref(encoding.encoder(definition(FILES[1])))
+    assert encoding.encoder(definition(FILES[1])) is encoder()
+    items = [("item", "some made-up words")]
+    contamination._scanner(items, 13)
+    assert encoder() is None
+
+
 def test_sequences_read_back(spark, texts, tmp_dir):
     docs = table(spark, texts).repartition(5)
     index = sequence_files.write_sequences(docs, definition(FILES[0]), 2, tmp_dir + "/out", length=64)
